@@ -81,7 +81,7 @@ def clock_minutes(c: str | Column, seconds_divisor: float = 60.0) -> Column:
     text = _col(c)
     colon = F.instr(text, ":")
     whole = F.when(colon > 0, F.substring_index(text, ":", 1)).otherwise(text)
-    rest = F.when(colon > 0, F.expr("substring")(text, colon + 1, F.lit(1 << 30)))
+    rest = F.when(colon > 0, F.substr(text, colon + 1))
     first = whole.try_cast("double")
     second = F.when(colon > 0, rest.try_cast("double")).otherwise(F.lit(0.0))
     return (first + second / F.lit(float(seconds_divisor))).cast("float")
