@@ -27,6 +27,16 @@ def _lit_date(d: str | dt.date | Column) -> Column:
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(d))
 
 
+def shift_left(value: Column, bits: Column) -> Column:
+    """``value << bits`` where the shift is itself a column."""
+    return F.call_function("shiftleft", value, bits)
+
+
+def shift_right(value: Column, bits: Column) -> Column:
+    """``value >> bits`` where the shift is itself a column."""
+    return F.call_function("shiftright", value, bits)
+
+
 def valid_event_time(c: str | Column) -> Column:
     """True when the text is exactly a real calendar time in the accepted shape.
 
@@ -108,7 +118,7 @@ def activity_mask(
         in_window,
         F.lit(0).cast("long"),
         lambda acc, d: acc.bitwiseOR(
-            F.shiftleft(F.lit(1).cast("long"), F.lit(top_bit) - F.datediff(day0, d))
+            shift_left(F.lit(1).cast("long"), F.lit(top_bit) - F.datediff(day0, d))
         ),
     )
 
