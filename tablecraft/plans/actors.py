@@ -29,6 +29,7 @@ from tablecraft.sources.sinks import (
     run_periods,
     write_partitions,
 )
+from tablecraft.sources.schemas import array_of_struct, table_schema
 from tablecraft.sources.tables import read_table
 
 FIRST_YEAR = 1970
@@ -54,13 +55,12 @@ ACTOR_SPEC = CumulativeSpec(
     current="current_year",
 )
 
-ACTORS = StructType.fromDDL(
-    "actor string, current_year int, "
-    "films array<struct<film:string,votes:int,rating:float,filmid:string>>, "
-    "quality_class string, is_active boolean"
+ACTORS = table_schema(
+    "actor string, current_year int, films nested, quality_class string, is_active boolean",
+    films=array_of_struct("film string, votes int, rating float, filmid string"),
 )
 
-ACTORS_SCD = StructType.fromDDL(
+ACTORS_SCD = table_schema(
     "actor string, quality_class string, is_active boolean, start_date int, end_date int, "
     "current_year int"
 )
@@ -185,3 +185,17 @@ def actors_scd_yearly_load(spark: SparkSession, root: str) -> DataFrame:
         lambda y: load_actors_scd_year(spark, actors_table, scd_table, y),
     )
     return read_partition(spark, scd_table, "current_year", LAST_YEAR, ACTORS_SCD)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+YEAR_QUALITY_CLASS_SQL = """
+select actor, year, avg(cast(rating as double)) as avg_rating, count(*) as films_in_year,
+       case when avg(cast(rating as double)) > 8 then 'star' when avg(cast(rating as double)) > 7 then 'good'
+            when avg(cast(rating as double)) > 6 then 'average' else 'bad' end as quality_class
+from (select distinct * from actor_films) group by actor, year
+"""
+
+FILMS_FLATTEN_SQL = """
+select distinct actor, film, votes, rating, filmid from actor_films where film is not null and year <= 2021
+"""

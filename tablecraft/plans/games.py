@@ -18,7 +18,7 @@ from tablecraft.functions.columns import clock_minutes, token_flag
 from tablecraft.operators.checks import domain_violations, key_violations
 from tablecraft.operators.dedup import deduplicate, duplicate_keys
 from tablecraft.operators.facts import build_fact, flag_counts, orphans
-from tablecraft.sources.schemas import BOX_SCORE_STATS, TEAMS
+from tablecraft.sources.schemas import BOX_SCORE_STATS, TEAMS, table_schema
 from tablecraft.sources.sinks import new_warehouse, read_stored, write_partitions, write_table
 from tablecraft.sources.tables import read_csv, read_table
 
@@ -31,7 +31,7 @@ START_POSITIONS = ["F", "C", "G"]
 # Comment codes of the participation flags, matched case-sensitively.
 DID_NOT_PLAY, DID_NOT_DRESS, NOT_WITH_TEAM = "DNP", "DND", "NWT"
 
-FACT = StructType.fromDDL(
+FACT = table_schema(
     "dim_game_id bigint, dim_game_date date, dim_season int, dim_team_id bigint, "
     "dim_player_id bigint, dim_player_name string, dim_start_position string, "
     "dim_is_playing_at_home boolean, dim_did_not_play boolean, dim_did_not_dress boolean, "
@@ -138,3 +138,68 @@ def start_position_violations(spark: SparkSession, root: str) -> DataFrame:
 def game_details_orphan_lines(spark: SparkSession, root: str) -> DataFrame:
     """Games referenced by box-score lines but missing from the games table."""
     return orphans(read_table(spark, root, "game_details"), read_table(spark, root, "games"), ["game_id"], "line_count")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_MINUTES_SQL = """
+    cast(try_cast(case when strpos(min, ':') > 0 then split_part(min, ':', 1) else min end as double)
+         + case when strpos(min, ':') > 0 then try_cast(substr(min, strpos(min, ':') + 1) as double) / 60.0 else 0 end
+         as float)
+"""
+
+DUPLICATE_KEYS_SQL = """
+select game_id, team_id, player_id, count(*) as row_count from game_details
+group by game_id, team_id, player_id having count(*) > 1
+"""
+
+MINUTES_AND_FLAGS_SQL = f"""
+select comment, min,
+       coalesce(strpos(comment, 'DNP') > 0, false) as did_not_play,
+       coalesce(strpos(comment, 'DND') > 0, false) as did_not_dress,
+       coalesce(strpos(comment, 'NWT') > 0, false) as not_with_team,
+       {_MINUTES_SQL} as minutes
+from (select distinct comment, min from game_details)
+"""
+
+FACT_SQL = f"""
+select d.game_id as dim_game_id, g.game_date_est as dim_game_date, g.season as dim_season,
+       d.team_id as dim_team_id, d.player_id as dim_player_id, d.player_name as dim_player_name,
+       d.start_position as dim_start_position, d.team_id = g.home_team_id as dim_is_playing_at_home,
+       coalesce(strpos(comment, 'DNP') > 0, false) as dim_did_not_play,
+       coalesce(strpos(comment, 'DND') > 0, false) as dim_did_not_dress,
+       coalesce(strpos(comment, 'NWT') > 0, false) as dim_not_with_team,
+       {_MINUTES_SQL} as m_minutes,
+       fgm as m_fgm, fga as m_fga, fg3m as m_fg3m, fg3a as m_fg3a, ftm as m_ftm, fta as m_fta,
+       oreb as m_oreb, dreb as m_dreb, reb as m_reb, ast as m_ast, stl as m_stl, blk as m_blk,
+       "TO" as m_turnovers, pf as m_pf, pts as m_pts, plus_minus as m_plus_minus
+from (select distinct on (game_id, team_id, player_id) * from game_details) d
+join games g on g.game_id = d.game_id
+"""
+
+KEY_VIOLATIONS_SQL = f"""
+select dim_game_date, dim_team_id, dim_player_id, count(*) as row_count,
+       case when dim_game_date is null or dim_team_id is null or dim_player_id is null then 'null' else 'duplicate' end as violation
+from ({FACT_SQL}) f
+group by 1, 2, 3
+having count(*) > 1 or dim_game_date is null or dim_team_id is null or dim_player_id is null
+"""
+
+NOT_WITH_TEAM_SQL = f"""
+select dim_player_name, count(*) filter (where dim_not_with_team) as bailed_num
+from ({FACT_SQL}) f group by 1
+"""
+
+START_POSITION_VIOLATIONS_SQL = """
+select start_position, count(*) as row_count from game_details
+where start_position is not null and start_position not in ('F', 'C', 'G') group by 1
+"""
+
+ORPHAN_LINES_SQL = """
+select game_id, count(*) as line_count from game_details d
+where not exists (select 1 from games g where g.game_id = d.game_id) group by 1
+"""
+
+TEAMS_LOAD_SQL = """
+select distinct on (team_id) * from teams
+"""

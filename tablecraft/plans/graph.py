@@ -149,3 +149,47 @@ def graph_max_points_by_player(spark: SparkSession, root: str) -> DataFrame:
         player_vertices(details), plays_in_edges(details).unionByName(player_pair_edges(details)),
         "player_name", "pts", "player_name", "max_points",
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+GAME_VERTICES_SQL = """
+select cast(game_id as varchar) as identifier, 'game' as type,
+       cast(json_object('pts_home', pts_home, 'pts_away', pts_away,
+            'winning team', case when home_team_wins = 1 then home_team_id else visitor_team_id end) as varchar) as properties
+from games
+"""
+
+PLAYER_VERTICES_SQL = """
+select cast(player_id as varchar) as identifier, 'player' as type,
+       cast(json_object('player_name', max(player_name), 'number_of_games', count(*),
+            'total_points', sum(pts), 'teams', list(distinct team_id order by team_id)) as varchar) as properties
+from game_details group by player_id
+"""
+
+_LINES_SQL = "(select distinct on (player_id, game_id) * from game_details)"
+
+PLAYS_IN_EDGES_SQL = f"""
+select cast(player_id as varchar) as subject_identifier, 'player' as subject_type,
+       cast(game_id as varchar) as object_identifier, 'game' as object_type, 'plays_in' as edge_type,
+       cast(json_object('start_position', start_position, 'pts', pts, 'team_id', team_id,
+            'team_abbreviation', team_abbreviation) as varchar) as properties
+from {_LINES_SQL}
+"""
+
+PAIR_EDGES_SQL = f"""
+select cast(a.player_id as varchar) as subject_identifier, 'player' as subject_type,
+       cast(b.player_id as varchar) as object_identifier, 'player' as object_type,
+       case when a.team_abbreviation = b.team_abbreviation then 'shares_team' else 'plays_against' end as edge_type,
+       cast(json_object('num_games', count(*), 'subject_points', sum(a.pts), 'object_points', sum(b.pts)) as varchar) as properties
+from {_LINES_SQL} a join {_LINES_SQL} b
+  on a.game_id = b.game_id and a.player_id > b.player_id and a.player_name <> b.player_name
+group by 1, 3, 5
+"""
+
+MAX_POINTS_SQL = f"""
+select v.player_name, max(l.pts) as max_points
+from (select player_id, max(player_name) as player_name from game_details group by 1) v
+join {_LINES_SQL} l on l.player_id = v.player_id
+group by 1
+"""

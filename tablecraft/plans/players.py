@@ -35,6 +35,7 @@ from tablecraft.sources.sinks import (
     run_periods,
     write_partitions,
 )
+from tablecraft.sources.schemas import array_of_struct, table_schema
 from tablecraft.sources.tables import preview, read_table
 
 FIRST_SEASON = 1996
@@ -61,15 +62,15 @@ PLAYER_SPEC = CumulativeSpec(
     current="current_season",
 )
 
-PLAYERS = StructType.fromDDL(
+PLAYERS = table_schema(
     "player_name string, height string, college string, country string, draft_year string, "
-    "draft_round string, draft_number string, "
-    "season_stats array<struct<season:int,gp:int,pts:float,reb:float,ast:float>>, "
+    "draft_round string, draft_number string, season_stats nested, "
     "current_scoring_class string, years_since_last_session int, current_season int, "
-    "is_active boolean"
+    "is_active boolean",
+    season_stats=array_of_struct("season int, gp int, pts float, reb float, ast float"),
 )
 
-PLAYERS_SCD = StructType.fromDDL(
+PLAYERS_SCD = table_schema(
     "player_name string, scoring_class string, is_active boolean, start_season int, "
     "end_season int, current_season int"
 )
@@ -280,3 +281,27 @@ def players_scd_yearly_load(spark: SparkSession, root: str) -> DataFrame:
         lambda s: load_players_scd_season(spark, players_table, scd_table, s),
     )
     return read_partition(spark, scd_table, "current_season", LAST_SEASON, PLAYERS_SCD)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FIRST_SEASON_SQL = """
+select player_name, min(season) as first_season from player_seasons group by player_name
+"""
+
+SEASON_SPINE_SQL = """
+select player_name, cast(s.season as integer) as season
+from (select player_name, min(season) as f from player_seasons group by player_name) p,
+     generate_series(1996, 2022) as s(season)
+where s.season >= p.f
+"""
+
+SEASON_SCORING_CLASS_SQL = """
+select player_name, season, pts,
+       case when pts > 20 then 'star' when pts > 15 then 'good' when pts > 10 then 'average' else 'bad' end as scoring_class
+from (select distinct player_name, season, pts from player_seasons)
+"""
+
+HISTORY_FLATTEN_SQL = """
+select distinct player_name, season, gp, pts, reb, ast from player_seasons where season <= 2001
+"""

@@ -22,7 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DateType, FloatType, IntegerType, StructType
 
 from tablecraft.functions.columns import parse_event_time, valid_event_time
 from tablecraft.operators.activity import (
@@ -44,7 +44,7 @@ from tablecraft.operators.reduced import (
     sparse_arrays_step,
     sum_arrays,
 )
-from tablecraft.sources.schemas import HITS, WEB_EVENTS
+from tablecraft.sources.schemas import HITS, WEB_EVENTS, table_schema
 from tablecraft.sources.sinks import (
     new_warehouse,
     read_partition,
@@ -61,18 +61,21 @@ MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
 RAW_COLUMNS = WEB_EVENTS.fieldNames()
 
-USERS_CUMULATED = StructType.fromDDL("user_id string, dates_active array<date>, date date")
-USER_DEVICES_CUMULATED = StructType.fromDDL(
-    "user_id string, date date, browser_type string, device_activity_datelist array<date>"
+USERS_CUMULATED = table_schema("user_id string, dates_active nested, date date", dates_active=ArrayType(DateType()))
+USER_DEVICES_CUMULATED = table_schema(
+    "user_id string, date date, browser_type string, device_activity_datelist nested",
+    device_activity_datelist=ArrayType(DateType()),
 )
-HOSTS_CUMULATED = StructType.fromDDL("host string, date date, host_activity_datelist array<date>")
-ARRAY_METRICS = StructType.fromDDL(
-    "user_id decimal(38,0), month_start date, metric_name string, metric_array array<float>"
+HOSTS_CUMULATED = table_schema("host string, date date, host_activity_datelist nested", host_activity_datelist=ArrayType(DateType()))
+ARRAY_METRICS = table_schema(
+    "user_id decimal(38,0), month_start date, metric_name string, metric_array nested",
+    metric_array=ArrayType(FloatType()),
 )
-HOST_ACTIVITY_REDUCED = StructType.fromDDL(
-    "month date, host string, hit_array array<int>, unique_visitors array<int>, days array<int>"
+HOST_ACTIVITY_REDUCED = table_schema(
+    "month date, host string, hit_array nested, unique_visitors nested, days nested",
+    hit_array=ArrayType(IntegerType()), unique_visitors=ArrayType(IntegerType()), days=ArrayType(IntegerType()),
 )
-LOADS = StructType.fromDDL("rows bigint, day date")
+LOADS = table_schema("rows bigint, day date")
 
 SITE_HITS = "site_hits"
 UNKNOWN_BROWSER = "NA"
@@ -535,3 +538,118 @@ def refresh_day(spark: SparkSession, root: str, base: str, day: dt.date) -> Data
 def daily_activity_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run all daily activity loads through 2023-01-31 in one warehouse; report rows per table."""
     return refresh_day(spark, root, new_warehouse(spark, "daily_activity"), MONTH_END)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+VALID_HITS_SQL = r"""
+(select url, referrer, user_id, device_id, host, cast(event_time as timestamp) as event_time,
+        cast(cast(event_time as timestamp) as date) as event_date
+ from web_events
+ where regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+   and try_cast(event_time as timestamp) is not null)
+"""
+
+_USER_DAYS_SQL = f"""
+(select distinct cast(user_id as varchar) as user_id, event_date from {VALID_HITS_SQL}
+ where user_id is not null and event_date between date '2023-01-01' and date '2023-01-31')
+"""
+
+DUPLICATE_ROWS_SQL = """
+select url, referrer, user_id, device_id, host, event_time, count(*) as copies
+from web_events group by all having count(*) > 1
+"""
+
+INGEST_SQL = r"""
+select url, referrer, user_id, device_id, host, cast(event_time as timestamp) as event_time,
+       cast(cast(event_time as timestamp) as date) as event_date
+from (select distinct * from web_events)
+where regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+  and try_cast(event_time as timestamp) is not null
+"""
+
+USERS_CUMULATED_STEP_SQL = f"""
+select user_id, list(event_date order by event_date desc) as dates_active, date '2023-01-31' as date
+from {_USER_DAYS_SQL} group by 1
+"""
+
+HOSTS_CUMULATED_STEP_SQL = f"""
+select host, date '2023-01-04' as date, list(distinct event_date order by event_date) as host_activity_datelist
+from {VALID_HITS_SQL} where event_date between date '2023-01-01' and date '2023-01-04' group by 1
+"""
+
+USER_ACTIVITY_BITS_SQL = f"""
+select user_id, mask as datelist_int, lpad(bin(mask), 32, '0') as datelist_bits, date '2023-01-31' as date
+from (select user_id, cast(sum(cast(pow(2, 31 - datediff('day', event_date, date '2023-01-31')) as bigint)) as bigint) as mask
+      from {_USER_DAYS_SQL} group by 1)
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+select user_id, cast(count(*) as integer) as days_active_month,
+       cast(count(*) filter (where event_date >= date '2023-01-25') as integer) as days_active_week,
+       count(*) filter (where event_date >= date '2023-01-25') > 0 as is_weekly_active,
+       bool_or(event_date = date '2023-01-31') as is_daily_active
+from {_USER_DAYS_SQL} group by 1
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+select cast(days.d as date) as activity_date,
+       count(distinct case when ud.event_date = cast(days.d as date) then ud.user_id end) as dau,
+       count(distinct case when ud.event_date >= cast(days.d as date) - 6 then ud.user_id end) as wau,
+       count(distinct ud.user_id) as mtd
+from generate_series(date '2023-01-01', date '2023-01-31', interval 1 day) as days(d)
+left join {_USER_DAYS_SQL} ud on ud.event_date <= cast(days.d as date)
+group by 1
+"""
+
+RETENTION_SQL = f"""
+with firsts as (select user_id, min(event_date) as cohort_date from {_USER_DAYS_SQL} group by 1),
+     sizes as (select cohort_date, count(*) as cohort_users from firsts group by 1)
+select s.cohort_date, cast(n.day_n as integer) as day_n, s.cohort_users,
+       (select count(distinct f.user_id) from firsts f join {_USER_DAYS_SQL} u on u.user_id = f.user_id
+        where f.cohort_date = s.cohort_date and u.event_date = s.cohort_date + cast(n.day_n as integer)) as retained_users
+from sizes s, generate_series(0, 7) as n(day_n)
+where s.cohort_date + cast(n.day_n as integer) <= date '2023-01-31'
+"""
+
+HOST_ACTIVITY_BITS_SQL = f"""
+select host, cast(sum(cast(pow(2, 31 - datediff('day', event_date, date '2023-01-31')) as bigint)) as bigint) as datelist_int,
+       cast(count(*) as integer) as days_active, date '2023-01-31' as date
+from (select distinct host, event_date from {VALID_HITS_SQL}
+      where event_date between date '2023-01-01' and date '2023-01-31') group by 1
+"""
+
+HOST_DAILY_METRICS_SQL = f"""
+select host, event_date as activity_date, count(*) as hits, count(distinct user_id) as unique_visitors
+from {VALID_HITS_SQL} where user_id is not null and event_date between date '2023-01-01' and date '2023-01-31'
+group by 1, 2
+"""
+
+SITE_HITS_DAILY_SQL = f"""
+select 'site_hits' as metric_name, cast(days.d as date) as month_date, cast(count(h.user_id) as double) as hits
+from generate_series(date '2023-01-01', date '2023-01-31', interval 1 day) as days(d)
+left join {VALID_HITS_SQL} h on h.event_date = cast(days.d as date) and h.user_id is not null
+group by 1, 2
+"""
+
+ARRAY_METRICS_DAILY_SQL = f"""
+with counts as (select user_id, event_date, count(*) as n from {VALID_HITS_SQL}
+                where user_id is not null and event_date between date '2023-01-01' and date '2023-01-31' group by 1, 2),
+     users as (select distinct user_id from counts)
+select u.user_id, date '2023-01-01' as month_start, 'site_hits' as metric_name,
+       list(cast(coalesce(c.n, 0) as float) order by d.d) as metric_array
+from users u cross join generate_series(date '2023-01-01', date '2023-01-31', interval 1 day) as d(d)
+left join counts c on c.user_id = u.user_id and c.event_date = cast(d.d as date)
+group by 1
+"""
+
+HOST_REDUCED_DAILY_SQL = f"""
+select date '2023-01-01' as month, host,
+       list(cast(hits as integer) order by day) as hit_array,
+       list(cast(visitors as integer) order by day) as unique_visitors,
+       list(day order by day) as days
+from (select host, cast(day(event_date) as integer) as day, count(*) as hits, count(distinct user_id) as visitors
+      from {VALID_HITS_SQL} where user_id is not null and event_date between date '2023-01-01' and date '2023-01-31'
+      group by 1, 2)
+group by 2
+"""

@@ -6,15 +6,60 @@ carry, and lets Spark prune columns without sampling the data.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
 
-TEAMS = StructType.fromDDL(
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "float": FloatType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+    "decimal(38,0)": DecimalType(38, 0),
+}
+
+
+def table_schema(columns: str, **nested: DataType) -> StructType:
+    """A schema from ``"name type, ..."`` with simple types; nested types are passed by name."""
+    out = []
+    for item in re.split(r",(?![^()]*\))", columns):
+        item = item.strip()
+        if not item:
+            continue
+        name, _, kind = item.partition(" ")
+        kind = kind.strip()
+        out.append(StructField(name, nested[name] if kind == "nested" else _TYPES[kind], True))
+    return StructType(out)
+
+
+def array_of_struct(columns: str) -> ArrayType:
+    return ArrayType(table_schema(columns), True)
+
+TEAMS = table_schema(
     "league_id int, team_id bigint, min_year int, max_year int, abbreviation string, "
     "nickname string, yearfounded int, city string, arena string, arena_capacity int, "
     "owner string, general_manager string, head_coach string, affiliate string"
 )
 
-GAMES = StructType.fromDDL(
+GAMES = table_schema(
     "game_id bigint, game_date_est date, season int, home_team_id bigint, "
     "visitor_team_id bigint, pts_home int, pts_away int, home_team_wins int"
 )
@@ -24,34 +69,34 @@ BOX_SCORE_STATS = [
     "reb", "ast", "stl", "blk", "TO", "pf", "pts", "plus_minus",
 ]
 
-GAME_DETAILS = StructType.fromDDL(
+GAME_DETAILS = table_schema(
     "game_id bigint, team_id bigint, team_abbreviation string, player_id bigint, "
     "player_name string, start_position string, comment string, min string, "
     + ", ".join(f"{c} int" for c in BOX_SCORE_STATS)
 )
 
-PLAYER_SEASONS = StructType.fromDDL(
+PLAYER_SEASONS = table_schema(
     "player_name string, height string, college string, country string, "
     "draft_year string, draft_round string, draft_number string, season int, gp int, "
     "pts float, reb float, ast float"
 )
 
-ACTOR_FILMS = StructType.fromDDL(
+ACTOR_FILMS = table_schema(
     "actor string, year int, film string, votes int, rating float, filmid string"
 )
 
-DEVICES = StructType.fromDDL(
+DEVICES = table_schema(
     "device_id decimal(38,0), browser_type string, browser_version_major int, "
     "os_type string, device_type string"
 )
 
-WEB_EVENTS = StructType.fromDDL(
+WEB_EVENTS = table_schema(
     "url string, referrer string, user_id decimal(38,0), device_id decimal(38,0), "
     "host string, event_time string"
 )
 
 # Parsed hits: the raw columns with the time as a zone-less timestamp and its day.
-HITS = StructType.fromDDL(
+HITS = table_schema(
     "url string, referrer string, user_id decimal(38,0), device_id decimal(38,0), "
     "host string, event_time timestamp_ntz, event_date date"
 )
