@@ -47,6 +47,7 @@ from tablecraft.operators.reduced import (
 from tablecraft.sources.schemas import HITS, WEB_EVENTS, table_schema
 from tablecraft.sources.sinks import (
     new_warehouse,
+    path_exists,
     read_partition,
     read_stored,
     run_periods,
@@ -140,16 +141,17 @@ def dedup_devices(devices: DataFrame) -> DataFrame:
     return deduplicate(devices, ["device_id"])
 
 
-def enrich_hits(hits: DataFrame, devices: DataFrame) -> DataFrame:
+def enrich_hits(hits: DataFrame, devices: DataFrame, register_is_unique: bool = False) -> DataFrame:
     """Signed-in hits, one per (device, user, time), with the device's browser.
 
     Hits of unregistered or missing devices keep a NULL browser. The register
-    is reduced to one row per device before the left join, so the join never
-    multiplies hits; a device that takes a large share of the hits is split by
-    adaptive skew handling of the sort-merge join.
+    is reduced to one row per device before the left join (unless the caller
+    passes a register already reduced), so the join never multiplies hits; a
+    device that takes a large share of the hits is split by adaptive skew
+    handling of the sort-merge join.
     """
     signed = hits.where(F.col("user_id").isNotNull()).select("device_id", "user_id", "event_time").distinct()
-    register = dedup_devices(devices).select("device_id", "browser_type")
+    register = (devices if register_is_unique else dedup_devices(devices)).select("device_id", "browser_type")
     return signed.join(register, on="device_id", how="left").select("user_id", "device_id", "browser_type", "event_time")
 
 
@@ -173,35 +175,41 @@ def device_activity(enriched: DataFrame) -> DataFrame:
 
 
 class DateList:
-    """One date-list model: its schema, key, list column, order and activity source."""
+    """One date-list model: its schema, key, list column, order and activity source.
+
+    ``activity(hits, register)`` turns hits into (key..., event_date) rows;
+    ``register`` is the device register reduced to one row per device, used
+    only by the per-browser model.
+    """
 
     def __init__(self, schema: StructType, keys: list[str], list_col: str, newest_first: bool,
-                 activity: Callable[[SparkSession, DataFrame, str], DataFrame]):
+                 activity: Callable[[DataFrame, DataFrame | None], DataFrame]):
         self.schema, self.keys, self.list_col = schema, keys, list_col
         self.newest_first, self.activity = newest_first, activity
 
-    def backfill(self, spark: SparkSession, hits: DataFrame, root: str, as_of: dt.date) -> DataFrame:
-        acts = self.activity(spark, hits, root)
+    def backfill(self, hits: DataFrame, register: DataFrame | None, as_of: dt.date) -> DataFrame:
+        acts = self.activity(hits, register)
         out = datelist_backfill(acts, self.keys, "event_date", MONTH_START, as_of, self.list_col, "date", self.newest_first)
         return _typed(out, self.schema)
 
-    def load_day(self, spark: SparkSession, hits_table: str, root: str, table: str, day: dt.date) -> None:
+    def load_day(self, spark: SparkSession, hits_table: str, register: DataFrame | None, table: str, day: dt.date) -> None:
         """Daily load: read the previous day's state and the day's hits; write the day's state."""
         prev = read_partition(spark, table, "date", day - dt.timedelta(days=1), self.schema)
-        acts = self.activity(spark, hits_of_day(spark, hits_table, day), root)
+        acts = self.activity(hits_of_day(spark, hits_table, day), register)
         step = datelist_step(prev, acts, self.keys, day, self.list_col, "date", self.newest_first)
         write_partitions(_typed(step, self.schema), table, ["date"])
 
-    def run(self, spark: SparkSession, hits_table: str, root: str, table: str, start: dt.date, end: dt.date) -> list:
+    def run(self, spark: SparkSession, hits_table: str, register: DataFrame | None, table: str,
+            start: dt.date, end: dt.date) -> list:
         return run_periods(spark, table, "date", days_between(start, end),
-                           lambda d: self.load_day(spark, hits_table, root, table, d))
+                           lambda d: self.load_day(spark, hits_table, register, table, d))
 
 
-USERS = DateList(USERS_CUMULATED, ["user_id"], "dates_active", True, lambda s, h, r: user_activity(h))
-HOSTS = DateList(HOSTS_CUMULATED, ["host"], "host_activity_datelist", False, lambda s, h, r: host_activity(h))
+USERS = DateList(USERS_CUMULATED, ["user_id"], "dates_active", True, lambda h, r: user_activity(h))
+HOSTS = DateList(HOSTS_CUMULATED, ["host"], "host_activity_datelist", False, lambda h, r: host_activity(h))
 DEVICES = DateList(
     USER_DEVICES_CUMULATED, ["user_id", "browser_type"], "device_activity_datelist", False,
-    lambda s, h, r: device_activity(enrich_hits(h, read_table(s, r, "devices"))),
+    lambda h, r: device_activity(enrich_hits(h, r, register_is_unique=True)),
 )
 
 
@@ -211,28 +219,42 @@ def _month_hits(spark: SparkSession, root: str, base: str) -> str:
     return hits_table
 
 
+def stage_register(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """Reduce the device register to one row per device once, for every daily load to join."""
+    path = f"{base}/devices_register"
+    if not path_exists(spark, path):
+        write_table(dedup_devices(read_table(spark, root, "devices")), path)
+    return spark.read.schema(read_table(spark, root, "devices").schema).parquet(path)
+
+
+def _register_for(spark: SparkSession, model: DateList, root: str, base: str) -> DataFrame | None:
+    return stage_register(spark, root, base) if model is DEVICES else None
+
+
 def _datelist_step_query(spark: SparkSession, root: str, model: DateList, name: str, day: dt.date) -> DataFrame:
     base = new_warehouse(spark, name)
     hits_table, table = _month_hits(spark, root, base), f"{base}/{name}"
+    register = _register_for(spark, model, root, base)
     before = day - dt.timedelta(days=1)
     if before >= MONTH_START:
-        state = model.backfill(spark, hits_between(spark, hits_table, MONTH_START, before), root, before)
+        state = model.backfill(hits_between(spark, hits_table, MONTH_START, before), register, before)
         write_partitions(state, table, ["date"])
-    model.load_day(spark, hits_table, root, table, day)
+    model.load_day(spark, hits_table, register, table, day)
     return read_partition(spark, table, "date", day, model.schema)
 
 
 def _datelist_daily_query(spark: SparkSession, root: str, model: DateList, name: str) -> DataFrame:
     base = new_warehouse(spark, name)
     hits_table, table = _month_hits(spark, root, base), f"{base}/{name}"
-    model.run(spark, hits_table, root, table, MONTH_START, MONTH_END)
+    model.run(spark, hits_table, _register_for(spark, model, root, base), table, MONTH_START, MONTH_END)
     return read_stored(spark, table, model.schema)
 
 
 def month_state(spark: SparkSession, root: str, model: DateList, as_of: dt.date = MONTH_END) -> DataFrame:
     """A date-list state as of ``as_of``, built in one aggregation from the raw hits."""
     hits = parsed_hits(read_table(spark, root, "web_events"))
-    return model.backfill(spark, hits.where(F.col("event_date").between(MONTH_START, as_of)), root, as_of)
+    register = dedup_devices(read_table(spark, root, "devices")) if model is DEVICES else None
+    return model.backfill(hits.where(F.col("event_date").between(MONTH_START, as_of)), register, as_of)
 
 
 # ---------------------------------------------------------------- metric arrays
@@ -516,8 +538,9 @@ def refresh_day(spark: SparkSession, root: str, base: str, day: dt.date) -> Data
     if not read_partition(spark, hits_table, "event_date", MONTH_START, HITS).take(1):
         stage_hits(read_table(spark, root, "web_events"), hits_table)
     start = day.replace(day=1)
+    register = stage_register(spark, root, base)
     for name, model in (("users_cumulated", USERS), ("user_devices_cumulated", DEVICES), ("hosts_cumulated", HOSTS)):
-        model.run(spark, hits_table, root, f"{base}/{name}", start, day)
+        model.run(spark, hits_table, register if model is DEVICES else None, f"{base}/{name}", start, day)
     run_logged_days(spark, f"{base}/array_metrics_loads", days_between(start, day),
                     lambda d: load_array_metrics_day(spark, hits_table, f"{base}/array_metrics", d))
     run_logged_days(spark, f"{base}/host_activity_reduced_loads", days_between(start, day),
