@@ -25,6 +25,7 @@ from tablecraft.sources.sinks import new_warehouse, read_stored, write_partition
 from tablecraft.sources.tables import read_table
 
 VERTEX_TYPES = ["player", "team", "game"]
+LINE_COLUMNS = ["game_id", "player_id", "player_name", "team_id", "team_abbreviation", "start_position", "pts"]
 EDGE_TYPES = ["plays_against", "shares_team", "plays_in", "plays_on"]
 
 
@@ -59,8 +60,16 @@ def team_vertices(teams: DataFrame) -> DataFrame:
 
 
 def player_game_lines(details: DataFrame) -> DataFrame:
-    """One box-score line per (player, game)."""
-    return deduplicate(details, ["player_id", "game_id"])
+    """One box-score line per (player, game).
+
+    The lines are hash-partitioned once by game. That partitioning clusters
+    every (player, game) key for the deduplication and is kept for the
+    per-game self-join of the pair edges, so the lines shuffle only once.
+    Only the columns the edges carry are kept, so the scan reads those alone;
+    lines that agree on them give the same edges whichever one is kept.
+    """
+    used = details.select(*LINE_COLUMNS)
+    return deduplicate(used.repartition("game_id"), ["player_id", "game_id"])
 
 
 def plays_in_edges(details: DataFrame) -> DataFrame:
