@@ -54,6 +54,20 @@ def edges(
     )
 
 
+def hot_contexts(members: DataFrame, context: str, cell_rows: int) -> DataFrame:
+    """Contexts with more than ``cell_rows`` members and the buckets ``_k`` to split each into.
+
+    The counts are combined map-side, so a context holding a third of all rows
+    costs one partial count per task.
+    """
+    return (
+        members.groupBy(context)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.lit(cell_rows))
+        .select(context, F.ceil(F.col("_n") / F.lit(cell_rows)).cast("int").alias("_k"))
+    )
+
+
 def pair_edges(
     members: DataFrame,
     member: str,
@@ -64,6 +78,8 @@ def pair_edges(
     same_side: str,
     other_side: str,
     name: str | None = None,
+    cell_rows: int = 2048,
+    max_broadcast_contexts: int = 200_000,
 ) -> DataFrame:
     """Edges between members that met in a context, one per pair and relation.
 
@@ -73,15 +89,44 @@ def pair_edges(
     ``other_side``. The subject is the larger id. Properties: ``num_games`` and
     the sums of ``value`` of each side.
 
-    The self-join is an equi-join on the context after projecting to the few
-    columns it needs; its output is quadratic in the context's size, which is
-    the number of pairs the result must describe. The aggregation is combined
-    map-side before it shuffles on the pair.
+    The self-join is an equi-join on the context; its output is quadratic in
+    the context's size, which is the number of pairs the result must count.
+    A context with more than ``cell_rows`` members is split: its members are
+    hashed into ``k`` buckets, the left side is copied to each of the ``k``
+    right buckets and the right side to each left bucket, and the join key
+    becomes (context, left bucket, right bucket). Each pair then meets in
+    exactly one of the ``k * k`` cells, which hash to different tasks, so no
+    task holds more than about ``cell_rows`` squared pairs. The list of such
+    contexts is broadcast only when a count shows it has at most
+    ``max_broadcast_contexts`` rows, and joined by shuffle otherwise. The
+    aggregation is combined map-side before it shuffles on the pair.
     """
     cols = [member, context, side, value] + ([name] if name else [])
-    a = members.select(*[F.col(c).alias(f"a_{c}") for c in cols])
-    b = members.select(*[F.col(c).alias(f"b_{c}") for c in cols])
-    cond = (F.col(f"a_{context}") == F.col(f"b_{context}")) & (F.col(f"a_{member}") > F.col(f"b_{member}"))
+    m = members.select(*cols)
+    hot = hot_contexts(m, context, cell_rows)
+    n_hot = hot.count()
+    if n_hot == 0:
+        keyed = m.repartition(context)
+        a = keyed.select(*[F.col(c).alias(f"a_{c}") for c in cols])
+        b = keyed.select(*[F.col(c).alias(f"b_{c}") for c in cols])
+        cond = F.col(f"a_{context}") == F.col(f"b_{context}")
+    else:
+        table = F.broadcast(hot) if n_hot <= max_broadcast_contexts else hot
+        keyed = m.join(table, on=context, how="left").withColumn("_k", F.coalesce(F.col("_k"), F.lit(1)))
+        keyed = keyed.withColumn("_bucket", F.pmod(F.xxhash64(F.col(member)), F.col("_k").cast("long")).cast("int"))
+        every_bucket = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
+        a = keyed.select(
+            *[F.col(c).alias(f"a_{c}") for c in cols], F.col("_bucket").alias("a_i"), every_bucket.alias("a_j"),
+        )
+        b = keyed.select(
+            *[F.col(c).alias(f"b_{c}") for c in cols], every_bucket.alias("b_i"), F.col("_bucket").alias("b_j"),
+        )
+        cond = (
+            (F.col(f"a_{context}") == F.col(f"b_{context}"))
+            & (F.col("a_i") == F.col("b_i"))
+            & (F.col("a_j") == F.col("b_j"))
+        )
+    cond = cond & (F.col(f"a_{member}") > F.col(f"b_{member}"))
     if name:
         cond = cond & (F.col(f"a_{name}") != F.col(f"b_{name}"))
     same = F.col(f"a_{side}").isNotNull() & F.col(f"b_{side}").isNotNull() & (F.col(f"a_{side}") == F.col(f"b_{side}"))

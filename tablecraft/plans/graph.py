@@ -62,14 +62,12 @@ def team_vertices(teams: DataFrame) -> DataFrame:
 def player_game_lines(details: DataFrame) -> DataFrame:
     """One box-score line per (player, game).
 
-    The lines are hash-partitioned once by game. That partitioning clusters
-    every (player, game) key for the deduplication and is kept for the
-    per-game self-join of the pair edges, so the lines shuffle only once.
     Only the columns the edges carry are kept, so the scan reads those alone;
-    lines that agree on them give the same edges whichever one is kept.
+    lines that agree on them give the same edges whichever one is kept. The
+    deduplication shuffles on the (player, game) key, so a game with very many
+    lines still spreads over many tasks.
     """
-    used = details.select(*LINE_COLUMNS)
-    return deduplicate(used.repartition("game_id"), ["player_id", "game_id"])
+    return deduplicate(details.select(*LINE_COLUMNS), ["player_id", "game_id"])
 
 
 def plays_in_edges(details: DataFrame) -> DataFrame:

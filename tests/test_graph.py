@@ -47,3 +47,39 @@ def test_load_rejects_repeated_keys_and_unknown_types(spark):
     bad = spark.createDataFrame([("1", "coach", "{}")], "identifier string, type string, properties string")
     with pytest.raises(LoadRejected):
         require_valid(bad, ["identifier", "type"], {"type": ["player", "team", "game"]})
+
+
+def _brute_pairs(lines):
+    """Every pair per game by plain enumeration, aggregated per (subject, object, relation)."""
+    out = {}
+    for g, _, ta, pa, na, va in lines:
+        for g2, _, tb, pb, nb, vb in lines:
+            if g != g2 or not pa > pb or na == nb:
+                continue
+            rel = "shares_team" if ta is not None and tb is not None and ta == tb else "plays_against"
+            key = (str(pa), str(pb), rel)
+            n, sa, sb = out.get(key, (0, None, None))
+            add = lambda s, v: s if v is None else (v if s is None else s + v)
+            out[key] = (n + 1, add(sa, va), add(sb, vb))
+    return {k: {"num_games": n, "subject_points": sa, "object_points": sb} for k, (n, sa, sb) in out.items()}
+
+
+def test_pair_edges_split_hot_game_matches_enumeration(spark):
+    from tablecraft.operators.graph import pair_edges
+
+    # Made-up lines: game 1 is hot (40 players on three clubs, one club NULL, two players share a name),
+    # games 2 and 3 are small and overlap with it.
+    lines = [(1, None, ["AAA", "BBB", None][p % 3], p, f"P{p}" if p != 7 else "P6", p if p % 5 else None) for p in range(40)]
+    lines += [(2, None, "AAA" if p < 3 else "BBB", p, f"P{p}", 2 * p) for p in range(6)]
+    lines += [(3, None, "AAA", p, f"P{p}", None) for p in (0, 6, 7, 39)]
+    df = spark.createDataFrame(lines, "game_id bigint, team_id bigint, team_abbreviation string, player_id bigint, player_name string, pts int")
+    expected = _brute_pairs(lines)
+    for cell_rows, max_broadcast in [(4, 10), (4, 0), (10_000, 10)]:
+        got = pair_edges(
+            df, member="player_id", context="game_id", side="team_abbreviation", value="pts", member_type="player",
+            same_side="shares_team", other_side="plays_against", name="player_name",
+            cell_rows=cell_rows, max_broadcast_contexts=max_broadcast,
+        ).collect()
+        keys = [(r.subject_identifier, r.object_identifier, r.edge_type) for r in got]
+        assert len(keys) == len(set(keys))
+        assert {k: json.loads(r.properties) for k, r in zip(keys, got)} == expected
