@@ -5,9 +5,10 @@ yearly step (:func:`cumulative_step`), the one-pass rebuild
 (:func:`cumulative_backfill`) and the single-period rebuild
 (:func:`cumulative_snapshot`), so the three agree by construction.
 
-Plan shape of the rebuilds: the input is shuffled once by entity key. Within
-each entity the rows are first reduced to one record per period (whole-row
-repeats collapse), then gathered into one period-sorted array. Every snapshot
+Plan shape of the rebuilds: the rows are first reduced to one record per
+entity and period, combined map-side so whole-row repeats collapse before they
+shuffle, however many copies one entity has; the records, at most one per
+period, are then gathered per entity into one period-sorted array. Every snapshot
 is computed from that array with higher-order functions, so no second shuffle,
 join or window is needed. The work per entity is quadratic in its number of
 periods, which is also the size of the history the output must hold.
@@ -141,7 +142,7 @@ def _period_records(rows: DataFrame, spec: CumulativeSpec) -> DataFrame:
 def _histories(rows: DataFrame, spec: CumulativeSpec) -> DataFrame:
     """Per entity: ``_first`` period and ``_h``, its period records sorted by period."""
     keys = list(spec.keys)
-    records = _period_records(rows.repartition(*keys), spec)
+    records = _period_records(rows, spec)
     rec = F.struct("_p", "_items", "_m", *spec.attributes)
     return records.groupBy(*keys).agg(
         F.min("_p").alias("_first"), F.array_sort(F.collect_list(rec)).alias("_h")
