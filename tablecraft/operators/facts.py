@@ -19,15 +19,16 @@ def build_fact(
 ) -> DataFrame:
     """One row per ``grain`` of ``detail`` that has a header row, projected to ``columns``.
 
-    The detail is hash-partitioned once on the join key. That partitioning
-    also clusters every grain that contains the key, so deduplication and the
-    sort-merge join share one shuffle of the large side. Detail rows without
-    a header are dropped by the inner join.
+    Deduplication shuffles on the whole grain, so a header with a very large
+    share of the detail rows still spreads over many tasks, and each task
+    sends at most one row per grain. The join to the header is a plain
+    many-to-one equi-join: Spark broadcasts the header when its measured size
+    allows, and otherwise adaptive execution splits a skewed join partition
+    of the detail side. Detail rows without a header are dropped by the
+    inner join.
     """
-    on = list(on)
-    clustered = detail.repartition(*on)
-    kept = deduplicate(clustered, grain)
-    return kept.join(header, on=on, how="inner").select(*columns)
+    kept = deduplicate(detail, grain)
+    return kept.join(header, on=list(on), how="inner").select(*columns)
 
 
 def flag_counts(fact: DataFrame, keys: Sequence[str], flag: str, name: str) -> DataFrame:
