@@ -162,7 +162,8 @@ select comment, min,
 from (select distinct comment, min from game_details)
 """
 
-FACT_SQL = f"""
+def _fact_sql(lines: str) -> str:
+    return f"""
 select d.game_id as dim_game_id, g.game_date_est as dim_game_date, g.season as dim_season,
        d.team_id as dim_team_id, d.player_id as dim_player_id, d.player_name as dim_player_name,
        d.start_position as dim_start_position, d.team_id = g.home_team_id as dim_is_playing_at_home,
@@ -173,10 +174,16 @@ select d.game_id as dim_game_id, g.game_date_est as dim_game_date, g.season as d
        fgm as m_fgm, fga as m_fga, fg3m as m_fg3m, fg3a as m_fg3a, ftm as m_ftm, fta as m_fta,
        oreb as m_oreb, dreb as m_dreb, reb as m_reb, ast as m_ast, stl as m_stl, blk as m_blk,
        "TO" as m_turnovers, pf as m_pf, pts as m_pts, plus_minus as m_plus_minus
-from (select distinct on (game_id, team_id, player_id) * from game_details) d
+from {lines} d
 join games g on g.game_id = d.game_id
 """
 
+
+FACT_SQL = _fact_sql("(select distinct on (game_id, team_id, player_id) * from game_details)")
+
+# Every fact row the load may keep: one per raw line, before one line per key is chosen.
+FACT_CANDIDATES_SQL = _fact_sql("game_details")
+
 KEY_VIOLATIONS_SQL = f"""
 select dim_game_date, dim_team_id, dim_player_id, count(*) as row_count,
        case when dim_game_date is null or dim_team_id is null or dim_player_id is null then 'null' else 'duplicate' end as violation

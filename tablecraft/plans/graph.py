@@ -176,14 +176,22 @@ from game_details group by player_id
 
 _LINES_SQL = "(select distinct on (player_id, game_id) * from game_details)"
 
-PLAYS_IN_EDGES_SQL = f"""
+
+def _plays_in_sql(lines: str) -> str:
+    return f"""
 select cast(player_id as varchar) as subject_identifier, 'player' as subject_type,
        cast(game_id as varchar) as object_identifier, 'game' as object_type, 'plays_in' as edge_type,
        cast(json_object('start_position', start_position, 'pts', pts, 'team_id', team_id,
             'team_abbreviation', team_abbreviation) as varchar) as properties
-from {_LINES_SQL}
+from {lines}
 """
 
+
+PLAYS_IN_EDGES_SQL = _plays_in_sql(_LINES_SQL)
+
+# Every plays_in edge the load may keep: one per raw line, before one line per (player, game) is chosen.
+PLAYS_IN_CANDIDATES_SQL = _plays_in_sql("game_details")
+
 PAIR_EDGES_SQL = f"""
 select cast(a.player_id as varchar) as subject_identifier, 'player' as subject_type,
        cast(b.player_id as varchar) as object_identifier, 'player' as object_type,

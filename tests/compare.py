@@ -55,3 +55,25 @@ def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
     want = rows_of(rel.fetchall(), columns)
     missing, extra = want - got, got - want
     assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
+
+
+def assert_one_per_key(spark_df, con: duckdb.DuckDBPyConnection, candidates_sql: str, key: list[str]) -> None:
+    """One row per key, the same keys as the candidates, and each row one of its key's candidates.
+
+    For loads that keep one of several differing rows sharing a key, where
+    which one is kept is a free choice.
+    """
+    columns = spark_df.columns
+    idx = [columns.index(k) for k in key]
+    got = rows_of(spark_df.collect(), columns)
+    rel = con.sql(candidates_sql)
+    assert [c.lower() for c in rel.columns] == [c.lower() for c in columns], (rel.columns, columns)
+    candidates: dict[tuple, set] = {}
+    for row in rows_of(rel.fetchall(), columns):
+        candidates.setdefault(tuple(row[i] for i in idx), set()).add(row)
+    keys = Counter(tuple(row[i] for i in idx) for row in got.elements())
+    repeated = [k for k, n in keys.items() if n > 1]
+    assert not repeated, f"keys kept more than once {repeated[:3]}"
+    assert set(keys) == set(candidates), f"missing keys {list(set(candidates) - set(keys))[:3]} extra {list(set(keys) - set(candidates))[:3]}"
+    strays = [row for row in got if row not in candidates[tuple(row[i] for i in idx)]]
+    assert not strays, f"rows not among their key's candidates {strays[:3]}"
