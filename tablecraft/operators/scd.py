@@ -48,6 +48,41 @@ def change_streaks(
     )
 
 
+def scd2_changes(
+    scd: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    start: str = "start_period",
+    end: str = "end_period",
+    changed_at: str = "change_period",
+) -> DataFrame:
+    """One row per change read from a type 2 history: every run after a key's first.
+
+    Columns: the keys, ``changed_at`` (the new run's start), whether the run
+    before ended just before it (``contiguous``; False after a gap), and for
+    each tracked column ``old_<col>`` and ``new_<col>``. One window, one
+    shuffle by key; each key has one row per run.
+    """
+    w = Window.partitionBy(*keys).orderBy(start)
+    prev_end = F.lag(end).over(w)
+    olds = [F.lag(c).over(w).alias(f"old_{c}") for c in tracked]
+    news = [F.col(c).alias(f"new_{c}") for c in tracked]
+    with_prev = scd.select(
+        *keys,
+        F.col(start).alias(changed_at),
+        prev_end.alias("_prev_end"),
+        *olds,
+        *news,
+    )
+    return with_prev.where(F.col("_prev_end").isNotNull()).select(
+        *keys,
+        changed_at,
+        (F.col("_prev_end") == F.col(changed_at) - 1).alias("contiguous"),
+        *[f"old_{c}" for c in tracked],
+        *[f"new_{c}" for c in tracked],
+    )
+
+
 def scd2_backfill(
     df: DataFrame,
     keys: Sequence[str],

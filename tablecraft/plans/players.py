@@ -27,7 +27,7 @@ from tablecraft.operators.cumulative import (
     unnest_history,
 )
 from tablecraft.operators.dedup import deduplicate
-from tablecraft.operators.scd import change_streaks, scd2_as_of, scd2_backfill, scd2_expand, scd2_step
+from tablecraft.operators.scd import change_streaks, scd2_as_of, scd2_backfill, scd2_changes, scd2_expand, scd2_step
 from tablecraft.sources.sinks import (
     new_warehouse,
     read_partition,
@@ -253,6 +253,12 @@ def players_scd_step(spark: SparkSession, root: str) -> DataFrame:
     return read_partition(spark, scd_table, "current_season", 2022, PLAYERS_SCD)
 
 
+def players_scd_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each change of scoring class or activity, with old and new values, from the as-of-2021 history."""
+    hist = players_scd_history(players_backfill(player_seasons(spark, root), end=2021), 2021)
+    return scd2_changes(hist, SCD_KEYS, SCD_TRACKED, "start_season", "end_season", "change_season")
+
+
 def players_scd_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Each player's scoring class and activity valid in season 2010, from the as-of-2022 history."""
     hist = players_scd_history(players_backfill(player_seasons(spark, root)), LAST_SEASON)

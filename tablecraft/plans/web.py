@@ -417,6 +417,22 @@ def user_activity_streaks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def host_activity_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Current and longest run of consecutive active days per host in January.
+
+    Read from each host's date list, so a host with a huge share of the hits
+    still costs one list of at most 31 days.
+    """
+    state = month_state(spark, root, HOSTS)
+    current, longest = streaks(F.col("host_activity_datelist"), MONTH_END)
+    return state.select(
+        "host",
+        current.alias("current_streak"),
+        longest.alias("longest_streak"),
+        F.array_max("host_activity_datelist").alias("last_active_date"),
+    )
+
+
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Daily, trailing seven-day and month-to-date distinct active users, every January day."""
     acts = user_activity(parsed_hits(read_table(spark, root, "web_events")))
@@ -642,6 +658,23 @@ from (select distinct host, event_date from {VALID_HITS_SQL}
       where event_date between date '2023-01-01' and date '2023-01-31') group by 1
 """
 
+HOST_STREAKS_SQL = f"""
+with days as (
+  select distinct host, event_date from {VALID_HITS_SQL}
+  where event_date between date '2023-01-01' and date '2023-01-31'
+), islands as (
+  select host, event_date, event_date - cast(row_number() over (partition by host order by event_date) as integer) as island
+  from days
+), runs as (
+  select host, count(*) as len, max(event_date) as last_day from islands group by host, island
+)
+select host,
+       cast(coalesce(max(len) filter (where last_day = date '2023-01-31'), 0) as integer) as current_streak,
+       cast(max(len) as integer) as longest_streak,
+       max(last_day) as last_active_date
+from runs group by host
+"""
+
 HOST_DAILY_METRICS_SQL = f"""
 select host, event_date as activity_date, count(*) as hits, count(distinct user_id) as unique_visitors
 from {VALID_HITS_SQL} where user_id is not null and event_date between date '2023-01-01' and date '2023-01-31'

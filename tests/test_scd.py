@@ -58,3 +58,35 @@ def test_player_step_equals_backfill_and_expands_to_snapshots(spark, sf0001):
     assert expanded.exceptAll(want).count() == 0 and want.exceptAll(expanded).count() == 0
     as_of = scd2_as_of(one_pass, 2010, "start_season", "end_season")
     assert as_of.count() == as_of.select("player_name").distinct().count()
+
+
+def test_changes_hand_case(spark):
+    from tablecraft.operators.scd import scd2_changes
+
+    # Runs of one key: a NULL class, then 'bad', a gap, then 'bad' again.
+    hist = spark.createDataFrame(
+        [("x", None, 1, 2), ("x", "bad", 3, 4), ("x", "bad", 7, 8), ("y", "good", 1, 9)], "k string, t string, s int, e int"
+    )
+    got = sorted(map(tuple, scd2_changes(hist, ["k"], ["t"], "s", "e", "at").collect()))
+    assert got == [("x", 3, True, None, "bad"), ("x", 7, False, "bad", "bad")]
+
+
+def test_player_changes_match_walk_over_snapshots(spark, sf0001):
+    seasons = read_table(spark, sf0001, "player_seasons")
+    snaps = players.players_backfill(seasons, end=2021)
+    rows = sorted(
+        (r.player_name, r.current_season, r.current_scoring_class, r.is_active)
+        for r in snaps.select("player_name", "current_season", "current_scoring_class", "is_active").collect()
+    )
+    want = []
+    for prev, cur in zip(rows, rows[1:]):
+        if prev[0] != cur[0]:
+            continue
+        gap = cur[1] != prev[1] + 1
+        if gap or (prev[2], prev[3]) != (cur[2], cur[3]):
+            want.append((cur[0], cur[1], not gap, prev[2], prev[3], cur[2], cur[3]))
+    got = players.players_scd_changes(spark, sf0001)
+    assert got.columns == ["player_name", "change_season", "contiguous", "old_scoring_class", "old_is_active",
+                           "new_scoring_class", "new_is_active"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    assert want
