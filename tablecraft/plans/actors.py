@@ -131,7 +131,7 @@ def actors_snapshot_step(spark: SparkSession, root: str) -> DataFrame:
 def actors_snapshot_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the actors table, 1970 to 2021, in one pass."""
     table = new_warehouse(spark, "actors") + "/actors"
-    write_partitions(actors_backfill(actor_films(spark, root)), table, ["current_year"], rebuild=True)
+    write_partitions(actors_backfill(actor_films(spark, root)), table, ["current_year"], rebuild=True, rebalance=True)
     return read_stored(spark, table, ACTORS)
 
 
@@ -176,7 +176,7 @@ def actors_scd_yearly_load(spark: SparkSession, root: str) -> DataFrame:
     credits = actor_films(spark, root)
     base = new_warehouse(spark, "actors_history_scd")
     actors_table, scd_table = f"{base}/actors", f"{base}/actors_history_scd"
-    write_partitions(actors_backfill(credits), actors_table, ["current_year"], rebuild=True)
+    write_partitions(actors_backfill(credits), actors_table, ["current_year"], rebuild=True, rebalance=True)
     if not read_partition(spark, scd_table, "current_year", FIRST_YEAR, ACTORS_SCD).take(1):
         first = read_partition(spark, actors_table, "current_year", FIRST_YEAR, ACTORS)
         write_partitions(actors_scd_history(first, FIRST_YEAR), scd_table, ["current_year"])

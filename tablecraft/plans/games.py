@@ -70,7 +70,7 @@ def load_fact(spark: SparkSession, fact: DataFrame, base: str) -> str:
     Violations are stored beside the table; the table is rebuilt on every run.
     """
     table = f"{base}/fct_game_details"
-    write_partitions(fact, table, ["dim_season"], rebuild=True)
+    write_partitions(fact, table, ["dim_season"], rebuild=True, rebalance=True)
     stored = read_stored(spark, table, FACT)
     violations = key_violations(stored, DECLARED_FACT_KEY)
     write_table(violations, f"{base}/fct_game_details_key_violations")

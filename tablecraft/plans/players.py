@@ -108,7 +108,7 @@ def load_players_season(spark: SparkSession, seasons: DataFrame, table: str, sea
 
 def rebuild_players(seasons: DataFrame, table: str, end: int = LAST_SEASON) -> None:
     """Drop and rewrite the players table from the season rows, one partition per season."""
-    write_partitions(players_backfill(seasons, end), table, ["current_season"], rebuild=True)
+    write_partitions(players_backfill(seasons, end), table, ["current_season"], rebuild=True, rebalance=True)
 
 
 def snapshot_to_scd_input(snapshots: DataFrame) -> DataFrame:

@@ -118,13 +118,13 @@ def ingest_web_events(spark: SparkSession, raw: DataFrame, clean_table: str, qua
 
     Re-running replaces the day partitions it writes and the quarantine table.
     """
-    write_partitions(clean_hits(raw), clean_table, ["event_date"])
+    write_partitions(clean_hits(raw), clean_table, ["event_date"], rebalance=True)
     write_table(malformed_hits(raw), quarantine_table)
 
 
 def stage_hits(raw: DataFrame, table: str) -> None:
     """Write the valid hits, repeats kept, partitioned by day, for the daily loads."""
-    write_partitions(parsed_hits(raw), table, ["event_date"], rebuild=True)
+    write_partitions(parsed_hits(raw), table, ["event_date"], rebuild=True, rebalance=True)
 
 
 def hits_of_day(spark: SparkSession, hits_table: str, day: dt.date) -> DataFrame:

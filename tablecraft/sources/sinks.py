@@ -126,13 +126,23 @@ def write_partitions(
     path: str,
     partition_by: Sequence[str],
     rebuild: bool = False,
+    rebalance: bool = False,
 ) -> None:
     """Store a result by partition.
 
     By default only the partitions present in ``df`` are replaced (dynamic
     partition overwrite), so re-running a period adds no rows. ``rebuild``
     drops the whole table first, as a full rebuild should.
+
+    ``rebalance`` is for frames that span many partition values: without it
+    every task writes one file per value it holds, which on a large cluster
+    means tasks times values small files. The rebalance hint shuffles rows by
+    partition value, and adaptive execution cuts a large value into several
+    files of the advisory size and merges small ones, so a value holding a
+    third of the rows is still written by many tasks.
     """
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").partitionBy(*partition_by)
     if not rebuild:
         writer = writer.option("partitionOverwriteMode", "dynamic")
