@@ -80,6 +80,7 @@ def pair_edges(
     name: str | None = None,
     cell_rows: int = 2048,
     max_broadcast_contexts: int = 200_000,
+    sizes_from: DataFrame | None = None,
 ) -> DataFrame:
     """Edges between members that met in a context, one per pair and relation.
 
@@ -98,12 +99,15 @@ def pair_edges(
     exactly one of the ``k * k`` cells, which hash to different tasks, so no
     task holds more than about ``cell_rows`` squared pairs. The list of such
     contexts is broadcast only when a count shows it has at most
-    ``max_broadcast_contexts`` rows, and joined by shuffle otherwise. The
+    ``max_broadcast_contexts`` rows, and joined by shuffle otherwise.
+    ``sizes_from`` may name a cheaper frame to count context sizes on, such as
+    the raw rows before ``members`` was deduplicated; its counts must be at
+    least the true ones, which only ever splits a context more finely. The
     aggregation is combined map-side before it shuffles on the pair.
     """
     cols = [member, context, side, value] + ([name] if name else [])
     m = members.select(*cols)
-    hot = hot_contexts(m, context, cell_rows)
+    hot = hot_contexts((m if sizes_from is None else sizes_from).select(context), context, cell_rows)
     n_hot = hot.count()
     if n_hot == 0:
         keyed = m.repartition(context)

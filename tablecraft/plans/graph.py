@@ -79,10 +79,12 @@ def plays_in_edges(details: DataFrame) -> DataFrame:
 
 
 def player_pair_edges(details: DataFrame) -> DataFrame:
+    """Teammate and opponent edges; game sizes for the hot-game split are counted on the raw lines."""
     lines = player_game_lines(details)
     return pair_edges(
         lines, member="player_id", context="game_id", side="team_abbreviation", value="pts",
         member_type="player", same_side="shares_team", other_side="plays_against", name="player_name",
+        sizes_from=details,
     )
 
 

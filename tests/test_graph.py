@@ -74,11 +74,12 @@ def test_pair_edges_split_hot_game_matches_enumeration(spark):
     lines += [(3, None, "AAA", p, f"P{p}", None) for p in (0, 6, 7, 39)]
     df = spark.createDataFrame(lines, "game_id bigint, team_id bigint, team_abbreviation string, player_id bigint, player_name string, pts int")
     expected = _brute_pairs(lines)
-    for cell_rows, max_broadcast in [(4, 10), (4, 0), (10_000, 10)]:
+    doubled = df.unionByName(df)
+    for cell_rows, max_broadcast, sizes in [(4, 10, None), (4, 0, None), (10_000, 10, None), (30, 10, doubled)]:
         got = pair_edges(
             df, member="player_id", context="game_id", side="team_abbreviation", value="pts", member_type="player",
             same_side="shares_team", other_side="plays_against", name="player_name",
-            cell_rows=cell_rows, max_broadcast_contexts=max_broadcast,
+            cell_rows=cell_rows, max_broadcast_contexts=max_broadcast, sizes_from=sizes,
         ).collect()
         keys = [(r.subject_identifier, r.object_identifier, r.edge_type) for r in got]
         assert len(keys) == len(set(keys))
