@@ -176,7 +176,14 @@ select cast(player_id as varchar) as identifier, 'player' as type,
 from game_details group by player_id
 """
 
-_LINES_SQL = "(select distinct on (player_id, game_id) * from game_details)"
+# One line per (player, game); where repeats differ, the first by the remaining line columns, NULL first.
+_LINES_SQL = """
+(select * exclude (rn) from (
+   select *, row_number() over (partition by player_id, game_id
+     order by player_name asc nulls first, team_id asc nulls first, team_abbreviation asc nulls first,
+              start_position asc nulls first, pts asc nulls first) as rn
+   from game_details) where rn = 1)
+"""
 
 
 def _plays_in_sql(lines: str) -> str:

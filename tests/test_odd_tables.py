@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tablecraft.plans import games, graph, players
-from tests.compare import assert_one_per_key, duck
+from tests.compare import assert_one_per_key, assert_same, duck
 
 CASES = {
     "fct_game_details_load": (games.fct_game_details_load, games.FACT_CANDIDATES_SQL, ["dim_game_id", "dim_team_id", "dim_player_id"]),
@@ -28,3 +28,13 @@ def con(odd):
 def test_one_row_per_key_from_candidates(spark, odd, con, name):
     job, sql, key = CASES[name]
     assert_one_per_key(job(spark, odd), con, sql, key)
+
+
+@pytest.mark.parametrize("name", ["graph_plays_in_edges", "graph_player_pair_edges", "graph_max_points_by_player"])
+def test_graph_keeps_the_first_of_differing_repeated_lines(spark, odd, con, name):
+    sql = {
+        "graph_plays_in_edges": graph.PLAYS_IN_EDGES_SQL,
+        "graph_player_pair_edges": graph.PAIR_EDGES_SQL,
+        "graph_max_points_by_player": graph.MAX_POINTS_SQL,
+    }[name]
+    assert_same(getattr(graph, name)(spark, odd), con, sql)
