@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -548,19 +549,35 @@ def refresh_day(spark: SparkSession, root: str, base: str, day: dt.date) -> Data
 
     Each load resumes at its first day not yet stored, so calling this again
     after a stop, or for the next day, only does the missing work. The valid
-    hits are staged once per warehouse.
+    hits are staged once per warehouse. The five tables depend only on the
+    staged hits and on their own previous day, so their loops are submitted
+    as concurrent Spark jobs from a pool of driver threads; each loop keeps
+    its days in order. The first failure is raised once every loop has ended.
     """
     hits_table = f"{base}/hits"
     if not read_partition(spark, hits_table, "event_date", MONTH_START, HITS).take(1):
         stage_hits(read_table(spark, root, "web_events"), hits_table)
     start = day.replace(day=1)
     register = stage_register(spark, root, base)
-    for name, model in (("users_cumulated", USERS), ("user_devices_cumulated", DEVICES), ("hosts_cumulated", HOSTS)):
-        model.run(spark, hits_table, register if model is DEVICES else None, f"{base}/{name}", start, day)
-    run_logged_days(spark, f"{base}/array_metrics_loads", days_between(start, day),
-                    lambda d: load_array_metrics_day(spark, hits_table, f"{base}/array_metrics", d))
-    run_logged_days(spark, f"{base}/host_activity_reduced_loads", days_between(start, day),
-                    lambda d: load_host_reduced_day(spark, hits_table, f"{base}/host_activity_reduced", d))
+    days = days_between(start, day)
+
+    def date_list(name: str, model: DateList) -> Callable[[], list]:
+        return lambda: model.run(spark, hits_table, register if model is DEVICES else None, f"{base}/{name}", start, day)
+
+    loads = [
+        date_list("users_cumulated", USERS),
+        date_list("user_devices_cumulated", DEVICES),
+        date_list("hosts_cumulated", HOSTS),
+        lambda: run_logged_days(spark, f"{base}/array_metrics_loads", days,
+                                lambda d: load_array_metrics_day(spark, hits_table, f"{base}/array_metrics", d)),
+        lambda: run_logged_days(spark, f"{base}/host_activity_reduced_loads", days,
+                                lambda d: load_host_reduced_day(spark, hits_table, f"{base}/host_activity_reduced", d)),
+    ]
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        running = [pool.submit(load) for load in loads]
+        wait(running)
+    for done in running:
+        done.result()
     reports = [
         read_partition(spark, f"{base}/users_cumulated", "date", day, USERS_CUMULATED).select(F.lit("users_cumulated").alias("table_name")),
         read_partition(spark, f"{base}/user_devices_cumulated", "date", day, USER_DEVICES_CUMULATED).select(F.lit("user_devices_cumulated").alias("table_name")),
