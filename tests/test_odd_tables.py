@@ -38,3 +38,22 @@ def test_graph_keeps_the_first_of_differing_repeated_lines(spark, odd, con, name
         "graph_max_points_by_player": graph.MAX_POINTS_SQL,
     }[name]
     assert_same(getattr(graph, name)(spark, odd), con, sql)
+
+
+def test_one_row_per_key_loads_do_not_depend_on_input_partitioning(spark, odd):
+    from tablecraft.sources.tables import read_table
+    from tests.compare import rows_of
+
+    details = read_table(spark, odd, "game_details")
+    game_rows = read_table(spark, odd, "games")
+    layouts = [details, details.repartition(7), details.repartition(3, "player_id").sortWithinPartitions("pts")]
+    for build in (
+        lambda d: games.fact_game_details(d, game_rows),
+        graph.player_pair_edges,
+        graph.plays_in_edges,
+    ):
+        results = []
+        for d in layouts:
+            df = build(d)
+            results.append(rows_of(df.collect(), df.columns))
+        assert results[0] == results[1] == results[2]
