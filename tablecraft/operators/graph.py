@@ -99,7 +99,8 @@ def pair_edges(
     exactly one of the ``k * k`` cells, which hash to different tasks, so no
     task holds more than about ``cell_rows`` squared pairs. The list of such
     contexts is broadcast only when a count shows it has at most
-    ``max_broadcast_contexts`` rows, and joined by shuffle otherwise.
+    ``max_broadcast_contexts`` rows, and joined by shuffle otherwise, where
+    adaptive execution splits the members of a hot context across tasks.
     ``sizes_from`` may name a cheaper frame to count context sizes on, such as
     the raw rows before ``members`` was deduplicated; its counts must be at
     least the true ones, which only ever splits a context more finely. The
