@@ -18,7 +18,7 @@ from tablecraft.functions.columns import clock_minutes, token_flag
 from tablecraft.operators.checks import domain_violations, key_violations
 from tablecraft.operators.dedup import deduplicate, duplicate_keys
 from tablecraft.operators.facts import build_fact, flag_counts, orphans
-from tablecraft.sources.schemas import BOX_SCORE_STATS, TEAMS, table_schema
+from tablecraft.sources.schemas import BOX_SCORE_STATS, GAME_DETAILS, TEAMS, table_schema
 from tablecraft.sources.sinks import new_warehouse, read_stored, write_partitions, write_table
 from tablecraft.sources.tables import read_csv, read_table
 
@@ -179,7 +179,15 @@ join games g on g.game_id = d.game_id
 """
 
 
-FACT_SQL = _fact_sql("(select distinct on (game_id, team_id, player_id) * from game_details)")
+# Where repeated lines of one (game, club, player) differ, the load keeps the first by the remaining
+# columns in table order, NULL first; the reference SQL states the same choice.
+_KEPT_LINE_ORDER = ", ".join(f'"{c}" asc nulls first' for c in GAME_DETAILS.fieldNames() if c not in GRAIN)
+
+FACT_SQL = _fact_sql(f"""
+(select * exclude (rn) from (
+   select *, row_number() over (partition by game_id, team_id, player_id order by {_KEPT_LINE_ORDER}) as rn
+   from game_details) where rn = 1)
+""")
 
 # Every fact row the load may keep: one per raw line, before one line per key is chosen.
 FACT_CANDIDATES_SQL = _fact_sql("game_details")

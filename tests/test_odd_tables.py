@@ -57,3 +57,13 @@ def test_one_row_per_key_loads_do_not_depend_on_input_partitioning(spark, odd):
             df = build(d)
             results.append(rows_of(df.collect(), df.columns))
         assert results[0] == results[1] == results[2]
+
+
+@pytest.mark.parametrize("name", ["fct_game_details_load", "fct_key_violations", "not_with_team_leaderboard"])
+def test_fact_keeps_the_first_of_differing_repeated_lines(spark, odd, con, name):
+    sql = {
+        "fct_game_details_load": games.FACT_SQL,
+        "fct_key_violations": games.KEY_VIOLATIONS_SQL,
+        "not_with_team_leaderboard": games.NOT_WITH_TEAM_SQL,
+    }[name]
+    assert_same(getattr(games, name)(spark, odd), con, sql)
