@@ -35,7 +35,7 @@ from tablecraft.sources.sinks import (
     run_periods,
     write_partitions,
 )
-from tablecraft.sources.schemas import array_of_struct, table_schema
+from tablecraft.sources.schemas import PLAYER_SEASONS, array_of_struct, table_schema
 from tablecraft.sources.tables import preview, read_table
 
 FIRST_SEASON = 1996
@@ -302,12 +302,23 @@ from (select player_name, min(season) as f from player_seasons group by player_n
 where s.season >= p.f
 """
 
-SEASON_SCORING_CLASS_SQL = """
+# Where repeated rows of one (player, season) differ, the models keep the first by the remaining
+# columns in table order, NULL first; the reference SQL states the same choice.
+_KEPT_SEASON_ORDER = ", ".join(
+    f"{c} asc nulls first" for c in PLAYER_SEASONS.fieldNames() if c not in ("player_name", "season")
+)
+_KEPT_SEASONS_SQL = f"""
+(select * exclude (rn) from (
+   select *, row_number() over (partition by player_name, season order by {_KEPT_SEASON_ORDER}) as rn
+   from player_seasons) where rn = 1)
+"""
+
+SEASON_SCORING_CLASS_SQL = f"""
 select player_name, season, pts,
        case when pts > 20 then 'star' when pts > 15 then 'good' when pts > 10 then 'average' else 'bad' end as scoring_class
-from (select distinct player_name, season, pts from player_seasons)
+from {_KEPT_SEASONS_SQL}
 """
 
-HISTORY_FLATTEN_SQL = """
-select distinct player_name, season, gp, pts, reb, ast from player_seasons where season <= 2001
+HISTORY_FLATTEN_SQL = f"""
+select player_name, season, gp, pts, reb, ast from {_KEPT_SEASONS_SQL} where season <= 2001
 """

@@ -67,3 +67,12 @@ def test_fact_keeps_the_first_of_differing_repeated_lines(spark, odd, con, name)
         "not_with_team_leaderboard": games.NOT_WITH_TEAM_SQL,
     }[name]
     assert_same(getattr(games, name)(spark, odd), con, sql)
+
+
+@pytest.mark.parametrize("name", ["player_season_scoring_class", "players_history_flatten"])
+def test_players_keep_the_first_of_differing_repeated_seasons(spark, odd, con, name):
+    sql = {
+        "player_season_scoring_class": players.SEASON_SCORING_CLASS_SQL,
+        "players_history_flatten": players.HISTORY_FLATTEN_SQL,
+    }[name]
+    assert_same(getattr(players, name)(spark, odd), con, sql)
