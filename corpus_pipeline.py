@@ -43,9 +43,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Rows that share an id, or have none, all take the largest count among them.
     """
-    counts = mix_sources(docs, weights=[5.0, 2.0, 1.0]).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies"))
-    copies = counts.where("copies > 0").select("_id", F.explode(F.sequence(F.lit(1), "copies")))
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).select(*docs.columns)
+    counts = mix_sources(docs, weights=[5.0, 2.0, 1.0]).groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("copies").alias("copies"))
+    copies = counts.where("copies > 0").select("_mixed_id", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
+    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_mixed_id"))).select(*docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from tablecraft.sources.tables import table_path
 
 #: Bytes of text that one library call or one round of word lookups takes.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 PIECE_CHARS = 1 << 16
 #: Words a worker remembers before it starts afresh.
-CACHE_WORDS = 1_200_000
+CACHE_WORDS = 1_000_000
 #: Stands between words that are encoded together.
 MARK = "\x01"
 
