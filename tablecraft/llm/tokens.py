@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from tablecraft.sources.tables import table_path
 
 #: Bytes of text that one library call or one round of word lookups takes.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 PIECE_CHARS = 1 << 16
-#: Words a worker remembers before it starts afresh.
-CACHE_WORDS = 1_000_000
+#: Words a worker remembers before it drops all but the latest.
+CACHE_WORDS = 700_000
 #: Stands between words that are encoded together.
 MARK = "\x01"
 
@@ -78,6 +78,7 @@ class WordEncoder:
 
     def forget(self) -> None:
         self.known: tuple[dict[str, int], dict[str, int]] = ({}, {})
+        self.recent: list[list[str]] = [[], []]
         self.ids = np.zeros(1 << 20, np.uint32)
         self.starts = np.zeros(1 << 16, np.int64)
         self.words = 0
@@ -94,6 +95,20 @@ class WordEncoder:
         self.words += n
         return range(self.words - n, self.words)
 
+    def _look_up(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Joined ids and lengths of stored words."""
+        begins, lengths = self.starts[numbers], self.starts[numbers + 1] - self.starts[numbers]
+        ends = np.cumsum(lengths)
+        return self.ids[np.repeat(begins - ends + lengths, lengths) + np.arange(lengths.sum())], lengths
+
+    def _keep_recent(self) -> None:
+        """Forget all words but those of the last texts, which hold the common ones."""
+        recent = self.recent
+        found = [self._look_up(self._numbers(words, spaced)) for spaced, words in zip((False, True), recent)]
+        self.forget()
+        for known, words, stored in zip(self.known, recent, found):
+            known.update(zip(words, self._store(*stored)))
+
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and lengths of texts that are encoded as they are."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -124,7 +139,7 @@ class WordEncoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.words > CACHE_WORDS:
-            self.forget()
+            self._keep_recent()
         parts = pc.split_pattern(texts, " ")
         edges = parts.offsets.to_numpy() - parts.offsets[0].as_py()
         words = parts.flatten().dictionary_encode()
@@ -135,12 +150,10 @@ class WordEncoder:
         number = np.zeros((2, len(different)), np.int64)
         for spaced in (False, True):
             used = np.unique(code[first != spaced])
-            number[int(spaced), used] = self._numbers([different[i] for i in used], spaced)
-        number = np.where(first, number[0][code], number[1][code])
-        begins, lengths = self.starts[number], self.starts[number + 1] - self.starts[number]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(begins - ends[:-1], lengths) + np.arange(ends[-1])]
-        return ids, np.diff(ends[edges])
+            self.recent[spaced] = [different[i] for i in used]
+            number[int(spaced), used] = self._numbers(self.recent[spaced], spaced)
+        ids, lengths = self._look_up(np.where(first, number[0][code], number[1][code]))
+        return ids, np.diff(np.concatenate([[0], np.cumsum(lengths)])[edges])
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield the joined ids and the number of ids per text, in order, for runs of texts of bounded bytes.

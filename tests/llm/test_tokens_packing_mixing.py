@@ -40,6 +40,14 @@ def test_words_give_the_ids_of_the_whole_text(encoder, texts):
     assert [n for _, counts in found for n in counts] == [len(ids) for ids in whole]
 
 
+def test_a_full_cache_changes_no_result(encoder, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_WORDS", 3)
+    texts = ["one two three four", "four five one", "", "six two  seven one"]
+    found = [encoder._by_word(pa.array([t]))[0].tolist() for t in texts]
+    assert found == [encoder.tokenizer.encode(t).ids for t in texts]
+    assert len(encoder.known[True]) < 8
+
+
 def test_long_texts_split_where_tokens_part(encoder):
     text = "some words,  and\n more " * 400
     pieces = tokens.split_long(text, 500)
