@@ -48,7 +48,7 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, stratum: str) -> DataF
     Counts come first, so that each task passes on only about the share that is needed.
     """
     place = F.pmod(F.xxhash64(key), F.lit(1 << 40)) / F.lit(1 << 40)
-    counts = rows.groupBy(stratum).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = stored(rows.groupBy(stratum).agg(F.count(F.lit(1)).alias("_rows")), "strata")  # stored, so that Spark knows its size
     likely = rows.withColumn("_place", place).join(counts, stratum).where(F.col("_place") * F.col("_rows") <= 1.2 * limit + 50)
     first = Window.partitionBy(stratum).orderBy("_place", key)
     return likely.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= limit).drop("_place", "_rows", "_rank")

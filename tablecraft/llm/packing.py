@@ -137,18 +137,20 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     for n, first, last, *rest in places(plan_windows(counts, window)):
         slots.append((n, first + starts[n], last + starts[n], *rest))
     spark = pieces.sparkSession
-    ranked = running_total(numbered, ["length", "_piece"], F.lit(1), "_rank")
+    # only lengths are ranked; token ids move once, to meet their place
+    ranked = running_total(numbered.select("_piece", "length"), ["length", "_piece"], F.lit(1), "_rank")
     turn = F.col("_rank") - F.col("first_rank")
     # the plan's size depends on the window, not on the data
-    return (
+    placed = (
         ranked.join(
             F.broadcast(spark.createDataFrame(slots, PLACE_SCHEMA)),
             (F.col("length") == F.col("of_length")) & F.col("_rank").between(F.col("first_rank"), F.col("last_rank")),
         )
         .withColumn("sequence_id", F.col("first_sequence") + F.floor(turn / F.col("each")))
         .withColumn("offset", F.col("first_offset") + turn % F.col("each") * F.col("length"))
-        .select(*pieces.columns, "sequence_id", "offset")
+        .select("_piece", "sequence_id", "offset")
     )
+    return numbered.join(placed, "_piece").select(*pieces.columns, "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = WINDOW) -> DataFrame:
