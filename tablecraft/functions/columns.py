@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 # A hit time is a calendar time with an optional fraction of 1 to 6 digits and
 # nothing around it: 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd HH:mm:ss.SSSSSS'.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+
+
+# A plain decimal number, without exponents, type letters or words such as NaN.
+DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -92,8 +96,9 @@ def clock_minutes(c: str | Column, seconds_divisor: float = 60.0) -> Column:
     colon = F.instr(text, ":")
     whole = F.when(colon > 0, F.substring_index(text, ":", 1)).otherwise(text)
     rest = F.when(colon > 0, F.substr(text, colon + 1))
-    first = whole.try_cast("double")
-    second = F.when(colon > 0, rest.try_cast("double")).otherwise(F.lit(0.0))
+    number = lambda part: F.when(part.rlike(DECIMAL_PATTERN), part.try_cast("double"))
+    first = number(whole)
+    second = F.when(colon > 0, number(rest)).otherwise(F.lit(0.0))
     return (first + second / F.lit(float(seconds_divisor))).cast("float")
 
 

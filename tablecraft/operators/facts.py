@@ -40,8 +40,7 @@ def orphans(detail: DataFrame, header: DataFrame, on: Sequence[str], name: str)
     """Key values of ``detail`` missing from ``header``, with their detail row counts."""
     on = list(on)
     return (
-        detail.select(*on)
-        .join(header.select(*on), on=on, how="left_anti")
-        .groupBy(*on)
+        detail.groupBy(*on)
         .agg(F.count(F.lit(1)).alias(name))
+        .join(header.select(*on), on=on, how="left_anti")
     )

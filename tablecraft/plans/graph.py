@@ -152,10 +152,13 @@ def graph_edges_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graph_max_points_by_player(spark: SparkSession, root: str) -> DataFrame:
-    """Highest single-game points per player name over the players' outgoing edges."""
+    """Highest single-game points per player name over the players' outgoing edges.
+
+    Only plays_in edges carry points, and every player has one.
+    """
     details = read_table(spark, root, "game_details")
     return max_edge_property(
-        player_vertices(details), plays_in_edges(details).unionByName(player_pair_edges(details)),
+        player_vertices(details), plays_in_edges(details),
         "player_name", "pts", "player_name", "max_points",
     )
 

@@ -47,6 +47,7 @@ from tablecraft.operators.reduced import (
 )
 from tablecraft.sources.schemas import HITS, WEB_EVENTS, table_schema
 from tablecraft.sources.sinks import (
+    first_unwritten,
     new_warehouse,
     path_exists,
     read_partition,
@@ -201,9 +202,9 @@ class DateList:
         write_partitions(_typed(step, self.schema), table, ["date"])
 
     def run(self, spark: SparkSession, hits_table: str, register: DataFrame | None, table: str,
-            start: dt.date, end: dt.date) -> list:
+            start: dt.date, end: dt.date, overlap: int = 0) -> list:
         return run_periods(spark, table, "date", days_between(start, end),
-                           lambda d: self.load_day(spark, hits_table, register, table, d))
+                           lambda d: self.load_day(spark, hits_table, register, table, d), overlap)
 
 
 USERS = DateList(USERS_CUMULATED, ["user_id"], "dates_active", True, lambda h, r: user_activity(h))
@@ -220,10 +221,13 @@ def _month_hits(spark: SparkSession, root: str, base: str) -> str:
     return hits_table
 
 
-def stage_register(spark: SparkSession, root: str, base: str) -> DataFrame:
-    """Reduce the device register to one row per device once, for every daily load to join."""
+def stage_register(spark: SparkSession, root: str, base: str, renew: bool = False) -> DataFrame:
+    """Reduce the device register to one row per device once, for every daily load to join.
+
+    A register whose write was stopped is written again; ``renew`` takes in new devices.
+    """
     path = f"{base}/devices_register"
-    if not path_exists(spark, path):
+    if renew or not path_exists(spark, f"{path}/_SUCCESS"):
         write_table(dedup_devices(read_table(spark, root, "devices")), path)
     return spark.read.schema(read_table(spark, root, "devices").schema).parquet(path)
 
@@ -315,8 +319,8 @@ def load_host_reduced_day(spark: SparkSession, hits_table: str, table: str, day:
     write_partitions(stage(merged), table, ["month"])
 
 
-def run_logged_days(spark: SparkSession, log_table: str, days: list[dt.date], load: Callable[[dt.date], None]) -> list:
-    """Run a daily upsert for each day not yet recorded in its load log.
+def run_logged_days(spark: SparkSession, log_table: str, days: list[dt.date], load: Callable[[dt.date], None], overlap: int = 0) -> list:
+    """Run a daily upsert for each day not yet recorded in its load log, and for the ``overlap`` days before.
 
     The log gets a partition per day after the day's upsert commits. A stop
     between the two re-runs that day, which the upsert makes harmless.
@@ -326,7 +330,7 @@ def run_logged_days(spark: SparkSession, log_table: str, days: list[dt.date], lo
         log = spark.createDataFrame([(0, day)], LOADS)
         write_partitions(log, log_table, ["day"])
 
-    return run_periods(spark, log_table, "day", days, one)
+    return run_periods(spark, log_table, "day", days, one, overlap)
 
 
 # ---------------------------------------------------------------- queries
@@ -544,34 +548,43 @@ def host_daily_unique_visitors_approx(spark: SparkSession, root: str, rsd: float
     )
 
 
+#: Hits arrive at most this many days after their time.
+LATE_DAYS = 3
+
+
 def refresh_day(spark: SparkSession, root: str, base: str, day: dt.date) -> DataFrame:
     """Run every daily activity load through ``day`` and report what each table holds.
 
-    Each load resumes at its first day not yet stored, so calling this again
-    after a stop, or for the next day, only does the missing work. The valid
-    hits are staged once per warehouse. The five tables depend only on the
+    Each load resumes ``LATE_DAYS`` before its first day not yet stored, so
+    calling this again after a stop, or for the next day, does the missing work
+    and takes in hits that came late. The valid hits of just those days are
+    staged anew, and so is the device register. The five tables depend only on the
     staged hits and on their own previous day, so their loops are submitted
     as concurrent Spark jobs from a pool of driver threads; each loop keeps
     its days in order. The first failure is raised once every loop has ended.
     """
     hits_table = f"{base}/hits"
-    if not read_partition(spark, hits_table, "event_date", MONTH_START, HITS).take(1):
-        stage_hits(read_table(spark, root, "web_events"), hits_table)
     start = day.replace(day=1)
-    register = stage_register(spark, root, base)
     days = days_between(start, day)
+    progress = {"users_cumulated": "date", "user_devices_cumulated": "date", "hosts_cumulated": "date",
+                "array_metrics_loads": "day", "host_activity_reduced_loads": "day"}
+    done = min(first_unwritten(spark, f"{base}/{table}", column, days) for table, column in progress.items())
+    hits = parsed_hits(read_table(spark, root, "web_events"))
+    since = days[max(0, done - LATE_DAYS)]
+    write_partitions(hits.where(F.col("event_date").between(since, day)), hits_table, ["event_date"], rebalance=True)
+    register = stage_register(spark, root, base, renew=True)
 
     def date_list(name: str, model: DateList) -> Callable[[], list]:
-        return lambda: model.run(spark, hits_table, register if model is DEVICES else None, f"{base}/{name}", start, day)
+        return lambda: model.run(spark, hits_table, register if model is DEVICES else None, f"{base}/{name}", start, day, LATE_DAYS)
 
     loads = [
         date_list("users_cumulated", USERS),
         date_list("user_devices_cumulated", DEVICES),
         date_list("hosts_cumulated", HOSTS),
         lambda: run_logged_days(spark, f"{base}/array_metrics_loads", days,
-                                lambda d: load_array_metrics_day(spark, hits_table, f"{base}/array_metrics", d)),
+                                lambda d: load_array_metrics_day(spark, hits_table, f"{base}/array_metrics", d), LATE_DAYS),
         lambda: run_logged_days(spark, f"{base}/host_activity_reduced_loads", days,
-                                lambda d: load_host_reduced_day(spark, hits_table, f"{base}/host_activity_reduced", d)),
+                                lambda d: load_host_reduced_day(spark, hits_table, f"{base}/host_activity_reduced", d), LATE_DAYS),
     ]
     with ThreadPoolExecutor(max_workers=len(loads)) as pool:
         running = [pool.submit(load) for load in loads]

@@ -175,15 +175,16 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def run_periods(spark: SparkSession, path: str, column: str, periods: Sequence, load) -> list:
+def run_periods(spark: SparkSession, path: str, column: str, periods: Sequence, load, overlap: int = 0) -> list:
     """Run ``load(period)`` for each period from the first one not yet written.
 
     Periods whose partition already exists were committed by an earlier run and
-    are skipped, so a stopped load resumes where it stopped. Returns the
+    are skipped, so a stopped load resumes where it stopped. The last
+    ``overlap`` of them are loaded again, to take in late rows. Returns the
     periods loaded now.
     """
     periods = list(periods)
-    todo = periods[first_unwritten(spark, path, column, periods):]
+    todo = periods[max(0, first_unwritten(spark, path, column, periods) - overlap):]
     for p in todo:
         load(p)
     return todo

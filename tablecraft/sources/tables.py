@@ -30,6 +30,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("escape", '"')
         .csv(path)
     )
 

@@ -27,11 +27,11 @@ DEFAULT_LATENESS = "4 days"
 
 
 def hit_stream(spark: SparkSession, folder: str, glob: str = "web_events*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Raw hits read as a stream from the files of ``folder`` matching ``glob``."""
-    reader = spark.readStream.schema(WEB_EVENTS).option("pathGlobFilter", glob)
+    """Raw hits read as a stream from what matches ``glob`` in ``folder``: files, or tables of many files."""
+    reader = spark.readStream.schema(WEB_EVENTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{glob}")
 
 
 def _parsed(raw: DataFrame, lateness: str) -> DataFrame:
