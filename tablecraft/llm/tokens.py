@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -122,7 +123,9 @@ class WordEncoder:
         which costs far less than a call for each.
         """
         known = self.known[spaced]
-        new = [w for w in words if w not in known]
+        numbers = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
+        unseen = np.flatnonzero(numbers < 0)
+        new = [words[i] for i in unseen]
         joined = [w for w in new if MARK not in w] if spaced else []
         for i in range(0, len(joined), 4096):
             part = joined[i:i + 4096]
@@ -135,7 +138,8 @@ class WordEncoder:
         rest = [w for w in new if w not in known] if len(joined) < len(new) else []
         if rest:
             known.update(zip(rest, self._store(*self._whole([" " * spaced + w for w in rest]))))
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        numbers[unseen] = [known[w] for w in new]
+        return numbers
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.words > CACHE_WORDS:
