@@ -92,17 +92,18 @@ def places(patterns: list[tuple[dict[int, int], int]]) -> list[tuple[int, int, i
     return rows
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = WINDOW) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = WINDOW, **encoder: int) -> DataFrame:
     """Tokenise documents (doc_id, text), end each with ``end_id`` and cut it into full windows and a remainder.
 
     ``ids`` holds a piece's token ids as little-endian unsigned 32-bit numbers.
-    A null text gives the end id alone.
+    A null text gives the end id alone. ``encoder`` may set the word encoder's
+    cache_words and batch_bytes.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for ids, lengths in word_encoder(tokenizer).encode(batch.column("text")):
+            for ids, lengths in word_encoder(tokenizer, **encoder).encode(batch.column("text")):
                 ends = np.cumsum(lengths)
                 whole = np.insert(ids, ends, end_id).astype("<u4")
                 lengths = lengths + 1
@@ -165,7 +166,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
 def document_packing(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Pack every document into sequences of 2048 tokens; a checksum stands for each piece's ids."""
     docs = spark.read.parquet(table_path(root, "documents"))
-    pieces = cut_pieces(docs, tokenizer or default_tokenizer())
+    pieces = cut_pieces(docs, tokenizer or default_tokenizer(), cache_words=1_200_000, batch_bytes=16 << 20)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )

@@ -61,7 +61,8 @@ class WordEncoder:
     other than plain byte-level BPE get each text whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cache_words: int = CACHE_WORDS, batch_bytes: int = BATCH_BYTES):
+        self.cache_words, self.batch_bytes = cache_words, batch_bytes
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -142,7 +143,7 @@ class WordEncoder:
         return numbers
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self.words > CACHE_WORDS:
+        if self.words > self.cache_words:
             self._keep_recent()
         parts = pc.split_pattern(texts, " ")
         edges = parts.offsets.to_numpy() - parts.offsets[0].as_py()
@@ -168,7 +169,7 @@ class WordEncoder:
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < len(texts):
-            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + BATCH_BYTES)))
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + self.batch_bytes)))
             run = texts.slice(start, stop - start)
             start = stop
             odd = np.fromiter((not self.by_word or bool(INNER_SPACE.search(t)) for t in run.to_pylist()), bool, len(run))
@@ -185,9 +186,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder per Python worker and file."""
-    return WordEncoder(path)
+def word_encoder(path: str, cache_words: int = CACHE_WORDS, batch_bytes: int = BATCH_BYTES) -> WordEncoder:
+    """One encoder per Python worker and file. A larger cache and batch take more memory and less time."""
+    return WordEncoder(path, cache_words, batch_bytes)
 
 
 @lru_cache(maxsize=2)

@@ -41,7 +41,7 @@ def test_words_give_the_ids_of_the_whole_text(encoder, texts):
 
 
 def test_a_full_cache_changes_no_result(encoder, monkeypatch):
-    monkeypatch.setattr(tokens, "CACHE_WORDS", 3)
+    monkeypatch.setattr(encoder, "cache_words", 3)
     texts = ["one two three four", "four five one", "", "six two  seven one"]
     found = [encoder._by_word(pa.array([t]))[0].tolist() for t in texts]
     assert found == [encoder.tokenizer.encode(t).ids for t in texts]
