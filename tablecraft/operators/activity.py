@@ -170,6 +170,43 @@ def active_counts(activity: DataFrame, key: str, day_col: str, start, end, windo
     )
 
 
+def growth_counts(activity: DataFrame, key: str, day_col: str, start, end) -> DataFrame:
+    """Per day, the keys seen so far as new, retained, resurrected, churned or stale; each counts once.
+
+    Built from one bitmask per key, as :func:`active_counts`.
+    """
+    s, e = _day(start), _day(end)
+    last, i = (e - s).days, F.col("_i")
+    masks = day_masks(activity, key, day_col, s, e)
+    rows = masks.select("_first", "_mask", F.explode(F.sequence("_first", F.lit(last))).alias("_i")).select(
+        "_i",
+        (i == F.col("_first")).alias("_new"),
+        (_bit(F.col("_mask"), i) == 1).alias("_today"),
+        (_bit(shift_left(F.col("_mask"), F.lit(1)), i) == 1).alias("_before"),
+    )
+    new, today, before = F.col("_new"), F.col("_today"), F.col("_before")
+    groups = {
+        "new_users": new,
+        "retained_users": today & before,
+        "resurrected_users": today & ~before & ~new,
+        "churned_users": ~today & before,
+        "stale_users": ~today & ~before,
+    }
+    counts = rows.groupBy("_i").agg(*[F.count_if(c).alias(name) for name, c in groups.items()])
+    days = activity.sparkSession.range(last + 1).select(F.col("id").cast("int").alias("_i"))
+    return days.join(F.broadcast(counts), "_i", "left").select(  # one row per day
+        F.date_add(F.lit(s), i).alias("activity_date"), *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in groups]
+    )
+
+
+def trailing_active(lists: DataFrame, by: Sequence[str], list_col: str, as_of, window: int, name: str) -> DataFrame:
+    """Per day up to ``as_of`` and ``by`` value, the date lists with a day in the trailing ``window`` days."""
+    end = F.lit(_day(as_of))
+    reach = F.transform(list_col, lambda d: F.sequence(d, F.least(F.date_add(d, window - 1), end)))
+    days = lists.select(*by, F.explode(F.array_distinct(F.flatten(reach))).alias("activity_date"))
+    return days.groupBy("activity_date", *by).agg(F.count(F.lit(1)).alias(name))
+
+
 def retention_cohorts(activity: DataFrame, key: str, day_col: str, start, end, max_day: int = 7) -> DataFrame:
     """Day-N retention of keys grouped by their first active day, N from 0 to ``max_day``."""
     s, e = _day(start), _day(end)

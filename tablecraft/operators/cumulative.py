@@ -70,6 +70,8 @@ class CumulativeSpec:
         cols = list(self.keys)
         if self.grouped:
             cols += [self.current, self.history, self.tier_name, self.active]
+            if self.idle_count:
+                cols.append(self.idle_count)
         else:
             cols += list(self.attributes) + [self.history, self.tier_name]
             if self.idle_count:
@@ -84,9 +86,9 @@ def first_period(df: DataFrame, period: str, keys: Sequence[str] = (), name: str
 
 
 def period_spine(
-    df: DataFrame, keys: Sequence[str], period: str, start: int, end: int, name: str | None = None
+    df: DataFrame, keys: Sequence[str], period: str, end: int, name: str | None = None
 ) -> DataFrame:
-    """One row per entity and period from its first period (not before ``start``) to ``end``.
+    """One row per entity and period from its first period to ``end``.
 
     Idle periods are included; entities first seen after ``end`` have no rows.
     Built with ``explode(sequence(...))`` rather than a join to a period table.
@@ -95,7 +97,7 @@ def period_spine(
     first = first_period(df, period, keys, "_first")
     return (
         first.where(F.col("_first") <= F.lit(end))
-        .select(*keys, F.explode(F.sequence(F.greatest(F.col("_first"), F.lit(start)), F.lit(end))).alias(out))
+        .select(*keys, F.explode(F.sequence(F.col("_first"), F.lit(end))).alias(out))
     )
 
 
@@ -176,11 +178,11 @@ def _snapshot_columns(spec: CumulativeSpec, at: Column) -> list[Column]:
     ]
 
 
-def cumulative_backfill(rows: DataFrame, spec: CumulativeSpec, start: int, end: int) -> DataFrame:
-    """Every snapshot from each entity's first period (not before ``start``) to ``end``, in one pass."""
+def cumulative_backfill(rows: DataFrame, spec: CumulativeSpec, end: int) -> DataFrame:
+    """Every snapshot from each entity's first period to ``end``, in one pass."""
     hist = _histories(rows.where(F.col(spec.period) <= F.lit(end)), spec)
     spine = hist.where(F.col("_first") <= F.lit(end)).withColumn(
-        "_at", F.explode(F.sequence(F.greatest(F.col("_first"), F.lit(start)), F.lit(end)))
+        "_at", F.explode(F.sequence(F.col("_first"), F.lit(end)))
     )
     return spine.select(*_snapshot_columns(spec, F.col("_at")))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import json_object
+from tablecraft.sources.sinks import new_warehouse, write_period
 
 VERTEX_COLUMNS = ["identifier", "type", "properties"]
 EDGE_COLUMNS = [
@@ -182,3 +183,24 @@ def max_edge_property(
         .agg(F.max("_v").alias(value_name))
         .orderBy(F.col(value_name).desc_nulls_first())
     )
+
+
+def separation(links: DataFrame, member: str, context: str, start) -> DataFrame:
+    """Fewest shared contexts that connect each member to ``start``; NULL when none do.
+
+    A breadth-first search, one stored partition per distance. A member's links
+    are read once, when it was just reached, and each distance drops the members
+    reached before, so the rows that move add up to about the links.
+    """
+    spark, base = links.sparkSession, new_warehouse(links.sparkSession, "separation")
+    links.select(member, context).distinct().write.parquet(f"{base}/links")
+    links = spark.read.parquet(f"{base}/links")
+    members, table = links.select(member).distinct(), f"{base}/reached"
+    stored = spark.read.schema(f"{member} {links.schema[member].dataType.simpleString()}, separation int")
+    latest, distance = members.where(F.col(member) == F.lit(start)), 0
+    while write_period(latest.withColumn("separation", F.lit(distance)), table, "separation", distance):
+        reached = stored.parquet(table)
+        shared = links.join(reached.where(F.col("separation") == distance), member).select(context).distinct()
+        latest = links.join(shared, context).select(member).distinct().join(reached, member, "left_anti")
+        distance += 1
+    return members.join(stored.parquet(table), member, "left")

@@ -9,6 +9,8 @@ one without ratings, is 'bad'.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +21,7 @@ from tablecraft.operators.cumulative import (
     cumulative_backfill,
     cumulative_snapshot,
     cumulative_step,
+    lapsed,
     unnest_history,
 )
 from tablecraft.operators.scd import scd2_backfill, scd2_step
@@ -26,8 +29,10 @@ from tablecraft.sources.sinks import (
     new_warehouse,
     read_partition,
     read_stored,
+    rows_by_period,
     run_periods,
     write_partitions,
+    write_period,
 )
 from tablecraft.sources.schemas import array_of_struct, table_schema
 from tablecraft.sources.tables import read_table
@@ -79,7 +84,7 @@ def actor_films(spark: SparkSession, root: str) -> DataFrame:
 
 
 def actors_backfill(credits: DataFrame, end: int = LAST_YEAR) -> DataFrame:
-    return _typed(cumulative_backfill(credits, ACTOR_SPEC, FIRST_YEAR, end), ACTORS)
+    return _typed(cumulative_backfill(credits, ACTOR_SPEC, end), ACTORS)
 
 
 def actors_snapshot(credits: DataFrame, year: int) -> DataFrame:
@@ -90,7 +95,7 @@ def load_actors_year(spark: SparkSession, credits: DataFrame, table: str, year:
     """Yearly load: snapshot ``year`` from the stored previous snapshot and that year's credits."""
     prev = read_partition(spark, table, "current_year", year - 1, ACTORS)
     step = cumulative_step(prev, credits.where(F.col("year") == F.lit(year)), ACTOR_SPEC, year)
-    write_partitions(step, table, ["current_year"])
+    write_period(step, table, "current_year", year)
 
 
 def actors_scd_history(snapshots: DataFrame, as_of: int) -> DataFrame:
@@ -102,7 +107,7 @@ def load_actors_scd_year(spark: SparkSession, actors_table: str, scd_table: str,
     prev = read_partition(spark, scd_table, "current_year", year - 1, ACTORS_SCD)
     snap = read_partition(spark, actors_table, "current_year", year, ACTORS)
     step = scd2_step(prev, snap, SCD_KEYS, SCD_TRACKED, year, **SCD_BOUNDS)
-    write_partitions(_typed(step, ACTORS_SCD), scd_table, ["current_year"])
+    write_period(_typed(step, ACTORS_SCD), scd_table, "current_year", year)
 
 
 # ---------------------------------------------------------------- queries
@@ -137,8 +142,8 @@ def actors_snapshot_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def actors_yearly_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the actors table year by year, 1970 to 2021, each from the stored year before."""
-    credits = actor_films(spark, root)
-    table = new_warehouse(spark, "actors") + "/actors"
+    base = new_warehouse(spark, "actors")
+    credits, table = rows_by_period(actor_films(spark, root), f"{base}/credits", "year"), f"{base}/actors"
     run_periods(
         spark, table, "current_year", range(FIRST_YEAR, LAST_YEAR + 1),
         lambda y: load_actors_year(spark, credits, table, y),
@@ -146,6 +151,14 @@ def actors_yearly_load(spark: SparkSession, root: str) -> DataFrame:
     return read_stored(spark, table, ACTORS)
 
 
+def actors_lapsed(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows of actors without a credit for more than four years."""
+    idle = "years_since_last_film"
+    snaps = cumulative_backfill(actor_films(spark, root), replace(ACTOR_SPEC, idle_count=idle), LAST_YEAR)
+    films = F.col("films").cast(ACTORS["films"].dataType).alias("films")
+    return lapsed(snaps, idle, 4).select("actor", "quality_class", idle, films, "current_year")
+
+
 def actors_films_flatten(spark: SparkSession, root: str) -> DataFrame:
     """The 2021 snapshot's accumulated credits with the struct fields as columns."""
     snap = actors_snapshot(actor_films(spark, root), LAST_YEAR)
@@ -196,6 +209,18 @@ select actor, year, avg(cast(rating as double)) as avg_rating, count(*) as films
 from (select distinct * from actor_films) group by actor, year
 """
 
+# Idle years follow a year with credits, up to the next one; films keep year, then film id order.
+LAPSED_SQL = """
+with credits as (select distinct * from actor_films),
+     years as (select actor, year, lead(year) over (partition by actor order by year) as next_year
+               from (select distinct actor, year from credits))
+select y.actor, 'bad' as quality_class, cast(later.year - y.year as integer) as years_since_last_film,
+       coalesce((select list({'film': film, 'votes': votes, 'rating': rating, 'filmid': filmid} order by c.year, filmid)
+                 from credits c where c.actor = y.actor and c.year <= y.year and film is not null), []) as films,
+       cast(later.year as integer) as current_year
+from years y join generate_series(1900, 2021) as later(year) on later.year > y.year + 4 and later.year < coalesce(y.next_year, 2022)
+"""
+
 FILMS_FLATTEN_SQL = """
 select distinct actor, film, votes, rating, filmid from actor_films where film is not null and year <= 2021
 """

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablecraft.functions.columns import clock_minutes, token_flag
 from tablecraft.operators.checks import domain_violations, key_violations
+from tablecraft.operators.cumulative import CumulativeSpec, cumulative_backfill
 from tablecraft.operators.dedup import deduplicate, duplicate_keys
 from tablecraft.operators.facts import build_fact, flag_counts, orphans
+from tablecraft.operators.scd import scd2_backfill
+from tablecraft.plans.players import LAST_SEASON, SCORING_CUTOFFS
 from tablecraft.sources.schemas import BOX_SCORE_STATS, GAME_DETAILS, TEAMS, table_schema
 from tablecraft.sources.sinks import new_warehouse, read_stored, write_partitions, write_table
 from tablecraft.sources.tables import read_csv, read_table
@@ -40,6 +43,13 @@ FACT = table_schema(
 )
 
 
+# Scoring class by player id and season, from the mean points of the fact rows.
+FACT_CLASS_SPEC = CumulativeSpec(
+    keys=("dim_player_id",), period="dim_season", items=("dim_season", "pts"), history="seasons", measure="pts",
+    cutoffs=SCORING_CUTOFFS, default_tier="bad", tier_name="scoring_class", current="season",
+)
+
+
 def fact_game_details(details: DataFrame, games: DataFrame) -> DataFrame:
     """The deduplicated player-game fact rows (not yet stored)."""
     columns = [
@@ -122,12 +132,76 @@ def fct_game_details_load(spark: SparkSession, root: str) -> DataFrame:
 
 def fct_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows breaking the declared key (game date, club, player)."""
-    return key_violations(fact_from_root(spark, root), DECLARED_FACT_KEY)
+    lines = read_table(spark, root, "game_details").select(*GRAIN).distinct()
+    header = read_table(spark, root, "games").select("game_id", "game_date_est")
+    key = [F.col(c).alias(k) for c, k in zip(["game_date_est", "team_id", "player_id"], DECLARED_FACT_KEY)]
+    return key_violations(lines.join(header, "game_id").select(*key), DECLARED_FACT_KEY)
 
 
 def not_with_team_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows flagged not-with-team per exact player name, zeros included, most first."""
-    return flag_counts(fact_from_root(spark, root), ["dim_player_name"], "dim_not_with_team", "bailed_num")
+    # the first columns of a line decide which repeat is kept, so the later ones need not be read
+    names = GAME_DETAILS.fieldNames()
+    lines = read_table(spark, root, "game_details").select(*names[:names.index("comment") + 1])
+    flag = [F.col("player_name").alias("dim_player_name"), token_flag("comment", NOT_WITH_TEAM).alias("dim_not_with_team")]
+    fact = build_fact(lines, read_table(spark, root, "games").select("game_id"), ["game_id"], GRAIN, flag)
+    return flag_counts(fact, ["dim_player_name"], "dim_not_with_team", "bailed_num")
+
+
+def player_season_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Games, participation flags, minutes, points and per-game averages of each player's season."""
+    fact = fact_from_root(spark, root)
+    return fact.groupBy("dim_player_id", "dim_season").agg(
+        F.max("dim_player_name").alias("player_name"),
+        F.count(F.lit(1)).alias("games_listed"),
+        F.count("m_minutes").alias("games_played"),
+        *[F.count_if(f"dim_{flag}").alias(flag) for flag in ("did_not_play", "did_not_dress", "not_with_team")],
+        F.sum(F.col("m_minutes").cast("double")).alias("minutes"),
+        F.sum("m_pts").alias("pts"),
+        *[F.avg(f"m_{c}").alias(f"avg_{c}") for c in ("pts", "reb", "ast")],
+    )
+
+
+def player_class_history(fact: DataFrame, through: int = LAST_SEASON) -> DataFrame:
+    """Type 2 history of each player id's scoring class and activity, from the points in the fact table."""
+    seasons = fact.where("m_pts is not null").groupBy("dim_player_id", "dim_season").agg(F.avg("m_pts").alias("pts"))
+    snapshots = cumulative_backfill(seasons, FACT_CLASS_SPEC, through)
+    return scd2_backfill(snapshots, ["dim_player_id"], "season", ["scoring_class", "is_active"], through,
+                         start="start_season", end="end_season", current="season")
+
+
+def fct_player_class_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Each fact row with the scoring class and activity valid for its player in its season."""
+    fact = fct_game_details_load(spark, root)
+    history = player_class_history(fact).withColumnRenamed("dim_player_id", "_player")
+    valid = (F.col("dim_player_id") == F.col("_player")) & F.col("dim_season").between(F.col("start_season"), F.col("end_season"))
+    return fact.join(history, valid, "left").select(
+        "dim_game_id", "dim_team_id", "dim_player_id", "dim_season", "m_pts",
+        "scoring_class", "is_active", "start_season", "end_season",
+    )
+
+
+def team_season_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Each club's wins, losses, points and rank per season, from the games with a result."""
+    won = F.col("home_team_wins") == 1
+
+    def side(club: str, wins: Column, own: str, other: str) -> Column:
+        return F.struct(F.col(club).alias("team_id"), wins.alias("won"), F.col(own).alias("own"), F.col(other).alias("other"))
+
+    sides = F.array(side("home_team_id", won, "pts_home", "pts_away"), side("visitor_team_id", ~won, "pts_away", "pts_home"))
+    table = (
+        read_table(spark, root, "games").where("home_team_wins is not null")
+        .select("season", F.inline(sides))
+        .groupBy("season", "team_id")
+        .agg(F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses"),
+             F.sum("own").alias("points_for"), F.sum("other").alias("points_against"))
+    )
+    clubs = deduplicate(read_table(spark, root, "teams"), ["team_id"]).select("team_id", "nickname")
+    best_first = Window.partitionBy("season").orderBy((F.col("wins") / F.col("games")).desc())
+    return table.join(clubs, "team_id", "left").select(
+        "season", "team_id", "nickname", "games", "wins", "losses", "points_for", "points_against",
+        F.rank().over(best_first).alias("season_rank"),
+    )
 
 
 def start_position_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -200,6 +274,44 @@ group by 1, 2, 3
 having count(*) > 1 or dim_game_date is null or dim_team_id is null or dim_player_id is null
 """
 
+SEASON_PERFORMANCE_SQL = f"""
+select dim_player_id, dim_season, max(dim_player_name) as player_name, count(*) as games_listed, count(m_minutes) as games_played,
+       count(*) filter (where dim_did_not_play) as did_not_play, count(*) filter (where dim_did_not_dress) as did_not_dress,
+       count(*) filter (where dim_not_with_team) as not_with_team, sum(cast(m_minutes as double)) as minutes,
+       cast(sum(m_pts) as bigint) as pts, avg(m_pts) as avg_pts, avg(m_reb) as avg_reb, avg(m_ast) as avg_ast
+from ({FACT_SQL}) f group by 1, 2
+"""
+
+# Every season from the first played to 2022 takes its class from the latest season played so far.
+CLASS_LOOKUP_SQL = f"""
+with fact as materialized ({FACT_SQL}),
+     played as (select dim_player_id as p, dim_season as s, avg(m_pts) as pts from fact where m_pts is not null group by 1, 2),
+     spine as (select p, cast(later.s as integer) as s from (select p, min(s) as f from played group by 1), generate_series(1900, 2022) as later(s) where later.s >= f),
+     classes as (select spine.p, spine.s, spine.s = l.s as is_active,
+                        case when l.pts > 20 then 'star' when l.pts > 15 then 'good' when l.pts > 10 then 'average' else 'bad' end as scoring_class
+                 from spine asof join played l on spine.p = l.p and spine.s >= l.s),
+     islands as (select *, s - row_number() over (partition by p, scoring_class, is_active order by s) as island from classes),
+     history as (select p, scoring_class, is_active, min(s) as start_season, max(s) as end_season from islands group by p, scoring_class, is_active, island)
+select dim_game_id, dim_team_id, dim_player_id, dim_season, m_pts, scoring_class, is_active, start_season, end_season
+from fact left join history on p = dim_player_id and dim_season between start_season and end_season
+"""
+
+STANDINGS_SQL = """
+with sides as (
+  select season, home_team_id as team_id, home_team_wins = 1 as won, pts_home as own, pts_away as other from games where home_team_wins is not null
+  union all
+  select season, visitor_team_id, home_team_wins <> 1, pts_away, pts_home from games where home_team_wins is not null
+), clubs as (
+  select season, team_id, count(*) as games, count(*) filter (where won) as wins, count(*) filter (where not won) as losses,
+         cast(sum(own) as bigint) as points_for, cast(sum(other) as bigint) as points_against
+  from sides group by 1, 2
+)
+select season, team_id, (select min(nickname) from teams t where t.team_id = c.team_id) as nickname, games, wins, losses,
+       points_for, points_against,
+       1 + (select count(*) from clubs o where o.season = c.season and o.wins * c.games > c.wins * o.games) as season_rank
+from clubs c
+"""
+
 NOT_WITH_TEAM_SQL = f"""
 select dim_player_name, count(*) filter (where dim_not_with_team) as bailed_num
 from ({FACT_SQL}) f group by 1

@@ -19,6 +19,7 @@ from tablecraft.operators.graph import (
     edges,
     max_edge_property,
     pair_edges,
+    separation,
     vertices,
 )
 from tablecraft.sources.sinks import new_warehouse, read_stored, write_partitions
@@ -163,6 +164,15 @@ def graph_max_points_by_player(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def graph_player_separation(spark: SparkSession, root: str, start: int | None = None) -> DataFrame:
+    """Fewest shared games that connect each player to ``start``, by default the smallest player id."""
+    links = read_table(spark, root, "game_details").select("player_id", "game_id")
+    if start is None:
+        start = links.agg(F.min("player_id")).first()[0]
+    reached = separation(links, "player_id", "game_id", start)
+    return reached.select(F.col("player_id").cast("string").alias("identifier"), "separation")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 GAME_VERTICES_SQL = """

@@ -32,8 +32,10 @@ from tablecraft.sources.sinks import (
     new_warehouse,
     read_partition,
     read_stored,
+    rows_by_period,
     run_periods,
     write_partitions,
+    write_period,
 )
 from tablecraft.sources.schemas import PLAYER_SEASONS, array_of_struct, table_schema
 from tablecraft.sources.tables import preview, read_table
@@ -90,7 +92,7 @@ def player_seasons(spark: SparkSession, root: str) -> DataFrame:
 
 def players_backfill(seasons: DataFrame, end: int = LAST_SEASON) -> DataFrame:
     """Every players snapshot from each player's first season through ``end``."""
-    return _typed(cumulative_backfill(seasons, PLAYER_SPEC, FIRST_SEASON, end), PLAYERS)
+    return _typed(cumulative_backfill(seasons, PLAYER_SPEC, end), PLAYERS)
 
 
 def players_snapshot(seasons: DataFrame, season: int) -> DataFrame:
@@ -103,7 +105,7 @@ def load_players_season(spark: SparkSession, seasons: DataFrame, table: str, sea
     prev = read_partition(spark, table, "current_season", season - 1, PLAYERS)
     today = seasons.where(F.col("season") == F.lit(season))
     step = cumulative_step(prev, today, PLAYER_SPEC, season)
-    write_partitions(step, table, ["current_season"])
+    write_period(step, table, "current_season", season)
 
 
 def rebuild_players(seasons: DataFrame, table: str, end: int = LAST_SEASON) -> None:
@@ -133,7 +135,7 @@ def load_players_scd_season(spark: SparkSession, players_table: str, scd_table:
     prev = read_partition(spark, scd_table, "current_season", season - 1, PLAYERS_SCD)
     snap = snapshot_to_scd_input(read_partition(spark, players_table, "current_season", season, PLAYERS))
     step = scd2_step(prev, snap, SCD_KEYS, SCD_TRACKED, season, **SCD_BOUNDS)
-    write_partitions(_typed(step, PLAYERS_SCD), scd_table, ["current_season"])
+    write_period(_typed(step, PLAYERS_SCD), scd_table, "current_season", season)
 
 
 # ---------------------------------------------------------------- queries
@@ -146,7 +148,7 @@ def player_first_season(spark: SparkSession, root: str) -> DataFrame:
 
 def player_season_spine(spark: SparkSession, root: str) -> DataFrame:
     """Every season from each player's first season to the last, idle seasons included."""
-    return period_spine(player_seasons(spark, root), ["player_name"], "season", FIRST_SEASON, LAST_SEASON)
+    return period_spine(player_seasons(spark, root), ["player_name"], "season", LAST_SEASON)
 
 
 def player_season_scoring_class(spark: SparkSession, root: str) -> DataFrame:
@@ -175,8 +177,8 @@ def players_snapshot_step(spark: SparkSession, root: str) -> DataFrame:
 
 def players_yearly_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the players table season by season, 1996 to 2022, and return the whole table."""
-    seasons = player_seasons(spark, root)
-    table = new_warehouse(spark, "players") + "/players"
+    base = new_warehouse(spark, "players")
+    seasons, table = rows_by_period(player_seasons(spark, root), f"{base}/season_rows", "season"), f"{base}/players"
     run_periods(
         spark, table, "current_season", range(FIRST_SEASON, LAST_SEASON + 1),
         lambda s: load_players_season(spark, seasons, table, s),
@@ -298,7 +300,7 @@ select player_name, min(season) as first_season from player_seasons group by pla
 SEASON_SPINE_SQL = """
 select player_name, cast(s.season as integer) as season
 from (select player_name, min(season) as f from player_seasons group by player_name) p,
-     generate_series(1996, 2022) as s(season)
+     generate_series((select min(season) from player_seasons), 2022) as s(season)
 where s.season >= p.f
 """
 

@@ -21,7 +21,7 @@ import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, FloatType, IntegerType, StructType
 
@@ -32,8 +32,10 @@ from tablecraft.operators.activity import (
     bits_in,
     datelist_backfill,
     datelist_step,
+    growth_counts,
     retention_cohorts,
     streaks,
+    trailing_active,
     with_mask_bits,
 )
 from tablecraft.operators.dedup import deduplicate, duplicate_rows
@@ -47,7 +49,6 @@ from tablecraft.operators.reduced import (
 )
 from tablecraft.sources.schemas import HITS, WEB_EVENTS, table_schema
 from tablecraft.sources.sinks import (
-    first_unwritten,
     new_warehouse,
     path_exists,
     read_partition,
@@ -56,6 +57,7 @@ from tablecraft.sources.sinks import (
     stage,
     upsert,
     write_partitions,
+    write_period,
     write_table,
 )
 from tablecraft.sources.tables import read_table
@@ -79,6 +81,7 @@ HOST_ACTIVITY_REDUCED = table_schema(
     hit_array=ArrayType(IntegerType()), unique_visitors=ArrayType(IntegerType()), days=ArrayType(IntegerType()),
 )
 LOADS = table_schema("rows bigint, day date")
+DAYS_LOADED = table_schema("digest string, day date")
 
 SITE_HITS = "site_hits"
 UNKNOWN_BROWSER = "NA"
@@ -148,9 +151,9 @@ def enrich_hits(hits: DataFrame, devices: DataFrame, register_is_unique: bool =
 
     Hits of unregistered or missing devices keep a NULL browser. The register
     is reduced to one row per device before the left join (unless the caller
-    passes a register already reduced), so the join never multiplies hits; a
-    device that takes a large share of the hits is split by adaptive skew
-    handling of the sort-merge join.
+    passes a register already reduced), so the join never multiplies hits.
+    With a stored register, adaptive skew handling can split a device that
+    takes a large share of the hits.
     """
     signed = hits.where(F.col("user_id").isNotNull()).select("device_id", "user_id", "event_time").distinct()
     register = (devices if register_is_unique else dedup_devices(devices)).select("device_id", "browser_type")
@@ -199,12 +202,12 @@ class DateList:
         prev = read_partition(spark, table, "date", day - dt.timedelta(days=1), self.schema)
         acts = self.activity(hits_of_day(spark, hits_table, day), register)
         step = datelist_step(prev, acts, self.keys, day, self.list_col, "date", self.newest_first)
-        write_partitions(_typed(step, self.schema), table, ["date"])
+        write_period(_typed(step, self.schema), table, "date", day)
 
     def run(self, spark: SparkSession, hits_table: str, register: DataFrame | None, table: str,
-            start: dt.date, end: dt.date, overlap: int = 0) -> list:
+            start: dt.date, end: dt.date) -> list:
         return run_periods(spark, table, "date", days_between(start, end),
-                           lambda d: self.load_day(spark, hits_table, register, table, d), overlap)
+                           lambda d: self.load_day(spark, hits_table, register, table, d))
 
 
 USERS = DateList(USERS_CUMULATED, ["user_id"], "dates_active", True, lambda h, r: user_activity(h))
@@ -258,7 +261,7 @@ def _datelist_daily_query(spark: SparkSession, root: str, model: DateList, name:
 def month_state(spark: SparkSession, root: str, model: DateList, as_of: dt.date = MONTH_END) -> DataFrame:
     """A date-list state as of ``as_of``, built in one aggregation from the raw hits."""
     hits = parsed_hits(read_table(spark, root, "web_events"))
-    register = dedup_devices(read_table(spark, root, "devices")) if model is DEVICES else None
+    register = _register_for(spark, model, root, new_warehouse(spark, "register")) if model is DEVICES else None
     return model.backfill(hits.where(F.col("event_date").between(MONTH_START, as_of)), register, as_of)
 
 
@@ -319,8 +322,8 @@ def load_host_reduced_day(spark: SparkSession, hits_table: str, table: str, day:
     write_partitions(stage(merged), table, ["month"])
 
 
-def run_logged_days(spark: SparkSession, log_table: str, days: list[dt.date], load: Callable[[dt.date], None], overlap: int = 0) -> list:
-    """Run a daily upsert for each day not yet recorded in its load log, and for the ``overlap`` days before.
+def run_logged_days(spark: SparkSession, log_table: str, days: list[dt.date], load: Callable[[dt.date], None]) -> list:
+    """Run a daily upsert for each day not yet recorded in its load log.
 
     The log gets a partition per day after the day's upsert commits. A stop
     between the two re-runs that day, which the upsert makes harmless.
@@ -330,7 +333,7 @@ def run_logged_days(spark: SparkSession, log_table: str, days: list[dt.date], lo
         log = spark.createDataFrame([(0, day)], LOADS)
         write_partitions(log, log_table, ["day"])
 
-    return run_periods(spark, log_table, "day", days, one, overlap)
+    return run_periods(spark, log_table, "day", days, one)
 
 
 # ---------------------------------------------------------------- queries
@@ -357,7 +360,7 @@ def devices_dedup(spark: SparkSession, root: str) -> DataFrame:
 def events_device_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Signed-in valid hits with the device's browser, one per (device, user, time)."""
     hits = parsed_hits(read_table(spark, root, "web_events"))
-    return enrich_hits(hits, read_table(spark, root, "devices"))
+    return enrich_hits(hits, stage_register(spark, root, new_warehouse(spark, "register")), register_is_unique=True)
 
 
 def users_cumulated_step(spark: SparkSession, root: str) -> DataFrame:
@@ -390,18 +393,20 @@ def hosts_cumulated_daily(spark: SparkSession, root: str) -> DataFrame:
     return _datelist_daily_query(spark, root, HOSTS, "hosts_cumulated")
 
 
+def month_masks(spark: SparkSession, root: str) -> DataFrame:
+    return activity_bits(month_state(spark, root, USERS), ["user_id"], "dates_active", MONTH_END)
+
+
 def user_activity_bits(spark: SparkSession, root: str) -> DataFrame:
     """Each user's January activity as a 32-bit mask, 31 January in bit 31."""
-    state = month_state(spark, root, USERS)
-    bits = with_mask_bits(activity_bits(state, ["user_id"], "dates_active", MONTH_END))
+    bits = with_mask_bits(month_masks(spark, root))
     return bits.select("user_id", "datelist_int", "datelist_bits", F.lit(MONTH_END).alias("date")).orderBy("datelist_int")
 
 
 def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     """Days active in the month and the last week, and daily and weekly activity flags."""
     mask = F.col("datelist_int")
-    bits = user_activity_bits(spark, root)
-    return bits.select(
+    return month_masks(spark, root).select(
         "user_id",
         bits_in(mask, 1, 31).alias("days_active_month"),
         bits_in(mask, 25, 31).alias("days_active_week"),
@@ -444,6 +449,18 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return active_counts(acts, "user_id", "event_date", MONTH_START, MONTH_END, window=7)
 
 
+def user_growth_accounting(spark: SparkSession, root: str) -> DataFrame:
+    """New, retained, resurrected, churned and stale users on each January day."""
+    acts = user_activity(parsed_hits(read_table(spark, root, "web_events")))
+    return growth_counts(acts, "user_id", "event_date", MONTH_START, MONTH_END)
+
+
+def user_weekly_active_by_browser(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct users per browser type in the seven days up to each January day."""
+    lists = month_state(spark, root, DEVICES)
+    return trailing_active(lists, ["browser_type"], "device_activity_datelist", MONTH_END, 7, "weekly_active_users")
+
+
 def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Day-0 to day-7 retention by first active day in January."""
     acts = user_activity(parsed_hits(read_table(spark, root, "web_events")))
@@ -535,62 +552,69 @@ def host_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def host_daily_unique_visitors_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def host_daily_unique_visitors_approx(spark: SparkSession, root: str, size: int = 14) -> DataFrame:
     """Approximate distinct signed-in visitors per host and day, with exact hit counts.
 
-    HyperLogLog++ sketches are merged map-side, so the cost per (host, day) is
-    a fixed-size sketch however many visitors a host has.
+    HyperLogLog sketches with up to 2 ** ``size`` registers are merged map-side.
+    They stay small for hosts with few visitors and never pass that size.
     """
     hits = parsed_hits(read_table(spark, root, "web_events")).where(F.col("user_id").isNotNull())
     return hits.groupBy("host", F.col("event_date").alias("activity_date")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_visitors"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user_id").cast("string"), size)).alias("approx_visitors"),
         F.count(F.lit(1)).alias("hits"),
     )
 
 
-#: Hits arrive at most this many days after their time.
-LATE_DAYS = 3
+def day_digests(hits: DataFrame, register: DataFrame, days: list[dt.date]) -> dict[dt.date, str]:
+    """For each day, a digest of all hits up to it and of their devices' browsers.
+
+    It changes from the first day on that gains a hit or whose device got a browser.
+    """
+    seen = hits.join(register.select("device_id", "browser_type"), "device_id", "left")
+    row = F.xxhash64("user_id", "host", "event_time", "browser_type").cast("decimal(20,0)")
+    found = {d: (n, total) for d, n, total in seen.groupBy("event_date").agg(F.count(F.lit(1)), F.sum(row)).collect()}  # a row per day
+    digests, count, total = {}, 0, 0
+    for day in days:
+        n, more = found.get(day, (0, 0))
+        count, total = count + n, total + int(more)
+        digests[day] = f"{count}:{total}"
+    return digests
 
 
 def refresh_day(spark: SparkSession, root: str, base: str, day: dt.date) -> DataFrame:
     """Run every daily activity load through ``day`` and report what each table holds.
 
-    Each load resumes ``LATE_DAYS`` before its first day not yet stored, so
-    calling this again after a stop, or for the next day, does the missing work
-    and takes in hits that came late. The valid hits of just those days are
-    staged anew, and so is the device register. The five tables depend only on the
-    staged hits and on their own previous day, so their loops are submitted
-    as concurrent Spark jobs from a pool of driver threads; each loop keeps
-    its days in order. The first failure is raised once every loop has ended.
+    A day is loaded when its stored digest equals that of the raw tables. The
+    loads start at the first day for which it doesn't: a new day, one that
+    gained late hits, one whose hits' devices were registered since, or the day
+    at which an earlier run stopped. Without changes nothing is loaded. The
+    five tables of a day are loaded as concurrent Spark jobs from a pool of
+    driver threads.
     """
-    hits_table = f"{base}/hits"
+    hits_table, loaded = f"{base}/hits", f"{base}/days_loaded"
     start = day.replace(day=1)
     days = days_between(start, day)
-    progress = {"users_cumulated": "date", "user_devices_cumulated": "date", "hosts_cumulated": "date",
-                "array_metrics_loads": "day", "host_activity_reduced_loads": "day"}
-    done = min(first_unwritten(spark, f"{base}/{table}", column, days) for table, column in progress.items())
-    hits = parsed_hits(read_table(spark, root, "web_events"))
-    since = days[max(0, done - LATE_DAYS)]
-    write_partitions(hits.where(F.col("event_date").between(since, day)), hits_table, ["event_date"], rebalance=True)
+    hits = parsed_hits(read_table(spark, root, "web_events")).where(F.col("event_date").between(start, day))
     register = stage_register(spark, root, base, renew=True)
-
-    def date_list(name: str, model: DateList) -> Callable[[], list]:
-        return lambda: model.run(spark, hits_table, register if model is DEVICES else None, f"{base}/{name}", start, day, LATE_DAYS)
-
+    digests = day_digests(hits, register, days)
+    stored = {r["day"]: r["digest"] for r in read_stored(spark, loaded, DAYS_LOADED).where(F.col("day") >= start).collect()}  # a row per day
+    todo = next((days[i:] for i, d in enumerate(days) if stored.get(d) != digests[d]), [])
+    if todo:
+        write_partitions(hits.where(F.col("event_date") >= todo[0]), hits_table, ["event_date"], rebalance=True)
     loads = [
-        date_list("users_cumulated", USERS),
-        date_list("user_devices_cumulated", DEVICES),
-        date_list("hosts_cumulated", HOSTS),
-        lambda: run_logged_days(spark, f"{base}/array_metrics_loads", days,
-                                lambda d: load_array_metrics_day(spark, hits_table, f"{base}/array_metrics", d), LATE_DAYS),
-        lambda: run_logged_days(spark, f"{base}/host_activity_reduced_loads", days,
-                                lambda d: load_host_reduced_day(spark, hits_table, f"{base}/host_activity_reduced", d), LATE_DAYS),
+        lambda d: USERS.load_day(spark, hits_table, None, f"{base}/users_cumulated", d),
+        lambda d: DEVICES.load_day(spark, hits_table, register, f"{base}/user_devices_cumulated", d),
+        lambda d: HOSTS.load_day(spark, hits_table, None, f"{base}/hosts_cumulated", d),
+        lambda d: load_array_metrics_day(spark, hits_table, f"{base}/array_metrics", d),
+        lambda d: load_host_reduced_day(spark, hits_table, f"{base}/host_activity_reduced", d),
     ]
     with ThreadPoolExecutor(max_workers=len(loads)) as pool:
-        running = [pool.submit(load) for load in loads]
-        wait(running)
-    for done in running:
-        done.result()
+        for d in todo:
+            running = [pool.submit(load, d) for load in loads]
+            wait(running)
+            for done in running:
+                done.result()
+            write_period(spark.createDataFrame([(digests[d], d)], DAYS_LOADED), loaded, "day", d)
     reports = [
         read_partition(spark, f"{base}/users_cumulated", "date", day, USERS_CUMULATED).select(F.lit("users_cumulated").alias("table_name")),
         read_partition(spark, f"{base}/user_devices_cumulated", "date", day, USER_DEVICES_CUMULATED).select(F.lit("user_devices_cumulated").alias("table_name")),
@@ -609,6 +633,34 @@ def daily_activity_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh_day(spark, root, new_warehouse(spark, "daily_activity"), MONTH_END)
 
 
+def reconcile_days(spark: SparkSession, base: str, day: dt.date) -> DataFrame:
+    """What the five activity tables in ``base`` say of each day of the month up to ``day``.
+
+    device_users should equal active_users, and host_hits site_hits.
+    """
+    month = day.replace(day=1)
+
+    def listed(model: DateList, name: str, column: str, count: Column) -> DataFrame:
+        state = read_partition(spark, f"{base}/{name}", "date", day, model.schema)
+        return state.withColumn("activity_date", F.explode(model.list_col)).groupBy("activity_date").agg(count.alias(column))
+
+    users = read_partition(spark, f"{base}/array_metrics", "month_start", month, ARRAY_METRICS)
+    hosts = read_partition(spark, f"{base}/host_activity_reduced", "month", month, HOST_ACTIVITY_REDUCED)
+    found = [
+        listed(USERS, "users_cumulated", "active_users", F.count(F.lit(1))),
+        listed(DEVICES, "user_devices_cumulated", "device_users", F.countDistinct("user_id")),
+        listed(HOSTS, "hosts_cumulated", "active_hosts", F.count(F.lit(1))),
+        users.select(F.posexplode("metric_array")).groupBy(F.date_add(F.lit(month), F.col("pos")).alias("activity_date"))
+        .agg(F.sum("col").alias("site_hits")),
+        hosts.select(F.inline(F.arrays_zip("days", "hit_array"))).groupBy(F.date_add(F.lit(month), F.col("days") - 1).alias("activity_date"))
+        .agg(F.sum("hit_array").alias("host_hits")),
+    ]
+    out = spark.createDataFrame([(d,) for d in days_between(month, day)], "activity_date date")
+    for counts in found:
+        out = out.join(counts, "activity_date", "left")
+    return out.select("activity_date", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in out.columns[1:]])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 VALID_HITS_SQL = r"""
@@ -671,6 +723,19 @@ left join {_USER_DAYS_SQL} ud on ud.event_date <= cast(days.d as date)
 group by 1
 """
 
+GROWTH_SQL = f"""
+with days as (select cast(d as date) as d from generate_series(date '2023-01-01', date '2023-01-31', interval 1 day) as g(d)),
+     users as (select user_id, list(event_date) as active, min(event_date) as first from {_USER_DAYS_SQL} group by 1),
+     flags as (select days.d, first, list_contains(active, days.d) as today, list_contains(active, days.d - 1) as before
+               from days left join users on first <= days.d)
+select d as activity_date, count(*) filter (where first = d) as new_users,
+       count(*) filter (where today and before) as retained_users,
+       count(*) filter (where today and not before and first < d) as resurrected_users,
+       count(*) filter (where before and not today) as churned_users,
+       count(*) filter (where not today and not before) as stale_users
+from flags group by 1
+"""
+
 RETENTION_SQL = f"""
 with firsts as (select user_id, min(event_date) as cohort_date from {_USER_DAYS_SQL} group by 1),
      sizes as (select cohort_date, count(*) as cohort_users from firsts group by 1)

@@ -13,7 +13,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -149,11 +149,32 @@ def write_partitions(
     writer.parquet(path)
 
 
+def write_period(df: DataFrame, path: str, column: str, value) -> int:
+    """Replace the partition of one period with ``df``, which holds that period only; return its rows.
+
+    An empty result leaves an empty partition, so rows of an earlier run go and
+    the period counts as loaded.
+    """
+    written = Observation()
+    write_partitions(df.observe(written, F.count(F.lit(1)).alias("rows")), path, [column])
+    rows = written.get.get("rows") or 0
+    if not rows:
+        schema = StructType([f for f in df.schema.fields if f.name != column])
+        df.sparkSession.createDataFrame([], schema).write.mode("overwrite").parquet(partition_path(path, column, value))
+    return rows
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned table."""
     df.write.mode("overwrite").parquet(path)
 
 
+def rows_by_period(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Store rows by period and read them back, so that each period's load reads its own rows only."""
+    write_partitions(rows, path, [column], rebuild=True, rebalance=True)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def upsert(target: DataFrame, updates: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Insert new keys, replace the rows of existing keys, keep every other row.
 
@@ -175,16 +196,15 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def run_periods(spark: SparkSession, path: str, column: str, periods: Sequence, load, overlap: int = 0) -> list:
+def run_periods(spark: SparkSession, path: str, column: str, periods: Sequence, load) -> list:
     """Run ``load(period)`` for each period from the first one not yet written.
 
     Periods whose partition already exists were committed by an earlier run and
-    are skipped, so a stopped load resumes where it stopped. The last
-    ``overlap`` of them are loaded again, to take in late rows. Returns the
-    periods loaded now.
+    are skipped, so a stopped load resumes where it stopped. Returns the periods
+    loaded now.
     """
     periods = list(periods)
-    todo = periods[max(0, first_unwritten(spark, path, column, periods) - overlap):]
+    todo = periods[first_unwritten(spark, path, column, periods):]
     for p in todo:
         load(p)
     return todo

@@ -8,41 +8,45 @@ picks the hit files inside. Sinks:
   ``foreachBatch`` into a log partitioned by batch id. Replaying a batch
   after a stop overwrites its own partition, and the current value of a key
   is its row from the latest batch, so nothing is counted twice.
+
+Hits may arrive in any order and however late. So no watermark drops rows or
+state: the streams remember a hash of every distinct hit, on disk in RocksDB.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablecraft.functions.columns import parse_event_time, valid_event_time
 from tablecraft.sources.schemas import HITS, WEB_EVENTS
-from tablecraft.sources.sinks import new_warehouse, read_stored
+from tablecraft.sources.sinks import new_warehouse, path_exists, read_stored, written_partitions
 
 RAW_COLUMNS = WEB_EVENTS.fieldNames()
 
-# Hits arrive at most three days after their time; the watermark allows more.
-DEFAULT_LATENESS = "4 days"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
+def hit_stream(spark: SparkSession, folder: str, glob: str = "web_events*.parquet", files_per_batch: int = 1000) -> DataFrame:
+    """Raw hits read as a stream from what matches ``glob`` in ``folder``: files, or tables of many files.
 
-def hit_stream(spark: SparkSession, folder: str, glob: str = "web_events*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Raw hits read as a stream from what matches ``glob`` in ``folder``: files, or tables of many files."""
-    reader = spark.readStream.schema(WEB_EVENTS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder}/{glob}")
+    The stream gets a session of its own, which keeps state on disk.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    return session.readStream.schema(WEB_EVENTS).option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{glob}")
 
 
-def _parsed(raw: DataFrame, lateness: str) -> DataFrame:
-    """Valid hits parsed, with a zoned copy of the time carrying the watermark."""
+def _distinct_hits(raw: DataFrame) -> DataFrame:
+    """Valid hits parsed, each distinct raw row once."""
+    row = F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"})
+    hits = raw.where(valid_event_time("event_time")).withColumn("_row", F.unhex(F.sha2(row, 256)))
     return (
-        raw.where(valid_event_time("event_time"))
-        .withColumn("_raw_time", F.col("event_time"))
-        .withColumn("event_time", parse_event_time("event_time"))
+        hits.withColumn("event_time", parse_event_time("event_time"))
         .withColumn("event_date", F.to_date("event_time"))
-        .withColumn("_wm", F.col("event_time").cast("timestamp"))
-        .withWatermark("_wm", lateness)
+        .dropDuplicates(["_row"])
     )
 
 
@@ -60,11 +64,35 @@ def _log_batches(path: str):
     return write
 
 
+def _compacted_through(spark: SparkSession, table: str) -> int:
+    """Last batch in the newest complete compaction, or -1."""
+    done = [int(v) for v in written_partitions(spark, table, "through") if path_exists(spark, f"{table}/through={v}/_SUCCESS")]
+    return max(done, default=-1)
+
+
 def latest_per_key(spark: SparkSession, log_path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The newest value of each key in a batch log."""
-    log = spark.read.parquet(log_path)
-    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*keys, *columns)
+    """The newest value of each key: from the last compaction, if any, and the batches logged since."""
+    through = _compacted_through(spark, f"{log_path}_compacted")
+    log = spark.read.parquet(log_path).where(F.col("_batch") > through).select(*keys, *columns, "_batch")
+    if through >= 0:
+        earlier = spark.read.parquet(f"{log_path}_compacted/through={through}")
+        log = log.unionByName(earlier.select(*keys, *columns, F.lit(through).alias("_batch")))
+    newest = F.max_by(F.struct(*columns), "_batch").alias("_newest")
+    return log.groupBy(*keys).agg(newest).select(*keys, "_newest.*")
+
+
+def compact(spark: SparkSession, log_path: str, keys: list[str], columns: list[str]) -> DataFrame:
+    """Store one current row per key, so that later reads skip the batches logged so far; return those rows.
+
+    Each compaction is a folder of its own that counts once complete, so a stop
+    leaves the one before in force. Run it while the stream is stopped. Logged
+    batches stay, for the storage's own retention rules to remove.
+    """
+    table = f"{log_path}_compacted"
+    last = max(map(int, written_partitions(spark, log_path, "_batch")), default=-1)
+    if last > _compacted_through(spark, table):
+        latest_per_key(spark, log_path, keys, columns).write.mode("overwrite").parquet(f"{table}/through={last}")
+    return spark.read.parquet(f"{table}/through={last}")
 
 
 def ingest_stream(
@@ -73,23 +101,17 @@ def ingest_stream(
     clean_table: str,
     quarantine_table: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
     glob: str = "web_events*.parquet",
     run_until_caught_up: bool = True,
 ) -> list[StreamingQuery]:
     """Stream raw hits into the clean table, by day, and malformed rows into quarantine.
 
-    Repeats (all six raw columns equal) are dropped with state kept for the
-    lateness window. Returns the started queries; with ``run_until_caught_up``
+    Repeats (all six raw columns equal) are dropped whenever they arrive. Returns the started queries; with ``run_until_caught_up``
     they process what is available and stop.
     """
     raw = hit_stream(spark, folder, glob)
     trigger = {"availableNow": True} if run_until_caught_up else {"processingTime": "1 minute"}
-    clean = (
-        _parsed(raw, lateness)
-        .dropDuplicates(RAW_COLUMNS[:-1] + ["_raw_time", "_wm"])
-        .select(*HITS.fieldNames())
-    )
+    clean = _distinct_hits(raw).select(*HITS.fieldNames())
     q1 = (clean.writeStream.format("parquet").partitionBy("event_date")
           .option("checkpointLocation", f"{checkpoint}/clean").trigger(**trigger).start(clean_table))
     bad = raw.where(~valid_event_time("event_time"))
@@ -121,27 +143,26 @@ def user_days_stream(spark: SparkSession, folder: str, log_table: str, checkpoin
 
 
 def host_counts_stream(spark: SparkSession, folder: str, hits_log: str, visitors_log: str, checkpoint: str,
-                       lateness: str = DEFAULT_LATENESS, glob: str = "web_events*.parquet",
+                       glob: str = "web_events*.parquet",
                        run_until_caught_up: bool = True) -> list[StreamingQuery]:
     """Running hits and distinct visitors per host and day from the deduplicated hits.
 
     Two queries share the source: one drops whole-row repeats and counts hits
-    per (host, day); the other keeps each (host, day, user) once within the
-    lateness window and counts them. Neither holds a set of users per host,
+    per (host, day); the other keeps each (host, day, user) once
+    and counts them. Neither holds a set of users per host,
     so a host with a huge share of the traffic costs one counter per day.
     """
     raw = hit_stream(spark, folder, glob)
     trigger = {"availableNow": True} if run_until_caught_up else {"processingTime": "1 minute"}
     hits = (
-        _parsed(raw, lateness)
-        .dropDuplicates(RAW_COLUMNS[:-1] + ["_raw_time", "_wm"])
+        _distinct_hits(raw)
         .groupBy("host", F.col("event_date").alias("activity_date"))
         .agg(F.count(F.lit(1)).alias("hits"))
     )
     visitors = (
-        _parsed(raw, lateness)
-        .where(F.col("user_id").isNotNull())
-        .dropDuplicatesWithinWatermark(["host", "event_date", "user_id"])
+        raw.where(valid_event_time("event_time") & F.col("user_id").isNotNull())
+        .select("host", "user_id", F.to_date(parse_event_time("event_time")).alias("event_date"))
+        .dropDuplicates()
         .groupBy("host", F.col("event_date").alias("activity_date"))
         .agg(F.count(F.lit(1)).alias("visitors"))
     )
@@ -155,6 +176,34 @@ def host_counts_stream(spark: SparkSession, folder: str, hits_log: str, visitors
     return [q1, q2]
 
 
+def run_and_compact(spark: SparkSession, folder: str, base: str) -> tuple[DataFrame, DataFrame]:
+    """Bring the user and host streams up to date with ``folder`` and compact their logs in ``base``.
+
+    Returns the current users (user_id, dates_active) and host days (host, activity_date, hits, visitors).
+    """
+    user_days_stream(spark, folder, f"{base}/user_days_log", f"{base}/_checkpoints/users")
+    host_counts_stream(spark, folder, f"{base}/hits_log", f"{base}/visitors_log", f"{base}/_checkpoints/hosts")
+    users = compact(spark, f"{base}/user_days_log", ["user_id"], ["dates_active", "last_active_date"])
+    hits = compact(spark, f"{base}/hits_log", ["host", "activity_date"], ["hits"])
+    visitors = compact(spark, f"{base}/visitors_log", ["host", "activity_date"], ["visitors"])
+    return users, host_days(hits, visitors)
+
+
+def host_days(hits: DataFrame, visitors: DataFrame) -> DataFrame:
+    return hits.join(visitors, on=["host", "activity_date"], how="left").select(
+        "host", "activity_date", F.col("hits").cast("long"), F.coalesce(F.col("visitors"), F.lit(0)).cast("long").alias("visitors")
+    )
+
+
+def activity_by_day(users: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Active users, active hosts and hits of each day that a host was hit."""
+    active = users.select(F.explode("dates_active").alias("activity_date")).groupBy("activity_date").agg(F.count(F.lit(1)).alias("active_users"))
+    days = hosts.groupBy("activity_date").agg(F.count(F.lit(1)).alias("active_hosts"), F.sum("hits").alias("hits"))
+    return days.join(active, "activity_date", "left").select(
+        "activity_date", F.coalesce("active_users", F.lit(0)).cast("long").alias("active_users"), "active_hosts", "hits"
+    )
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -178,6 +227,4 @@ def host_daily_hits_stream(spark: SparkSession, root: str) -> DataFrame:
     host_counts_stream(spark, root, f"{base}/hits_log", f"{base}/visitors_log", f"{base}/_checkpoints")
     hits = latest_per_key(spark, f"{base}/hits_log", ["host", "activity_date"], ["hits"])
     visitors = latest_per_key(spark, f"{base}/visitors_log", ["host", "activity_date"], ["visitors"])
-    return hits.join(visitors, on=["host", "activity_date"], how="left").select(
-        "host", "activity_date", F.col("hits").cast("long"), F.coalesce(F.col("visitors"), F.lit(0)).cast("long").alias("visitors")
-    )
+    return host_days(hits, visitors)

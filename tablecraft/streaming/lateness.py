@@ -1,10 +1,10 @@
 """Late-arrival report: hits that arrive after the stream has moved past their time.
 
-Hits are stored in arrival order. A hit is late when an earlier arrival
-already carried a later time; how late is the gap to the newest time seen
-before it. The running maximum is computed per input split and stitched
-across splits through a table of one row per split, so no step gathers the
-whole stream into one task.
+Hits are stored in arrival order: files by name, rows by their place in the
+file. A hit is late when an earlier arrival already carried a later time; how
+late is the gap to the newest time seen before it. The running maximum is
+computed per block of rows and carried on through a table of one row per
+block, so no step gathers the whole stream into one task.
 """
 
 from __future__ import annotations
@@ -12,31 +12,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.plans.web import parsed_hits
+from tablecraft.functions.columns import parse_event_time, valid_event_time
 from tablecraft.sources.tables import read_table
 
+BLOCK_ROWS = 1_000_000
 
-def late_arrivals(raw: DataFrame, min_lateness_seconds: float = 0.0) -> DataFrame:
-    """Valid hits later than ``min_lateness_seconds`` behind the newest time already seen."""
-    ordered = parsed_hits(raw).select(
-        F.spark_partition_id().alias("_split"),
-        F.monotonically_increasing_id().alias("arrival_seq"),
-        "host", "user_id", "url", "event_time", "event_date",
-    )
-    per_split = ordered.groupBy("_split").agg(F.max("event_time").alias("_split_max"))
-    before = per_split.select(
-        "_split",
-        F.max("_split_max").over(Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior_max"),
+
+def late_arrivals(raw: DataFrame, min_lateness_seconds: float = 0.0, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Valid hits later than ``min_lateness_seconds`` behind the newest time already seen.
+
+    ``raw`` is read straight from Parquet files.
+    """
+    hits = raw.where(valid_event_time("event_time")).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+        "host", "user_id", parse_event_time("event_time").alias("event_time"),
+    ).withColumn("_block", F.floor(F.col("row") / block_rows))
+    block, earlier = ["file", "_block"], (Window.unboundedPreceding, -1)
+    before = hits.groupBy(*block).agg(F.max("event_time").alias("_newest")).select(
+        *block, F.max("_newest").over(Window.orderBy(*block).rowsBetween(*earlier)).alias("_before")
     )
-    w = Window.partitionBy("_split").orderBy("arrival_seq").rowsBetween(Window.unboundedPreceding, -1)
-    seen = ordered.withColumn("_in_split", F.max("event_time").over(w)).join(F.broadcast(before), on="_split", how="left")
-    newest = F.greatest(F.col("_in_split"), F.col("_prior_max"))
-    late_by = F.unix_micros(newest.cast("timestamp")) - F.unix_micros(F.col("event_time").cast("timestamp"))
+    within = F.max("event_time").over(Window.partitionBy(*block).orderBy("row").rowsBetween(*earlier))
+    seen = hits.withColumn("_within", within).join(before, block).withColumn("stream_time", F.greatest("_within", "_before"))
+    late_by = F.unix_micros(F.col("stream_time").cast("timestamp")) - F.unix_micros(F.col("event_time").cast("timestamp"))
     return (
-        seen.withColumn("stream_time", newest)
-        .withColumn("late_by_seconds", late_by / F.lit(1_000_000.0))
+        seen.withColumn("late_by_seconds", late_by / F.lit(1_000_000.0))
         .where(F.col("late_by_seconds") > F.lit(min_lateness_seconds))
-        .select("arrival_seq", "host", "user_id", "url", "event_time", "event_date", "stream_time", "late_by_seconds")
+        .select("file", "row", "host", "user_id", "event_time", F.to_date("event_time").alias("event_date"), "stream_time", "late_by_seconds")
     )
 
 

@@ -32,12 +32,12 @@ def _norm(v, column: str | None = None):
         return round(v, 4)
     if isinstance(v, decimal.Decimal):
         return int(v) if v == v.to_integral_value() else float(round(v, 4))
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if isinstance(v, (dt.datetime, dt.date, int, str)):
         return v
     return v

@@ -22,7 +22,7 @@ def test_idle_player_keeps_class_and_counts_idle_years(spark):
         ("P", "6-1", "Z", "X", "1999", "1", "1", 2000, 10, 21.0, 1.0, 1.0),
         ("P", "6-2", None, "X", "1999", "1", "1", 2002, 10, 12.0, 1.0, 1.0),
     ]
-    snaps = cumulative_backfill(_seasons(spark, rows), players.PLAYER_SPEC, 2000, 2002).orderBy("current_season").collect()
+    snaps = cumulative_backfill(_seasons(spark, rows), players.PLAYER_SPEC, 2002).orderBy("current_season").collect()
     assert [len(r.season_stats) for r in snaps] == [1, 1, 2]
     assert [r.current_scoring_class for r in snaps] == ["star", "star", "average"]
     assert [r.years_since_last_session for r in snaps] == [0, 1, 0]
@@ -36,7 +36,7 @@ def test_attributes_take_newest_value(spark):
         ("Q", None, "Z", None, None, None, None, 2000, 1, 5.0, 1.0, 1.0),
         ("Q", None, "A", None, None, None, None, 2001, 1, 5.0, 1.0, 1.0),
     ]
-    snaps = cumulative_backfill(_seasons(spark, rows), players.PLAYER_SPEC, 2000, 2001).orderBy("current_season").collect()
+    snaps = cumulative_backfill(_seasons(spark, rows), players.PLAYER_SPEC, 2001).orderBy("current_season").collect()
     assert [r.college for r in snaps] == ["Z", "A"]
 
 
@@ -44,7 +44,7 @@ def test_idle_actor_drops_to_bad(spark):
     # Made-up film credits.
     rows = [("A", 2000, "F1", 10, 9.0, "f1"), ("A", 2000, "F2", 10, 8.0, "f2"), ("A", 2000, None, 5, None, "f3")]
     credits = spark.createDataFrame(rows, "actor string, year int, film string, votes int, rating float, filmid string")
-    snaps = cumulative_backfill(credits, actors.ACTOR_SPEC, 2000, 2001).orderBy("current_year").collect()
+    snaps = cumulative_backfill(credits, actors.ACTOR_SPEC, 2001).orderBy("current_year").collect()
     assert [r.quality_class for r in snaps] == ["star", "bad"]
     assert [[f.filmid for f in r.films] for r in snaps] == [["f1", "f2"], ["f1", "f2"]]
     assert [r.is_active for r in snaps] == [True, False]

@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import clock_minutes, valid_event_time
+from tablecraft.operators.graph import separation
 from tablecraft.plans import web
-from tablecraft.sources.sinks import new_warehouse, read_partition, read_stored
+from tablecraft.sources.sinks import new_warehouse, read_partition, read_stored, write_period
 from tablecraft.sources.tables import read_table, table_path
 from tablecraft.streaming import hits as stream_hits
+from tablecraft.streaming.lateness import late_arrivals
 
 
 def _rows(df):
@@ -32,7 +34,11 @@ def test_refresh_takes_in_new_hits_late_hits_and_new_devices(spark, sf0001):
     web.refresh_day(spark, root, base, day).collect()
     for model, name in ((web.USERS, "users_cumulated"), (web.DEVICES, "user_devices_cumulated"), (web.HOSTS, "hosts_cumulated")):
         assert _rows(read_partition(spark, f"{base}/{name}", "date", day, model.schema)) == _rows(web.month_state(spark, sf0001, model, day))
+    again = {r["day"]: r["digest"] for r in read_stored(spark, f"{base}/days_loaded", web.DAYS_LOADED).collect()}
+    assert again == web.day_digests(web.parsed_hits(hits), web.dedup_devices(devices), sorted(again))
     clean = web.parsed_hits(hits)
+    totals = web.reconcile_days(spark, base, day).collect()
+    assert len(totals) == 3 and all(r.active_users == r.device_users and r.site_hits == r.host_hits > 0 for r in totals)
     assert _rows(read_stored(spark, f"{base}/array_metrics", web.ARRAY_METRICS)) == _rows(web.array_metrics_backfill(clean, web.MONTH_START, day))
     assert _rows(read_stored(spark, f"{base}/host_activity_reduced", web.HOST_ACTIVITY_REDUCED)) == _rows(web.host_reduced_backfill(clean, web.MONTH_START, day))
 
@@ -50,3 +56,48 @@ def test_times_and_minutes_hold_nothing_else(spark):
     minutes = {"34:30": 34.5, "12": 12.0, "12.000000:30": 12.5, "12d": None, "NaN": None, "Infinity:00": None, "1e2": None, "3:x": None}
     found = spark.createDataFrame([(m,) for m in minutes], "m string").select("m", clock_minutes("m")).collect()
     assert dict(found) == minutes
+
+
+def test_compacted_stream_logs_hold_the_whole_table(spark, sf0001):
+    root, base = new_warehouse(spark, "source"), new_warehouse(spark, "streams")
+    hits = read_table(spark, sf0001, "web_events").limit(400)
+    future = hits.limit(1).withColumn("event_time", F.lit("2093-01-01 00:00:00"))
+    hits.union(future).write.parquet(table_path(root, "web_events"))
+    stream_hits.run_and_compact(spark, root, base)
+    late = hits.limit(20).withColumn("event_time", F.lit("2022-12-01 00:00:00"))
+    hits.union(late).write.mode("append").parquet(table_path(root, "web_events"))
+    users, hosts = stream_hits.run_and_compact(spark, root, base)
+    clean = web.clean_hits(hits.union(future).union(late))
+    want = clean.groupBy("host", F.col("event_date").alias("activity_date")).agg(
+        F.count(F.lit(1)).alias("hits"), F.countDistinct("user_id").alias("visitors"))
+    assert _rows(hosts) == _rows(want)
+    want = clean.where("user_id is not null").groupBy("user_id").agg(F.array_sort(F.collect_set("event_date")).alias("dates_active"))
+    assert _rows(users.select("user_id", "dates_active")) == _rows(want)
+
+
+def test_late_hits_do_not_depend_on_files_or_blocks(spark):
+    times = ["10:00", "12:00", "11:00", "13:00", "09:30", "13:00", "12:59"]
+    hits = [("/", None, None, None, "made-up.example", f"2023-01-01 {t}:00") for t in times]
+    schema = "url string, referrer string, user_id decimal(38,0), device_id decimal(38,0), host string, event_time string"
+    root = new_warehouse(spark, "source")
+    for name, cuts in (("one", [0, 7]), ("three", [0, 1, 5, 7])):
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            spark.createDataFrame(hits[a:b], schema).coalesce(1).write.parquet(f"{root}/{name}/part={i}")
+        for block in (2, 1000):
+            late = late_arrivals(spark.read.schema(schema).parquet(f"{root}/{name}/part=*"), block_rows=block)
+            assert sorted(r.late_by_seconds for r in late.collect()) == [60, 3600, 12600]
+
+
+def test_an_empty_rerun_clears_its_period(spark):
+    table = new_warehouse(spark, "periods")
+    rows = spark.createDataFrame([(1, 2020), (2, 2021)], "n int, year int")
+    for year in (2020, 2021):
+        assert write_period(rows.where(F.col("year") == year), table, "year", year) == 1
+    assert write_period(rows.where("n > 5"), table, "year", 2020) == 0
+    assert [tuple(r) for r in read_stored(spark, table, rows.schema).collect()] == [(2, 2021)]
+
+
+def test_separation_counts_shared_contexts(spark):
+    links = [(1, "a"), (2, "a"), (2, "b"), (2, "b"), (3, "b"), (4, "c"), (5, "c"), (3, "d"), (1, "d"), (6, "e"), (3, "e")]
+    found = separation(spark.createDataFrame(links, "player long, game string"), "player", "game", 1).collect()
+    assert dict(map(tuple, found)) == {1: 0, 2: 1, 3: 1, 4: None, 5: None, 6: 2}
