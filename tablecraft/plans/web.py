@@ -204,6 +204,13 @@ class DateList:
         step = datelist_step(prev, acts, self.keys, day, self.list_col, "date", self.newest_first)
         write_period(_typed(step, self.schema), table, "date", day)
 
+    def load_days(self, hits: DataFrame, register: DataFrame | None, table: str, days: list[dt.date]) -> None:
+        """Write the states of consecutive days at once, from all hits since the start of the month."""
+        state = self.backfill(hits, register, days[-1]).drop("date")
+        daily = state.withColumn("date", F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1]))))
+        listed = daily.withColumn(self.list_col, F.filter(self.list_col, lambda d: d <= F.col("date")))
+        write_partitions(_typed(listed.where(F.size(self.list_col) > 0), self.schema), table, ["date"], rebalance=True)
+
     def run(self, spark: SparkSession, hits_table: str, register: DataFrame | None, table: str,
             start: dt.date, end: dt.date) -> list:
         return run_periods(spark, table, "date", days_between(start, end),
@@ -586,10 +593,11 @@ def refresh_day(spark: SparkSession, root: str, base: str, day: dt.date) -> Data
 
     A day is loaded when its stored digest equals that of the raw tables. The
     loads start at the first day for which it doesn't: a new day, one that
-    gained late hits, one whose hits' devices were registered since, or the day
-    at which an earlier run stopped. Without changes nothing is loaded. The
-    five tables of a day are loaded as concurrent Spark jobs from a pool of
-    driver threads.
+    gained late hits, or one whose hits' devices were registered since. A single
+    day extends the state of the day before; several days are built in one pass
+    over the month's hits. Without changes nothing is loaded. The five tables are
+    loaded as concurrent Spark jobs from a pool of driver threads. Digests are
+    stored last, so a run that stopped is done again.
     """
     hits_table, loaded = f"{base}/hits", f"{base}/days_loaded"
     start = day.replace(day=1)
@@ -601,20 +609,30 @@ def refresh_day(spark: SparkSession, root: str, base: str, day: dt.date) -> Data
     todo = next((days[i:] for i, d in enumerate(days) if stored.get(d) != digests[d]), [])
     if todo:
         write_partitions(hits.where(F.col("event_date") >= todo[0]), hits_table, ["event_date"], rebalance=True)
-    loads = [
-        lambda d: USERS.load_day(spark, hits_table, None, f"{base}/users_cumulated", d),
-        lambda d: DEVICES.load_day(spark, hits_table, register, f"{base}/user_devices_cumulated", d),
-        lambda d: HOSTS.load_day(spark, hits_table, None, f"{base}/hosts_cumulated", d),
-        lambda d: load_array_metrics_day(spark, hits_table, f"{base}/array_metrics", d),
-        lambda d: load_host_reduced_day(spark, hits_table, f"{base}/host_activity_reduced", d),
-    ]
-    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
-        for d in todo:
-            running = [pool.submit(load, d) for load in loads]
+    if len(todo) == 1:
+        loads = [
+            lambda: USERS.load_day(spark, hits_table, None, f"{base}/users_cumulated", day),
+            lambda: DEVICES.load_day(spark, hits_table, register, f"{base}/user_devices_cumulated", day),
+            lambda: HOSTS.load_day(spark, hits_table, None, f"{base}/hosts_cumulated", day),
+            lambda: load_array_metrics_day(spark, hits_table, f"{base}/array_metrics", day),
+            lambda: load_host_reduced_day(spark, hits_table, f"{base}/host_activity_reduced", day),
+        ]
+    elif todo:
+        month = hits_between(spark, hits_table, start, day)
+        loads = [
+            lambda: USERS.load_days(month, None, f"{base}/users_cumulated", todo),
+            lambda: DEVICES.load_days(month, register, f"{base}/user_devices_cumulated", todo),
+            lambda: HOSTS.load_days(month, None, f"{base}/hosts_cumulated", todo),
+            lambda: write_period(array_metrics_backfill(month, start, day), f"{base}/array_metrics", "month_start", start),
+            lambda: write_period(host_reduced_backfill(month, start, day), f"{base}/host_activity_reduced", "month", start),
+        ]
+    if todo:
+        with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+            running = [pool.submit(load) for load in loads]
             wait(running)
-            for done in running:
-                done.result()
-            write_period(spark.createDataFrame([(digests[d], d)], DAYS_LOADED), loaded, "day", d)
+        for done in running:
+            done.result()
+        write_partitions(spark.createDataFrame([(digests[d], d) for d in todo], DAYS_LOADED), loaded, ["day"])
     reports = [
         read_partition(spark, f"{base}/users_cumulated", "date", day, USERS_CUMULATED).select(F.lit("users_cumulated").alias("table_name")),
         read_partition(spark, f"{base}/user_devices_cumulated", "date", day, USER_DEVICES_CUMULATED).select(F.lit("user_devices_cumulated").alias("table_name")),

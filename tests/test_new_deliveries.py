@@ -27,7 +27,8 @@ def test_refresh_takes_in_new_hits_late_hits_and_new_devices(spark, sf0001):
     known = F.crc32(F.col("device_id").cast("string").cast("binary")) % 2 == 0
     hits.where(early).write.parquet(table_path(root, "web_events"))
     devices.where(known).write.parquet(table_path(root, "devices"))
-    web.refresh_day(spark, root, base, second).collect()
+    for day in (web.MONTH_START, second):
+        web.refresh_day(spark, root, base, day).collect()
     hits.where(~early | early.isNull()).write.mode("append").parquet(table_path(root, "web_events"))
     devices.where(~known).write.mode("append").parquet(table_path(root, "devices"))
     day = dt.date(2023, 1, 3)
