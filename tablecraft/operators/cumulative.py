@@ -30,7 +30,8 @@ class CumulativeSpec:
 
     keys            entity key columns of the input and output
     period          period column of the input rows
-    items           input columns copied into each history element, in order
+    items           input columns copied into each history element, in order; none
+                    leaves the history empty, for models that only need tier and activity
     history         name of the output history array
     measure         input column that sets the tier
     cutoffs         ``(threshold, label)`` pairs for :func:`tier`, highest first
@@ -123,13 +124,17 @@ def _period_records(rows: DataFrame, spec: CumulativeSpec) -> DataFrame:
     def item(r: Column) -> Column:
         return F.struct(*[(F.col(spec.period) if c == spec.period else r[c]).alias(c) for c in spec.items])
 
-    if spec.grouped:
+    chosen = F.col("_rows")[0]
+    if not spec.items:
+        items = F.array().cast("array<int>")
+    elif spec.grouped:
         items = F.transform(F.filter(F.col("_rows"), lambda r: r["_keep"]), item)
+    else:
+        items = F.filter(F.array(item(chosen)), lambda _: chosen["_keep"])
+    if spec.grouped:
         measure = _mean(F.transform(F.col("_rows"), lambda r: r[spec.measure]))
         attrs = []
     else:
-        chosen = F.col("_rows")[0]
-        items = F.filter(F.array(item(chosen)), lambda _: chosen["_keep"])
         measure = chosen[spec.measure]
         attrs = [chosen[a].alias(a) for a in spec.attributes]
     return grouped.select(

@@ -29,6 +29,14 @@ def duplicate_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     return duplicate_keys(df, df.columns, count_name)
 
 
+def first_rows_sql(table: str, keys: Sequence[str], columns: Sequence[str]) -> str:
+    """DuckDB reference SQL of :func:`deduplicate` with its default order."""
+    order = ", ".join(f'"{c}" asc nulls first' for c in columns if c not in keys)
+    rank = f"row_number() over (partition by {', '.join(keys)} order by {order})"
+    selected = ", ".join(f'"{c}"' for c in columns)
+    return f"select {selected} from {table} qualify {rank} = 1"
+
+
 def deduplicate(
     df: DataFrame,
     keys: Sequence[str],

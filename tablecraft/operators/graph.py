@@ -80,7 +80,6 @@ def pair_edges(
     other_side: str,
     name: str | None = None,
     cell_rows: int = 2048,
-    max_broadcast_contexts: int = 200_000,
     sizes_from: DataFrame | None = None,
 ) -> DataFrame:
     """Edges between members that met in a context, one per pair and relation.
@@ -98,10 +97,7 @@ def pair_edges(
     right buckets and the right side to each left bucket, and the join key
     becomes (context, left bucket, right bucket). Each pair then meets in
     exactly one of the ``k * k`` cells, which hash to different tasks, so no
-    task holds more than about ``cell_rows`` squared pairs. The list of such
-    contexts is broadcast only when a count shows it has at most
-    ``max_broadcast_contexts`` rows, and joined by shuffle otherwise, where
-    adaptive execution splits the members of a hot context across tasks.
+    task holds more than about ``cell_rows`` squared pairs.
     ``sizes_from`` may name a cheaper frame to count context sizes on, such as
     the raw rows before ``members`` was deduplicated; its counts must be at
     least the true ones, which only ever splits a context more finely. The
@@ -110,15 +106,13 @@ def pair_edges(
     cols = [member, context, side, value] + ([name] if name else [])
     m = members.select(*cols)
     hot = hot_contexts((m if sizes_from is None else sizes_from).select(context), context, cell_rows)
-    n_hot = hot.count()
-    if n_hot == 0:
+    if hot.isEmpty():
         keyed = m.repartition(context)
         a = keyed.select(*[F.col(c).alias(f"a_{c}") for c in cols])
         b = keyed.select(*[F.col(c).alias(f"b_{c}") for c in cols])
         cond = F.col(f"a_{context}") == F.col(f"b_{context}")
     else:
-        table = F.broadcast(hot) if n_hot <= max_broadcast_contexts else hot
-        keyed = m.join(table, on=context, how="left").withColumn("_k", F.coalesce(F.col("_k"), F.lit(1)))
+        keyed = m.join(hot, on=context, how="left").withColumn("_k", F.coalesce(F.col("_k"), F.lit(1)))
         keyed = keyed.withColumn("_bucket", F.pmod(F.xxhash64(F.col(member)), F.col("_k").cast("long")).cast("int"))
         every_bucket = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
         a = keyed.select(

@@ -60,6 +60,9 @@ ACTOR_SPEC = CumulativeSpec(
     current="current_year",
 )
 
+# Quality class and activity alone, for the type 2 history.
+QUALITY_SPEC = replace(ACTOR_SPEC, items=())
+
 ACTORS = table_schema(
     "actor string, current_year int, films nested, quality_class string, is_active boolean",
     films=array_of_struct("film string, votes int, rating float, filmid string"),
@@ -167,7 +170,7 @@ def actors_films_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 def actors_scd_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Type 2 history of quality class and activity as of 2020, stored as the 2020 partition."""
-    snaps = actors_backfill(actor_films(spark, root), end=2020)
+    snaps = cumulative_backfill(actor_films(spark, root), QUALITY_SPEC, 2020)
     table = new_warehouse(spark, "actors_history_scd") + "/actors_history_scd"
     write_partitions(actors_scd_history(snaps, 2020), table, ["current_year"])
     return read_partition(spark, table, "current_year", 2020, ACTORS_SCD)
@@ -179,7 +182,7 @@ def actors_scd_step(spark: SparkSession, root: str) -> DataFrame:
     base = new_warehouse(spark, "actors_history_scd")
     actors_table, scd_table = f"{base}/actors", f"{base}/actors_history_scd"
     write_partitions(actors_snapshot(credits, LAST_YEAR), actors_table, ["current_year"])
-    write_partitions(actors_scd_history(actors_backfill(credits, end=2020), 2020), scd_table, ["current_year"])
+    write_partitions(actors_scd_history(cumulative_backfill(credits, QUALITY_SPEC, 2020), 2020), scd_table, ["current_year"])
     load_actors_scd_year(spark, actors_table, scd_table, LAST_YEAR)
     return read_partition(spark, scd_table, "current_year", LAST_YEAR, ACTORS_SCD)
 

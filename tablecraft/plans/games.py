@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tablecraft.functions.columns import clock_minutes, token_flag
 from tablecraft.operators.checks import domain_violations, key_violations
 from tablecraft.operators.cumulative import CumulativeSpec, cumulative_backfill
-from tablecraft.operators.dedup import deduplicate, duplicate_keys
+from tablecraft.operators.dedup import deduplicate, duplicate_keys, first_rows_sql
 from tablecraft.operators.facts import build_fact, flag_counts, orphans
 from tablecraft.operators.scd import scd2_backfill
 from tablecraft.plans.players import LAST_SEASON, SCORING_CUTOFFS
@@ -222,6 +222,8 @@ _MINUTES_SQL = """
          as float)
 """
 
+GAME_DETAILS_DEDUP_SQL = first_rows_sql("game_details", GRAIN, GAME_DETAILS.fieldNames())
+
 DUPLICATE_KEYS_SQL = """
 select game_id, team_id, player_id, count(*) as row_count from game_details
 group by game_id, team_id, player_id having count(*) > 1
@@ -253,15 +255,7 @@ join games g on g.game_id = d.game_id
 """
 
 
-# Where repeated lines of one (game, club, player) differ, the load keeps the first by the remaining
-# columns in table order, NULL first; the reference SQL states the same choice.
-_KEPT_LINE_ORDER = ", ".join(f'"{c}" asc nulls first' for c in GAME_DETAILS.fieldNames() if c not in GRAIN)
-
-FACT_SQL = _fact_sql(f"""
-(select * exclude (rn) from (
-   select *, row_number() over (partition by game_id, team_id, player_id order by {_KEPT_LINE_ORDER}) as rn
-   from game_details) where rn = 1)
-""")
+FACT_SQL = _fact_sql(f"({GAME_DETAILS_DEDUP_SQL})")
 
 # Every fact row the load may keep: one per raw line, before one line per key is chosen.
 FACT_CANDIDATES_SQL = _fact_sql("game_details")

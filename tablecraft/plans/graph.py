@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.operators.checks import require_valid
-from tablecraft.operators.dedup import deduplicate
+from tablecraft.operators.dedup import deduplicate, first_rows_sql
 from tablecraft.operators.graph import (
     EDGE_COLUMNS,
     EDGE_KEY,
@@ -22,7 +22,8 @@ from tablecraft.operators.graph import (
     separation,
     vertices,
 )
-from tablecraft.sources.sinks import new_warehouse, read_stored, write_partitions
+from tablecraft.sources.schemas import TEAMS
+from tablecraft.sources.sinks import move_table, new_warehouse, read_stored, write_partitions
 from tablecraft.sources.tables import read_table
 
 VERTEX_TYPES = ["player", "team", "game"]
@@ -102,6 +103,15 @@ def all_edges(spark: SparkSession, root: str) -> DataFrame:
     return plays_in_edges(details).unionByName(player_pair_edges(details))
 
 
+def store_checked(df: DataFrame, table: str, partition: str, key: list[str], allowed: list[str]) -> DataFrame:
+    """Write a new table once, check its key and types as written, then move it to its place."""
+    spark, unchecked = df.sparkSession, f"{table}_unchecked"
+    write_partitions(df, unchecked, [partition], rebuild=True)
+    require_valid(read_stored(spark, unchecked, df.schema), key, {partition: allowed})
+    move_table(spark, unchecked, table)
+    return read_stored(spark, table, df.schema)
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -123,12 +133,8 @@ def graph_team_vertices(spark: SparkSession, root: str) -> DataFrame:
 def graph_vertices_load(spark: SparkSession, root: str) -> DataFrame:
     """Check and store the vertex table, partitioned by type; return it as stored."""
     table = new_warehouse(spark, "graph") + "/vertices"
-    staged = all_vertices(spark, root)
-    write_partitions(staged, table + "_staging", ["type"], rebuild=True)
-    checked = read_stored(spark, table + "_staging", staged.schema)
-    require_valid(checked, ["identifier", "type"], {"type": VERTEX_TYPES})
-    write_partitions(checked, table, ["type"], rebuild=True)
-    return read_stored(spark, table, staged.schema).select(*VERTEX_COLUMNS)
+    stored = store_checked(all_vertices(spark, root), table, "type", ["identifier", "type"], VERTEX_TYPES)
+    return stored.select(*VERTEX_COLUMNS)
 
 
 def graph_plays_in_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -144,12 +150,7 @@ def graph_player_pair_edges(spark: SparkSession, root: str) -> DataFrame:
 def graph_edges_load(spark: SparkSession, root: str) -> DataFrame:
     """Check and store the edge table, partitioned by edge type; return it as stored."""
     table = new_warehouse(spark, "graph") + "/edges"
-    staged = all_edges(spark, root)
-    write_partitions(staged, table + "_staging", ["edge_type"], rebuild=True)
-    checked = read_stored(spark, table + "_staging", staged.schema)
-    require_valid(checked, EDGE_KEY, {"edge_type": EDGE_TYPES})
-    write_partitions(checked, table, ["edge_type"], rebuild=True)
-    return read_stored(spark, table, staged.schema).select(*EDGE_COLUMNS)
+    return store_checked(all_edges(spark, root), table, "edge_type", EDGE_KEY, EDGE_TYPES).select(*EDGE_COLUMNS)
 
 
 def graph_max_points_by_player(spark: SparkSession, root: str) -> DataFrame:
@@ -189,6 +190,15 @@ select cast(player_id as varchar) as identifier, 'player' as type,
 from game_details group by player_id
 """
 
+TEAM_VERTICES_SQL = f"""
+select cast(team_id as varchar) as identifier, 'team' as type,
+       cast(json_object('abbreviation', abbreviation, 'nickname', nickname, 'city', city,
+            'arena', arena, 'yearfounded', yearfounded) as varchar) as properties
+from ({first_rows_sql("teams", ["team_id"], TEAMS.fieldNames())})
+"""
+
+VERTICES_SQL = f"{GAME_VERTICES_SQL} union all {PLAYER_VERTICES_SQL} union all {TEAM_VERTICES_SQL}"
+
 # One line per (player, game); where repeats differ, the first by the remaining line columns, NULL first.
 _LINES_SQL = """
 (select * exclude (rn) from (
@@ -224,6 +234,8 @@ from {_LINES_SQL} a join {_LINES_SQL} b
 group by 1, 3, 5
 """
 
+EDGES_SQL = f"{PLAYS_IN_EDGES_SQL} union all {PAIR_EDGES_SQL}"
+
 MAX_POINTS_SQL = f"""
 select v.player_name, max(l.pts) as max_points
 from (select player_id, max(player_name) as player_name from game_details group by 1) v

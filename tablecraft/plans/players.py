@@ -321,6 +321,34 @@ select player_name, season, pts,
 from {_KEPT_SEASONS_SQL}
 """
 
+_SNAPSHOTS_SQL = f"""
+(select s.player_name, s.season as current_season,
+        list({{'season': k.season, 'gp': k.gp, 'pts': k.pts, 'reb': k.reb, 'ast': k.ast}} order by k.season) as season_stats
+ from ({SEASON_SPINE_SQL}) s join {_KEPT_SEASONS_SQL} k on k.player_name = s.player_name and k.season <= s.season
+ group by 1, 2)
+"""
+
+LAPSED_SQL = f"""
+select player_name,
+       case when season_stats[-1].pts > 20 then 'star' when season_stats[-1].pts > 15 then 'good'
+            when season_stats[-1].pts > 10 then 'average' else 'bad' end as current_scoring_class,
+       current_season - season_stats[-1].season as years_since_last_session, season_stats, current_season
+from {_SNAPSHOTS_SQL} where current_season - season_stats[-1].season > 4
+"""
+
+STAR_IMPROVEMENT_SQL = f"""
+select player_name, current_season, season_stats[1].pts as old_stat_pts, season_stats[1].season as old_stat_season,
+       season_stats[-1].pts as latest_stat_pts, season_stats[-1].season as latest_stat_season,
+       cast(season_stats[-1].pts as double)
+         / case when season_stats[1].pts = 0 then 1 else cast(season_stats[1].pts as double) end as pts_performance
+from {_SNAPSHOTS_SQL} where season_stats[-1].pts > 20
+"""
+
+HISTORY_EXPLODE_SQL = f"""
+select player_name, {{'season': season, 'gp': gp, 'pts': pts, 'reb': reb, 'ast': ast}} as season_stats
+from {_KEPT_SEASONS_SQL} where season <= 2001
+"""
+
 HISTORY_FLATTEN_SQL = f"""
 select player_name, season, gp, pts, reb, ast from {_KEPT_SEASONS_SQL} where season <= 2001
 """

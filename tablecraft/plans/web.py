@@ -2,9 +2,9 @@
 
 Raw page hits carry their time as text. A hit is valid when the text is
 exactly a real calendar time ``yyyy-MM-dd HH:mm:ss`` with an optional 1 to 6
-digit fraction. Valid hits are parsed once into the ``hits`` table,
-partitioned by day with repeats kept (hit counts include them), and every
-daily load reads one day's partition of it plus the state of the day before.
+digit fraction. Valid hits are parsed once into the ``hits`` table, without
+their addresses, partitioned by day with repeats kept (hit counts include them),
+and every daily load reads one day's partition of it plus the state of the day before.
 
 Daily loads
 -----------
@@ -38,7 +38,7 @@ from tablecraft.operators.activity import (
     trailing_active,
     with_mask_bits,
 )
-from tablecraft.operators.dedup import deduplicate, duplicate_rows
+from tablecraft.operators.dedup import deduplicate, duplicate_rows, first_rows_sql
 from tablecraft.operators.reduced import (
     array_to_daily,
     dense_array_backfill,
@@ -47,7 +47,7 @@ from tablecraft.operators.reduced import (
     sparse_arrays_step,
     sum_arrays,
 )
-from tablecraft.sources.schemas import HITS, WEB_EVENTS, table_schema
+from tablecraft.sources.schemas import ACTIVITY_HITS, DEVICES as DEVICE_REGISTER, HITS, WEB_EVENTS, table_schema
 from tablecraft.sources.sinks import (
     new_warehouse,
     path_exists,
@@ -127,18 +127,23 @@ def ingest_web_events(spark: SparkSession, raw: DataFrame, clean_table: str, qua
     write_table(malformed_hits(raw), quarantine_table)
 
 
-def stage_hits(raw: DataFrame, table: str) -> None:
-    """Write the valid hits, repeats kept, partitioned by day, for the daily loads."""
-    write_partitions(parsed_hits(raw), table, ["event_date"], rebuild=True, rebalance=True)
+def activity_hits(raw: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The valid hits of a day range, repeats kept, with the columns that the daily loads read."""
+    return parsed_hits(raw).where(F.col("event_date").between(start, end)).select(*ACTIVITY_HITS.fieldNames())
+
+
+def stage_hits(raw: DataFrame, table: str, start: dt.date = MONTH_START, end: dt.date = MONTH_END) -> None:
+    """Write the hits of a day range, partitioned by day, for the daily loads."""
+    write_partitions(activity_hits(raw, start, end), table, ["event_date"], rebuild=True, rebalance=True)
 
 
 def hits_of_day(spark: SparkSession, hits_table: str, day: dt.date) -> DataFrame:
-    return read_partition(spark, hits_table, "event_date", day, HITS)
+    return read_partition(spark, hits_table, "event_date", day, ACTIVITY_HITS)
 
 
 def hits_between(spark: SparkSession, hits_table: str, start: dt.date, end: dt.date) -> DataFrame:
     """Hits of a day range; the filter prunes the table to those day partitions."""
-    return spark.read.schema(HITS).parquet(hits_table).where(F.col("event_date").between(start, end))
+    return spark.read.schema(ACTIVITY_HITS).parquet(hits_table).where(F.col("event_date").between(start, end))
 
 
 def dedup_devices(devices: DataFrame) -> DataFrame:
@@ -225,9 +230,9 @@ DEVICES = DateList(
 )
 
 
-def _month_hits(spark: SparkSession, root: str, base: str) -> str:
+def _month_hits(spark: SparkSession, root: str, base: str, through: dt.date = MONTH_END) -> str:
     hits_table = f"{base}/hits"
-    stage_hits(read_table(spark, root, "web_events"), hits_table)
+    stage_hits(read_table(spark, root, "web_events"), hits_table, end=through)
     return hits_table
 
 
@@ -248,7 +253,7 @@ def _register_for(spark: SparkSession, model: DateList, root: str, base: str) ->
 
 def _datelist_step_query(spark: SparkSession, root: str, model: DateList, name: str, day: dt.date) -> DataFrame:
     base = new_warehouse(spark, name)
-    hits_table, table = _month_hits(spark, root, base), f"{base}/{name}"
+    hits_table, table = _month_hits(spark, root, base, day), f"{base}/{name}"
     register = _register_for(spark, model, root, base)
     before = day - dt.timedelta(days=1)
     if before >= MONTH_START:
@@ -494,7 +499,7 @@ def array_metrics_step(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the site-hit arrays for 2023-01-03 into the table holding 1 and 2 January."""
     day = dt.date(2023, 1, 3)
     base = new_warehouse(spark, "array_metrics")
-    hits_table, table = _month_hits(spark, root, base), f"{base}/array_metrics"
+    hits_table, table = _month_hits(spark, root, base, day), f"{base}/array_metrics"
     prior = array_metrics_backfill(hits_between(spark, hits_table, MONTH_START, day), MONTH_START, day - dt.timedelta(days=1))
     write_partitions(prior, table, ["month_start"])
     load_array_metrics_day(spark, hits_table, table, day)
@@ -531,7 +536,7 @@ def host_activity_reduced_step(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the host arrays for 2023-01-05 into the table holding 1 to 4 January."""
     day = dt.date(2023, 1, 5)
     base = new_warehouse(spark, "host_activity_reduced")
-    hits_table, table = _month_hits(spark, root, base), f"{base}/host_activity_reduced"
+    hits_table, table = _month_hits(spark, root, base, day), f"{base}/host_activity_reduced"
     prior = host_reduced_backfill(hits_between(spark, hits_table, MONTH_START, day), MONTH_START, day - dt.timedelta(days=1))
     write_partitions(prior, table, ["month"])
     load_host_reduced_day(spark, hits_table, table, day)
@@ -602,7 +607,7 @@ def refresh_day(spark: SparkSession, root: str, base: str, day: dt.date) -> Data
     hits_table, loaded = f"{base}/hits", f"{base}/days_loaded"
     start = day.replace(day=1)
     days = days_between(start, day)
-    hits = parsed_hits(read_table(spark, root, "web_events")).where(F.col("event_date").between(start, day))
+    hits = activity_hits(read_table(spark, root, "web_events"), start, day)
     register = stage_register(spark, root, base, renew=True)
     digests = day_digests(hits, register, days)
     stored = {r["day"]: r["digest"] for r in read_stored(spark, loaded, DAYS_LOADED).where(F.col("day") >= start).collect()}  # a row per day
@@ -707,6 +712,21 @@ where regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,
   and try_cast(event_time as timestamp) is not null
 """
 
+DEVICES_DEDUP_SQL = first_rows_sql("devices", ["device_id"], DEVICE_REGISTER.fieldNames())
+
+EVENTS_DEVICE_ENRICH_SQL = f"""
+select distinct h.user_id, h.device_id, d.browser_type, h.event_time
+from {VALID_HITS_SQL} h left join ({DEVICES_DEDUP_SQL}) d on d.device_id = h.device_id
+where h.user_id is not null
+"""
+
+USER_DEVICES_CUMULATED_STEP_SQL = f"""
+select cast(user_id as varchar) as user_id, date '2023-01-31' as date, coalesce(browser_type, 'NA') as browser_type,
+       list(distinct cast(event_time as date) order by cast(event_time as date)) as device_activity_datelist
+from ({EVENTS_DEVICE_ENRICH_SQL})
+where cast(event_time as date) between date '2023-01-01' and date '2023-01-31' group by 1, 3
+"""
+
 USERS_CUMULATED_STEP_SQL = f"""
 select user_id, list(event_date order by event_date desc) as dates_active, date '2023-01-31' as date
 from {_USER_DAYS_SQL} group by 1
@@ -723,6 +743,8 @@ from (select user_id, cast(sum(cast(pow(2, 31 - datediff('day', event_date, date
       from {_USER_DAYS_SQL} group by 1)
 """
 
+DEVICE_ACTIVITY_BITS_SQL = f"select user_id, datelist_int, date from ({USER_ACTIVITY_BITS_SQL})"
+
 USER_ACTIVITY_SUMMARY_SQL = f"""
 select user_id, cast(count(*) as integer) as days_active_month,
        cast(count(*) filter (where event_date >= date '2023-01-25') as integer) as days_active_week,

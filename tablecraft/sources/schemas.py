@@ -101,6 +101,11 @@ HITS = table_schema(
     "host string, event_time timestamp_ntz, event_date date"
 )
 
+# What the daily activity loads read of a parsed hit.
+ACTIVITY_HITS = table_schema(
+    "user_id decimal(38,0), device_id decimal(38,0), host string, event_time timestamp_ntz, event_date date"
+)
+
 SOURCES = {
     "teams": TEAMS,
     "games": GAMES,

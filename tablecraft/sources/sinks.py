@@ -164,6 +164,13 @@ def write_period(df: DataFrame, path: str, column: str, value) -> int:
     return rows
 
 
+def move_table(spark: SparkSession, written: str, path: str) -> None:
+    """Move a table that this run has written to its place, which must be free."""
+    fs, source = _fs(spark, written)
+    if path_exists(spark, path) or not fs.rename(source, _fs(spark, path)[1]):
+        raise FileExistsError(f"cannot move {written} to {path}")
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned table."""
     df.write.mode("overwrite").parquet(path)

@@ -22,8 +22,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCES[name]).parquet(table_path(root, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read headerless CSV with a declared schema; empty fields become NULL."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+    """Read headerless CSV with a declared schema; empty fields become NULL.
+
+    ``multi_line`` allows line breaks inside quoted fields. Spark then reads
+    each file in one task, so it is off unless a file needs it.
+    """
     return (
         spark.read.schema(schema)
         .option("header", "false")
@@ -31,6 +35,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("escape", '"')
+        .option("multiLine", multi_line)
         .csv(path)
     )
 

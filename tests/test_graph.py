@@ -75,11 +75,11 @@ def test_pair_edges_split_hot_game_matches_enumeration(spark):
     df = spark.createDataFrame(lines, "game_id bigint, team_id bigint, team_abbreviation string, player_id bigint, player_name string, pts int")
     expected = _brute_pairs(lines)
     doubled = df.unionByName(df)
-    for cell_rows, max_broadcast, sizes in [(4, 10, None), (4, 0, None), (10_000, 10, None), (30, 10, doubled)]:
+    for cell_rows, sizes in [(4, None), (10_000, None), (30, doubled)]:
         got = pair_edges(
             df, member="player_id", context="game_id", side="team_abbreviation", value="pts", member_type="player",
             same_side="shares_team", other_side="plays_against", name="player_name",
-            cell_rows=cell_rows, max_broadcast_contexts=max_broadcast, sizes_from=sizes,
+            cell_rows=cell_rows, sizes_from=sizes,
         ).collect()
         keys = [(r.subject_identifier, r.object_identifier, r.edge_type) for r in got]
         assert len(keys) == len(set(keys))
