@@ -8,6 +8,8 @@ without a clear label then take that of the nearest labelled block.
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -32,6 +34,7 @@ BLOCK = frozenset(
 #: Elements that end when another one of the same kind begins, and those that they cannot reach across.
 ENDS_ITSELF = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 HOLDERS = frozenset("article aside body div dl footer form header main nav ol section table ul td th".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ASIDE = frozenset("aside button dialog footer form head menu nav".split())
 ASIDE_NAMES = frozenset(
     "ad ads adv advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -54,10 +57,10 @@ def _named_aside(attributes: str) -> bool:
 
 
 def page_blocks(page: str) -> list[tuple[str, int, str]]:
-    """Blocks of a page in order: text, characters within links, and place (``in``, ``aside`` or ``open``).
+    """Blocks of a page in order: text, characters within links, and place (``in``, ``heading``, ``aside`` or ``open``).
 
-    ``in`` is inside an article or main element, ``aside`` inside a menu,
-    footer, form, advert or the like, at any depth.
+    ``in`` is inside an article or main element, ``heading`` in a heading there,
+    ``aside`` inside a menu, footer, form, advert or the like, at any depth.
     """
     page = UNSEEN.sub(" ", COMMENT.sub("", page))
     blocks: list[tuple[str, int, str]] = []
@@ -111,11 +114,13 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
             stack.clear()
         _, place, link = stack[-1] if stack else ("", "open", False)
         if place != "aside" and name not in ("html", "body"):
-            if name in ASIDE or name == "header" and place != "in" or attributes and (_named_aside(attributes) or HIDDEN.search(attributes)):
+            if name in ASIDE or name == "header" and place == "open" or attributes and (_named_aside(attributes) or HIDDEN.search(attributes)):
                 close()
                 place = "aside"
             elif name in ("article", "main") or "articlebody" in attributes.lower():
                 place = "in"
+            elif place == "in" and name in HEADINGS:
+                place = "heading"
         stack.append((name, place, link or name == "a"))
     add(page[at:])
     close()
@@ -123,27 +128,43 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
 
 
 def label_blocks(blocks: list[tuple[str, int, str]]) -> list[bool]:
-    """Whether each block belongs to the main text."""
-    marked = any(place == "in" for _, _, place in blocks)
+    """Whether each block belongs to the main text.
+
+    Standing in an article or main element is one sign among others: such a
+    block may hold more links and fewer stop words, and its short neighbours
+    count as one text with it.
+    """
+    inside = [place in ("in", "heading") for _, _, place in blocks]
     labels: list[bool | None] = []
-    for text, linked, place in blocks:
-        if place != "open" or marked:
-            labels.append(place == "in")
-            continue
-        words = text.lower().split()
-        stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-        if linked > len(text) / 3:
+    for (text, linked, place), marked in zip(blocks, inside):
+        if place == "aside":
             labels.append(False)
-        elif len(text) < SHORT or stops < 0.3 and len(text) < LONG:
-            labels.append(None)
+        elif linked > len(text) / (2 if marked else 3):
+            labels.append(None if place == "heading" else False)
+        elif len(text) < SHORT or len(text) >= LONG:
+            labels.append(len(text) >= LONG or None)
         else:
-            labels.append(stops >= 0.15 or len(text) >= LONG)
+            words = text.lower().split()
+            stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+            labels.append(stops >= (0.15 if marked else 0.3) or None)
     decided = [i for i, label in enumerate(labels) if label is not None]
+    # adverts and the like interrupt an article, but say nothing about the text around them
+    judged = [i for i in decided if blocks[i][2] != "aside"]
+    runs: Counter[int] = Counter()
+    for i, label in enumerate(labels):
+        if label is None and inside[i]:
+            runs[bisect(judged, i)] += len(blocks[i][0])
+    any_good = any(labels)
     out = []
     for i, label in enumerate(labels):
         if label is None:
-            nearest = min((abs(i - j) for j in decided), default=0)
-            label = not decided or any(labels[j] for j in decided if abs(i - j) == nearest)
+            known = judged if inside[i] else decided
+            at = bisect(known, i)
+            near = known[max(at - 1, 0):at + 1]
+            least = min((abs(i - j) for j in near), default=0)
+            # a good block in an article says nothing about short ones outside
+            label = not near or any(labels[j] and inside[j] <= inside[i] for j in near if abs(i - j) == least)
+            label = label or inside[i] and (not any_good or runs[at] >= SHORT)
         out.append(label)
     return out
 

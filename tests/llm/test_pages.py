@@ -63,6 +63,17 @@ def test_unmarked_pages_use_length_links_and_neighbours():
     assert extract_text("Just a line") == "Just a line"
 
 
+def test_an_article_element_is_only_one_sign():
+    prose = "It was the end of the day and they had to go on with the work that is left for us in the morning. " * 3
+    links = "<ul><li><a href=/a>One thing</a></li><li><a href=/b>Another thing</a></li></ul>"
+    teaser = "<article><h3><a href=/c>Other story</a></h3></article>"
+    assert extract_text(f"<body><div>{prose}</div><div>{links}</div>{teaser}{links}</body>") == prose.strip()
+    article = f"<article><h1><a href=/>Title</a></h1><p>{prose}</p><p>Yes.</p><p>{prose}</p>{links}<p>Tags</p>{links}</article><div>Top</div>"
+    assert extract_text(article) == f"Title {prose.strip()} Yes. {prose.strip()}"
+    lines = "".join(f"<p>Line {i} of a poem</p>" for i in range(9))
+    assert extract_text(f"<main>{links}{lines}{links}</main>") == " ".join(f"Line {i} of a poem" for i in range(9))
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [None, "", "<", "<p", "<script>never closed", "<article>" + "<div>" * 3000 + "deep", "<article><p>" + "word " * 50_000]
     rows = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id long, html string")
