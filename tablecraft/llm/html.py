@@ -11,6 +11,7 @@ import re
 from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from tablecraft.sources.tables import table_path
 
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>")
 COMMENT = re.compile(r"<!--.*?(?:-->|\Z)", re.S)
-UNSEEN = re.compile(r"<(script|style|noscript|template|svg|math|iframe|object|title|select|textarea|canvas|audio|video)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+UNSEEN = re.compile(r"<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>|<(script|style|noscript|template|svg|annotation|annotation-xml|iframe|object|title|select|textarea|canvas|audio|video)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
@@ -35,12 +36,22 @@ BLOCK = frozenset(
 ENDS_ITSELF = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 HOLDERS = frozenset("article aside body div dl footer form header main nav ol section table ul td th".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-ASIDE = frozenset("aside button dialog footer form head menu nav".split())
+ASIDE = frozenset("aside button dialog footer head menu nav".split())
+#: Names of elements beside the main text. They also hold if they hold most of a page's text.
 ASIDE_NAMES = frozenset(
-    "ad ads adv advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog disqus footer form login masthead menu modal nav navbar navigation newsletter notice "
-    "notification pager pagination popup promo promoted promotion related reply replies respond search share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adv advert advertisement advertising comment comments consent contentinfo cookie cookies disqus footer "
+    "nav navbar navigation newsletter reply replies respond sponsor sponsored".split()
+)
+#: Names that often stand on an element around the main text, too.
+LOOSE_NAMES = frozenset(
+    "alert banner breadcrumb breadcrumbs complementary dialog form login masthead menu modal notice notification pager "
+    "pagination popup promo promoted promotion related search share sharing sidebar signup social subscribe toolbar "
+    "widget".split()
+)
+#: Words that may stand beside these in one name, as in ``site-footer``; ``with-sidebar`` names something else.
+FILLERS = frozenset(
+    "area bar block body box buttons column container content group inner item items left links list main message module page panel "
+    "post posts primary right secondary section site slot text top bottom unit wrap wrapper".split()
 )
 STOP_WORDS = frozenset(
     "a an and are as at be by for from has he in is it of on or she that the they this to was were which with you "
@@ -51,32 +62,54 @@ STOP_WORDS = frozenset(
 SHORT, LONG = 70, 200
 
 
-def _named_aside(attributes: str) -> bool:
-    names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).lower()
-    return bool(names and ASIDE_NAMES.intersection(re.split(r"[^a-z]+", names)))
+@lru_cache(maxsize=4096)
+def _name_kind(name: str) -> str:
+    """``named`` for the name of an aside, ``loose`` for a loose one, else empty. All words of the name count."""
+    words = {w for w in re.split(r"[^a-z]+", name) if w}
+    if not words <= ASIDE_NAMES | LOOSE_NAMES | FILLERS:
+        return ""
+    return "named" if words & ASIDE_NAMES else "loose" if words & LOOSE_NAMES else ""
+
+
+def _aside_kind(name: str, attributes: str, inside: bool) -> str:
+    """Whether an element is an aside: by its own kind (``element``) or its names (``named``, ``loose``), or empty.
+
+    A loose one may as well stand around the main text, as forms and headers do.
+    """
+    names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).lower().split() if attributes else []
+    kinds = {_name_kind(n) for n in names}
+    if "named" in kinds:
+        return "named"
+    if name in ASIDE:
+        return "element"
+    return "loose" if "loose" in kinds or name == "form" or name == "header" and not inside else ""
 
 
 def page_blocks(page: str) -> list[tuple[str, int, str]]:
     """Blocks of a page in order: text, characters within links, and place (``in``, ``heading``, ``aside`` or ``open``).
 
     ``in`` is inside an article or main element, ``heading`` in a heading there,
-    ``aside`` inside a menu, footer, form, advert or the like, at any depth.
+    ``aside`` inside a menu, footer, form, advert or the like. A loosely
+    named one is no aside if it holds most of the page's text, or long text
+    within an article; others are none if there is hardly any text besides.
+    Hidden text is left out.
     """
     page = UNSEEN.sub(" ", COMMENT.sub("", page))
-    blocks: list[tuple[str, int, str]] = []
-    stack: list[tuple[str, str, bool]] = []
+    blocks: list[tuple[str, int, str, int]] = []
+    stack: list[tuple[str, str, bool, int]] = []
+    kinds = [""]  # of each aside, by its number; 0 is the rest of the page
     parts: list[str] = []
     linked: list[str] = []
 
     def close() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append((text, len(" ".join(unescape("".join(linked)).split())), stack[-1][1] if stack else "open"))
+            blocks.append((text, len(" ".join(unescape("".join(linked)).split())), *((stack[-1][1], stack[-1][3]) if stack else ("open", 0))))
         parts.clear()
         linked.clear()
 
     def add(text: str) -> None:
-        if text:
+        if text and not (stack and stack[-1][1] == "hidden"):
             parts.append(text)
             if stack and stack[-1][2]:
                 linked.append(text)
@@ -95,6 +128,8 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
         if tag[1]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
+                    if name not in BLOCK and stack[i][3] != (stack[i - 1][3] if i else 0):
+                        close()
                     del stack[i:]
                     break
                 if name not in BLOCK and stack[i][0] in HOLDERS:
@@ -112,19 +147,37 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
                     break
         if name == "body":
             stack.clear()
-        _, place, link = stack[-1] if stack else ("", "open", False)
-        if place != "aside" and name not in ("html", "body"):
-            if name in ASIDE or name == "header" and place == "open" or attributes and (_named_aside(attributes) or HIDDEN.search(attributes)):
+        _, place, link, aside = stack[-1] if stack else ("", "open", False, 0)
+        if place != "hidden" and name not in ("html", "body"):
+            kind = _aside_kind(name, attributes, place != "open")
+            if attributes and HIDDEN.search(attributes):
+                place = "hidden"
+            elif kind:
                 close()
-                place = "aside"
-            elif name in ("article", "main") or "articlebody" in attributes.lower():
+                kinds.append("inner" if kind == "loose" and place != "open" and not aside else kind)
+                aside = len(kinds) - 1
+            elif name == "main" and place == "open":
+                place, aside = "in", 0
+            elif name == "article" and place == "open" or "articlebody" in attributes.lower():
                 place = "in"
+                if kinds[aside] in ("element", "loose"):
+                    kinds.append("loose")
+                    aside = len(kinds) - 1
             elif place == "in" and name in HEADINGS:
                 place = "heading"
-        stack.append((name, place, link or name == "a"))
+        stack.append((name, place, link or name == "a", aside))
     add(page[at:])
     close()
-    return blocks
+    plain, long = Counter(), Counter()
+    for text, linked, _, aside in blocks:
+        if linked <= len(text) / 3:
+            plain[aside] += len(text)
+            long[aside] += len(text) * (len(text) >= LONG)
+    misnamed = {
+        a for a in plain
+        if kinds[a] in ("loose", "inner") and plain[a] > plain[0] or long[a] and (kinds[a] == "inner" or plain[0] < SHORT)
+    }
+    return [(text, linked, place if not aside or aside in misnamed else "aside") for text, linked, place, aside in blocks]
 
 
 def label_blocks(blocks: list[tuple[str, int, str]]) -> list[bool]:

@@ -74,6 +74,24 @@ def test_an_article_element_is_only_one_sign():
     assert extract_text(f"<main>{links}{lines}{links}</main>") == " ".join(f"Line {i} of a poem" for i in range(9))
 
 
+def test_elements_around_a_whole_article_are_no_asides():
+    prose = ("It was the end of the day and they had to go on with the work that is left for us in the morning. " * 3).strip()
+    nav, foot = "<nav><a href=/>Home</a></nav>", "<footer>Some firm</footer>"
+    for start in ("<form id=aspnetForm>", "<div class='with-sidebar'>", "<div class='post comments-open'>", "<div class=widget>", "<div class=sidebar>"):
+        for story in (f"<article><p>{prose}</p></article>", f"<div><p>{prose}</p></div>", f"<main><p>{prose}</p></main>"):
+            assert extract_text(f"<body>{start}{nav}{story}{foot}") == prose, (start, story)
+    assert extract_text(f"<nav><a href=/>Home</a><article><p>{prose}</p></article>{foot}") == prose
+    assert extract_text(f"<article><p>{prose}</p><div class=notice><p>{prose}</p></div></article>") == f"{prose} {prose}"
+    rest = f"<div id=comments><article><p>{prose}</p></article></div><div class=site-footer><p>{prose}</p></div>"
+    assert extract_text(f"<main><article><p>{prose}</p><p>{prose}</p></article>{rest}</main>") == f"{prose} {prose}"
+
+
+def test_drawings_end_at_their_own_tag_and_formulas_stay():
+    page = "<article><p>One <svg class='i'/> two <svg><text>no</text></svg>three <math/>four <math><mi>x</mi><mo>=</mo><mn>1</mn>" \
+        "<annotation>x=1</annotation></math><span aria-hidden=true>x=1</span> five.</p></article>"
+    assert extract_text(page) == "One two three four x=1 five."
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [None, "", "<", "<p", "<script>never closed", "<article>" + "<div>" * 3000 + "deep", "<article><p>" + "word " * 50_000]
     rows = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id long, html string")
