@@ -3,7 +3,8 @@
 A text becomes a normalised TF-IDF vector of its letter n-grams. Each language
 has several centroids, found by clustering some of its labelled texts, and a
 text takes the language of the centroid with the largest cosine. A text that is
-far from every centroid is rejected.
+far from every centroid is rejected. How far is judged by labelled texts of
+about the same length, as cosines grow with length.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ DIMENSIONS = 4096
 #: Characters handled at a time; n-grams across such a cut are not counted.
 CHUNK = 1 << 20
 UNKNOWN = "und"
+#: Lengths in characters at which labelled texts are compared with their language.
+CUTS = (10, 30, 100, 300, 1000, 3000, 10_000, 30_000)
 
 
 @lru_cache(maxsize=1)
@@ -76,11 +79,42 @@ def cluster(rows: np.ndarray, clusters: int, steps: int = 10) -> np.ndarray:
     return centroids
 
 
+def usual_cosines(texts: list[str], weights: np.ndarray, clusters: int) -> tuple[list[float], list[float]]:
+    """Filled slots and low cosine (first tenth) of texts cut to each length, NaN where no text is that long.
+
+    The centroids come from every other text, and the rest are compared with them.
+    """
+    slots, cosines = [np.nan] * len(CUTS), [np.nan] * len(CUTS)
+    fitted = vectors(texts[::2], weights)
+    fitted = fitted[fitted.any(axis=1)]
+    for i, cut in enumerate(CUTS if len(fitted) else ()):
+        if not i:
+            centroids = cluster(fitted, clusters)
+        rows = vectors([t[:cut] for t in texts[1::2] if len(t) >= cut], weights)
+        rows = rows[rows.any(axis=1)]
+        if len(rows):
+            slots[i] = float(np.median((rows > 0).sum(axis=1)))
+            cosines[i] = float(np.quantile((rows @ centroids.T).max(axis=1), 0.1))
+    return slots, cosines
+
+
 class LanguageModel:
-    """Centroids with their languages, n-gram weights and the least cosine that is accepted."""
+    """Centroids with their languages, n-gram weights and the least cosine that is accepted.
+
+    ``usual`` holds pairs of filled slots and usual cosine. A text is accepted
+    from half the usual cosine of its number of slots on, but never below ``least``.
+    """
 
-    def __init__(self, languages: list[str], centroids: np.ndarray, weights: np.ndarray, least: float):
+    def __init__(
+        self, languages: list[str], centroids: np.ndarray, weights: np.ndarray, least: float,
+        usual: list[tuple[float, float]] = (),
+    ):
         self.languages, self.centroids, self.weights, self.least = languages, centroids, weights, least
+        self.usual = np.array(sorted(usual) or [(1.0, 0.0)])
+
+    def limits(self, rows: np.ndarray) -> np.ndarray:
+        filled = np.log(np.maximum((rows > 0).sum(axis=1), 1))
+        return np.maximum(self.least, np.interp(filled, np.log(self.usual[:, 0]), self.usual[:, 1]) / 2)
 
     def predict(self, texts: list[str | None]) -> pa.StructArray:
         rows = vectors(texts, self.weights)
@@ -89,7 +123,7 @@ class LanguageModel:
         known = rows.any(axis=1) & (len(self.languages) > 0)
         names = [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
         return pa.StructArray.from_arrays(
-            [pa.array(names, pa.string()), pa.array(score), pa.array(known & (score >= self.least))],
+            [pa.array(names, pa.string()), pa.array(score), pa.array(known & (score >= self.limits(rows)))],
             ["lang", "score", "accepted"],
         )
 
@@ -101,7 +135,7 @@ def learn_languages(
 
     N-gram weights come from the document counts over all rows. Centroids come
     from at most ``sample`` texts of each language, clustered by language on
-    the executors; only the centroids reach the session. Rows with a null text
+    the executors; only the centroids and usual cosines reach the session. Rows with a null text
     or lang are left out.
     """
     docs = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
@@ -124,17 +158,23 @@ def learn_languages(
         rows = vectors(group["text"].tolist(), weights)
         rows = rows[rows.any(axis=1)]
         found = cluster(rows, clusters) if len(rows) else rows
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.tolist() for c in found]})
+        slots, cosines = usual_cosines(group["text"].tolist(), weights, clusters)
+        return pd.DataFrame([(group["lang"].iloc[0], c.tolist(), slots, cosines) for c in found], columns=["lang", "centroid", "slots", "cosines"])
 
     chosen = bounded_sample(docs.select("doc_id", "lang"), "doc_id", sample, "lang").select("doc_id")
     # at most `sample` ids for each language
     learned = (
         docs.join(F.broadcast(chosen), "doc_id", "left_semi")
-        .groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>")
+        .groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, slots array<double>, cosines array<double>")
         .toPandas().sort_values("lang", kind="stable")
     )
     rows = np.array(learned["centroid"].tolist(), np.float32).reshape(-1, DIMENSIONS)
-    return LanguageModel(learned["lang"].tolist(), rows, weights, least)
+    each = learned.drop_duplicates("lang")
+    slots, cosines = (np.array(each[c].tolist(), float).reshape(-1, len(CUTS)) for c in ("slots", "cosines"))
+    usual = [
+        (float(np.median(s[~np.isnan(s)])), float(c[~np.isnan(c)].min())) for s, c in zip(slots.T, cosines.T) if not np.isnan(s).all()
+    ]
+    return LanguageModel(learned["lang"].tolist(), rows, weights, least, usual)
 
 
 def language(text: Column | str, model: LanguageModel) -> Column:

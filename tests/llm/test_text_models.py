@@ -35,6 +35,22 @@ def test_far_and_letterless_texts_are_rejected(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_unknown_languages_are_rejected_at_any_length(spark, sf001):
+    docs = spark.read.parquet(table_path(sf001, "documents")).where("lang is not null and length(text) > 500")
+    model = learn_languages(docs.where(~held_out("doc_id")))
+    rng = random.Random(5)
+    # random letters that stand for languages without labelled texts
+    alphabets = [[chr(i) for i in range(a, b)] for a, b in ((0x430, 0x450), (0x4E00, 0x5600), (0x3B1, 0x3C9), (0x61, 0x7B))]
+    word = lambda letters: "".join(rng.choices(letters, k=rng.randint(2, 9)))
+    for words in (5, 20, 200, 1000, 5000):
+        found = model.predict([" ".join(word(a) for _ in range(words)) for a in alphabets]).to_pylist()
+        assert not any(f["accepted"] for f in found[:3 if words < 20 else 4]), (words, found)
+    known = [r["text"].split() for r in docs.where(held_out("doc_id")).orderBy("doc_id").limit(100).collect()]
+    for words in (5, 20, 80):
+        accepted = [f["accepted"] for f in model.predict([" ".join(t[:words]) for t in known]).to_pylist()]
+        assert sum(accepted) >= 0.97 * len(known), words
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     labels = spark.read.parquet(table_path(sf001, "labels"))
     rows = document_quality(spark, sf001).join(labels, "doc_id").where("held_out").select("predicted", "quality").collect()
