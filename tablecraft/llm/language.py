@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.common import bounded_sample, held_out
+from tablecraft.llm.common import bounded_sample, held_out, stored
 from tablecraft.sources.tables import table_path
 
 DIMENSIONS = 4096
@@ -131,14 +131,14 @@ class LanguageModel:
 def learn_languages(
     docs: DataFrame, sample: int = 500, clusters: int = 4, least: float = 0.1
 ) -> LanguageModel:
-    """Fit on labelled rows (doc_id, text, lang).
+    """Fit on labelled rows (text, lang).
 
     N-gram weights come from the document counts over all rows. Centroids come
-    from at most ``sample`` texts of each language, clustered by language on
+    from at most ``sample`` different texts of each language, clustered by language on
     the executors; only the centroids and usual cosines reach the session. Rows with a null text
     or lang are left out.
     """
-    docs = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    docs = docs.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("_key"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, found = 0, np.zeros(DIMENSIONS, np.int64)
@@ -161,10 +161,11 @@ def learn_languages(
         slots, cosines = usual_cosines(group["text"].tolist(), weights, clusters)
         return pd.DataFrame([(group["lang"].iloc[0], c.tolist(), slots, cosines) for c in found], columns=["lang", "centroid", "slots", "cosines"])
 
-    chosen = bounded_sample(docs.select("doc_id", "lang"), "doc_id", sample, "lang").select("doc_id")
-    # at most `sample` ids for each language
+    different = stored(docs.select("_key", "lang").distinct(), "labelled-texts")
+    chosen = bounded_sample(different, "_key", sample, "lang").select("_key", "lang")
+    # at most `sample` texts for each language
     learned = (
-        docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+        docs.join(F.broadcast(chosen), ["_key", "lang"], "left_semi").dropDuplicates(["_key", "lang"])
         .groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, slots array<double>, cosines array<double>")
         .toPandas().sort_values("lang", kind="stable")
     )

@@ -51,6 +51,16 @@ def test_unknown_languages_are_rejected_at_any_length(spark, sf001):
         assert sum(accepted) >= 0.97 * len(known), words
 
 
+def test_languages_are_learned_from_rows_without_or_with_repeated_ids(spark):
+    rng = random.Random(2)
+    made_up = {"aa": "the of and ing er tion", "bb": "der die und ung ver ein"}
+    rows = [(None if lang == "aa" else 7, " ".join(rng.choices(words.split(), k=30)), lang) for lang, words in made_up.items() for _ in range(40)]
+    rows += [(8, "ein ein", "bb")] * 2000
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=20)
+    found = model.predict(["the of the and tion", "und die ver der"]).to_pylist()
+    assert [(f["lang"], f["accepted"]) for f in found] == [("aa", True), ("bb", True)]
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     labels = spark.read.parquet(table_path(sf001, "labels"))
     rows = document_quality(spark, sf001).join(labels, "doc_id").where("held_out").select("predicted", "quality").collect()
