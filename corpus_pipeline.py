@@ -7,6 +7,7 @@ before has written.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +34,21 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and documents without an id."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group: that with the smallest id, and of several the first stored.
+
+    Rows are told apart by file and place, so ids may be missing or repeated.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    try:
+        docs.select(place)
+    except AnalysisException:  # not read from files
+        docs = stored(docs, "documents")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), place.alias("place"))
+    rows = near_duplicates(docs.select(order.alias("doc_id"), "text"))
+    copies = rows.where("doc_id <> component_id").select("doc_id.place.*")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    match = (F.col("_file") == F.col("file_path")) & (F.col("_row") == F.col("row_index"))
+    return placed.join(copies, match, "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import random
 
 import xxhash
 
+from corpus_pipeline import keep_one_of_near_duplicates
+from tablecraft.llm.common import stored
 from tablecraft.llm.components import connected_components
 from tablecraft.llm.simhash import fingerprint, fingerprint_links, near_duplicates
 
@@ -73,3 +75,13 @@ def test_groups_with_copies_nulls_and_repeated_rows(spark):
     assert {r["doc_id"]: r["component_id"] for r in found if r["doc_id"] is not None} == expected
     assert {r["component_id"] for r in found if r["doc_id"] is None} == {4, None}
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(50)) for name in "abcd"}
+    rows = [(1, "a"), (1, "a"), (2, "a"), (None, "b"), (None, "b"), (3, "c"), (4, "c"), (4, "d"), (None, "d")]
+    docs = spark.createDataFrame([(i, texts[t], t) for i, t in rows], "doc_id long, text string, source string")
+    for given in (docs, stored(docs.repartition(3), "near-duplicates-test")):
+        kept = keep_one_of_near_duplicates(spark, given, "")
+        assert kept.columns == docs.columns
+        assert sorted((r["source"], r["doc_id"]) for r in kept.collect()) == [("a", 1), ("b", None), ("c", 3), ("d", 4)]
