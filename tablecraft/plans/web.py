@@ -209,9 +209,12 @@ class DateList:
         step = datelist_step(prev, acts, self.keys, day, self.list_col, "date", self.newest_first)
         write_period(_typed(step, self.schema), table, "date", day)
 
-    def load_days(self, hits: DataFrame, register: DataFrame | None, table: str, days: list[dt.date]) -> None:
-        """Write the states of consecutive days at once, from all hits since the start of the month."""
-        state = self.backfill(hits, register, days[-1]).drop("date")
+    def load_days(self, spark: SparkSession, hits: DataFrame, register: DataFrame | None, table: str, days: list[dt.date]) -> None:
+        """Write the states of consecutive days at once, from their hits and the stored state of the day before."""
+        prev = read_partition(spark, table, "date", days[0] - dt.timedelta(days=1), self.schema)
+        acts = prev.select(*self.keys, F.explode(self.list_col).alias("event_date")).unionByName(
+            self.activity(hits, register).select(*self.keys, "event_date"))
+        state = datelist_backfill(acts, self.keys, "event_date", dt.date(1000, 1, 1), days[-1], self.list_col, "date", self.newest_first).drop("date")
         daily = state.withColumn("date", F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1]))))
         listed = daily.withColumn(self.list_col, F.filter(self.list_col, lambda d: d <= F.col("date")))
         write_partitions(_typed(listed.where(F.size(self.list_col) > 0), self.schema), table, ["date"], rebalance=True)
@@ -598,19 +601,20 @@ def refresh_day(spark: SparkSession, root: str, base: str, day: dt.date) -> Data
 
     A day is loaded when its stored digest equals that of the raw tables. The
     loads start at the first day for which it doesn't: a new day, one that
-    gained late hits, or one whose hits' devices were registered since. A single
-    day extends the state of the day before; several days are built in one pass
-    over the month's hits. Without changes nothing is loaded. The five tables are
+    gained late hits, or one whose hits' devices were registered since, in
+    whatever month. They extend the stored state of the day before; several days
+    are built in one pass over their hits. Without changes nothing is loaded. The five tables are
     loaded as concurrent Spark jobs from a pool of driver threads. Digests are
     stored last, so a run that stopped is done again.
     """
     hits_table, loaded = f"{base}/hits", f"{base}/days_loaded"
     start = day.replace(day=1)
-    days = days_between(start, day)
-    hits = activity_hits(read_table(spark, root, "web_events"), start, day)
+    stored = {r["day"]: r["digest"] for r in read_stored(spark, loaded, DAYS_LOADED).collect()}  # a row per day
+    first = min([start, *stored])
+    days = days_between(first, day)
+    hits = activity_hits(read_table(spark, root, "web_events"), first, day)
     register = stage_register(spark, root, base, renew=True)
     digests = day_digests(hits, register, days)
-    stored = {r["day"]: r["digest"] for r in read_stored(spark, loaded, DAYS_LOADED).where(F.col("day") >= start).collect()}  # a row per day
     todo = next((days[i:] for i, d in enumerate(days) if stored.get(d) != digests[d]), [])
     if todo:
         write_partitions(hits.where(F.col("event_date") >= todo[0]), hits_table, ["event_date"], rebalance=True)
@@ -623,16 +627,21 @@ def refresh_day(spark: SparkSession, root: str, base: str, day: dt.date) -> Data
             lambda: load_host_reduced_day(spark, hits_table, f"{base}/host_activity_reduced", day),
         ]
     elif todo:
-        month = hits_between(spark, hits_table, start, day)
+        fresh = hits_between(spark, hits_table, todo[0], day)
         loads = [
-            lambda: USERS.load_days(month, None, f"{base}/users_cumulated", todo),
-            lambda: DEVICES.load_days(month, register, f"{base}/user_devices_cumulated", todo),
-            lambda: HOSTS.load_days(month, None, f"{base}/hosts_cumulated", todo),
-            lambda: write_period(array_metrics_backfill(month, start, day), f"{base}/array_metrics", "month_start", start),
-            lambda: write_period(host_reduced_backfill(month, start, day), f"{base}/host_activity_reduced", "month", start),
+            lambda: USERS.load_days(spark, fresh, None, f"{base}/users_cumulated", todo),
+            lambda: DEVICES.load_days(spark, fresh, register, f"{base}/user_devices_cumulated", todo),
+            lambda: HOSTS.load_days(spark, fresh, None, f"{base}/hosts_cumulated", todo),
         ]
+        last_days = {d.replace(day=1): d for d in todo}
+        for month, last in last_days.items():
+            whole = hits_between(spark, hits_table, month, last)
+            loads += [
+                lambda m=month, d=last, h=whole: write_period(array_metrics_backfill(h, m, d), f"{base}/array_metrics", "month_start", m),
+                lambda m=month, d=last, h=whole: write_period(host_reduced_backfill(h, m, d), f"{base}/host_activity_reduced", "month", m),
+            ]
     if todo:
-        with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        with ThreadPoolExecutor(max_workers=5) as pool:
             running = [pool.submit(load) for load in loads]
             wait(running)
         for done in running:

@@ -44,6 +44,26 @@ def test_refresh_takes_in_new_hits_late_hits_and_new_devices(spark, sf0001):
     assert _rows(read_stored(spark, f"{base}/host_activity_reduced", web.HOST_ACTIVITY_REDUCED)) == _rows(web.host_reduced_backfill(clean, web.MONTH_START, day))
 
 
+def test_refresh_takes_in_late_hits_of_the_month_before(spark, sf0001):
+    root, base = new_warehouse(spark, "source"), new_warehouse(spark, "refresh")
+    path = table_path(root, "web_events")
+    some = read_table(spark, sf0001, "web_events").where("user_id is not null").limit(5)
+    on = lambda day: some.withColumn("event_time", F.lit(f"{day} 10:00:00"))
+    read_table(spark, sf0001, "devices").write.parquet(table_path(root, "devices"))
+    on("2023-01-30").write.parquet(path)
+    web.refresh_day(spark, root, base, dt.date(2023, 1, 30)).collect()
+    on("2023-01-31").union(on("2023-02-02")).write.mode("append").parquet(path)
+    end = dt.date(2023, 2, 2)
+    web.refresh_day(spark, root, base, end).collect()
+    clean = web.parsed_hits(spark.read.parquet(path))
+    for model, name in ((web.USERS, "users_cumulated"), (web.DEVICES, "user_devices_cumulated"), (web.HOSTS, "hosts_cumulated")):
+        register = web.dedup_devices(read_table(spark, root, "devices"))
+        for day in (dt.date(2023, 1, 31), end):
+            assert _rows(read_partition(spark, f"{base}/{name}", "date", day, model.schema)) == _rows(model.backfill(clean, register, day))
+    months = [web.array_metrics_backfill(clean, web.MONTH_START, web.MONTH_END), web.array_metrics_backfill(clean, dt.date(2023, 2, 1), end)]
+    assert _rows(read_stored(spark, f"{base}/array_metrics", web.ARRAY_METRICS)) == _rows(months[0].union(months[1]))
+
+
 def test_stream_reads_a_table_of_many_files(spark, sf0001):
     root = new_warehouse(spark, "source")
     hits = read_table(spark, sf0001, "web_events")
