@@ -156,5 +156,6 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     digest = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
     found = stored(runs_of(docs.select(digest, "text")), "runs")
-    rows = docs.select("doc_id", "text", digest).join(found, "digest", "left")
+    # runs grow with the documents, so they are never broadcast
+    rows = docs.select("doc_id", "text", digest).join(found.hint("merge"), "digest", "left")
     return rows.select("doc_id", F.coalesce("runs", F.array().cast(RUNS)).alias("runs"), collapse("text", "runs").alias("collapsed"))
