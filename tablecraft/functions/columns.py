@@ -133,6 +133,11 @@ def mask_bits(mask: str | Column, width: int = 32) -> Column:
     return F.lpad(F.bin(_col(mask)), width, "0")
 
 
+def row_digest(*columns: str) -> Column:
+    """SHA-256 of a row's values, nulls included, as 32 bytes."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256))
+
+
 def json_object(**members: Column) -> Column:
     """A JSON object text with the given members; NULL members are written as null."""
     return F.to_json(

@@ -19,6 +19,7 @@ from tablecraft.operators.checks import domain_violations, key_violations
 from tablecraft.operators.cumulative import CumulativeSpec, cumulative_backfill
 from tablecraft.operators.dedup import deduplicate, duplicate_keys, first_rows_sql
 from tablecraft.operators.facts import build_fact, flag_counts, orphans
+from tablecraft.operators.form import form_before
 from tablecraft.operators.scd import scd2_backfill
 from tablecraft.plans.players import LAST_SEASON, SCORING_CUTOFFS
 from tablecraft.sources.schemas import BOX_SCORE_STATS, GAME_DETAILS, TEAMS, table_schema
@@ -204,6 +205,13 @@ def team_season_standings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def player_form_before_game(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's points in earlier games, going into each game they have a line in."""
+    lines = read_table(spark, root, "game_details").groupBy("player_id", "game_id").agg(F.max("pts").alias("points"))
+    games = read_table(spark, root, "games").select("game_id", F.col("game_date_est").alias("game_date"), "season")
+    return form_before(lines.join(games, "game_id"))
+
+
 def start_position_violations(spark: SparkSession, root: str) -> DataFrame:
     """Start positions other than F, C, G or NULL in the raw box scores."""
     return domain_violations(read_table(spark, root, "game_details"), "start_position", START_POSITIONS)
@@ -316,6 +324,18 @@ select start_position, count(*) as row_count from game_details
 where start_position is not null and start_position not in ('F', 'C', 'G') group by 1
 """
 
+FORM_SQL = """
+with played as (select d.player_id, d.game_id, g.game_date_est as game_date, g.season, max(d.pts) as points
+                from game_details d join games g using (game_id) group by all),
+     earlier as (select p.player_id, p.game_id, e.points, e.season = p.season as same_season, p.game_date - e.game_date as days,
+                        row_number() over (partition by p.player_id, p.game_id order by e.game_date desc, e.game_id desc) as back
+                 from played p join played e on e.player_id = p.player_id and e.game_date < p.game_date and e.points is not null)
+select p.player_id, p.game_id, p.game_date, p.season, min(days)::int as days_since_played,
+       count(points) filter (where same_season) as season_games, avg(points) filter (where same_season) as season_avg_pts,
+       avg(points) filter (where back <= 5) as last5_avg_pts
+from (select player_id, game_id, game_date, season from played) p left join earlier using (player_id, game_id) group by all
+"""
+
 ORPHAN_LINES_SQL = """
 select game_id, count(*) as line_count from game_details d
 where not exists (select 1 from games g where g.game_id = d.game_id) group by 1

@@ -98,12 +98,12 @@ def _typed(df: DataFrame, schema: StructType) -> DataFrame:
 # ---------------------------------------------------------------- hits
 
 
-def parsed_hits(raw: DataFrame) -> DataFrame:
-    """Valid raw hits with the time parsed and its day; repeats kept."""
+def parsed_hits(raw: DataFrame, *more: str) -> DataFrame:
+    """Valid raw hits with the time parsed and its day, and columns named in ``more``; repeats kept."""
     ts = parse_event_time("event_time")
     return (
         raw.where(valid_event_time("event_time"))
-        .select("url", "referrer", "user_id", "device_id", "host", ts.alias("event_time"))
+        .select("url", "referrer", "user_id", "device_id", "host", ts.alias("event_time"), *more)
         .withColumn("event_date", F.to_date("event_time"))
     )
 

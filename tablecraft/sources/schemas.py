@@ -10,6 +10,7 @@ import re
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -31,6 +32,7 @@ _TYPES: dict[str, DataType] = {
     "float": FloatType(),
     "double": DoubleType(),
     "boolean": BooleanType(),
+    "binary": BinaryType(),
     "date": DateType(),
     "timestamp_ntz": TimestampNTZType(),
     "decimal(38,0)": DecimalType(38, 0),
@@ -106,6 +108,14 @@ ACTIVITY_HITS = table_schema(
     "user_id decimal(38,0), device_id decimal(38,0), host string, event_time timestamp_ntz, event_date date"
 )
 
+RAW_HIT_COLUMNS = WEB_EVENTS.fieldNames()
+
+# Hits that a stream has stored once each: by day and batch, with a digest of the raw row.
+STORED_HITS = table_schema(
+    "url string, referrer string, user_id decimal(38,0), device_id decimal(38,0), host string, "
+    "event_time timestamp_ntz, row binary, event_date date, batch bigint"
+)
+
 SOURCES = {
     "teams": TEAMS,
     "games": GAMES,

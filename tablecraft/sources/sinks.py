@@ -13,6 +13,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -114,10 +115,18 @@ def read_partition(
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A whole partitioned table read back with its declared column order and types."""
+    """A whole partitioned table read back with its declared column order and types.
+
+    A partitioned write without rows leaves no data files; such a table is empty.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 

@@ -19,11 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablecraft.functions.columns import parse_event_time, valid_event_time
-from tablecraft.sources.schemas import HITS, WEB_EVENTS
-from tablecraft.sources.sinks import new_warehouse, path_exists, read_stored, written_partitions
-
-RAW_COLUMNS = WEB_EVENTS.fieldNames()
+from tablecraft.functions.columns import parse_event_time, row_digest, valid_event_time
+from tablecraft.sources.schemas import HITS, RAW_HIT_COLUMNS, WEB_EVENTS
+from tablecraft.sources.sinks import new_warehouse, partition_path, path_exists, read_stored, written_partitions
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -41,8 +39,7 @@ def hit_stream(spark: SparkSession, folder: str, glob: str = "web_events*.parque
 
 def _distinct_hits(raw: DataFrame) -> DataFrame:
     """Valid hits parsed, each distinct raw row once."""
-    row = F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"})
-    hits = raw.where(valid_event_time("event_time")).withColumn("_row", F.unhex(F.sha2(row, 256)))
+    hits = raw.where(valid_event_time("event_time")).withColumn("_row", row_digest(*RAW_HIT_COLUMNS))
     return (
         hits.withColumn("event_time", parse_event_time("event_time"))
         .withColumn("event_date", F.to_date("event_time"))
@@ -50,17 +47,17 @@ def _distinct_hits(raw: DataFrame) -> DataFrame:
     )
 
 
-def _run(query: StreamingQuery) -> None:
+def run_until_done(query: StreamingQuery) -> list[dict]:
+    """Wait until a stream has caught up; return its latest progress reports."""
     query.awaitTermination()
     if query.exception():
         raise query.exception()
+    return query.recentProgress
 
 
 def _log_batches(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_batch").parquet(path))
+        batch.write.mode("overwrite").parquet(partition_path(path, "_batch", batch_id))  # a file even without rows
     return write
 
 
@@ -118,8 +115,8 @@ def ingest_stream(
     q2 = (bad.writeStream.format("parquet")
           .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trigger).start(quarantine_table))
     if run_until_caught_up:
-        _run(q1)
-        _run(q2)
+        run_until_done(q1)
+        run_until_done(q2)
     return [q1, q2]
 
 
@@ -138,7 +135,7 @@ def user_days_stream(spark: SparkSession, folder: str, log_table: str, checkpoin
     q = (days.writeStream.outputMode("update").foreachBatch(_log_batches(log_table))
          .option("checkpointLocation", checkpoint).trigger(**trigger).start())
     if run_until_caught_up:
-        _run(q)
+        run_until_done(q)
     return q
 
 
@@ -171,8 +168,8 @@ def host_counts_stream(spark: SparkSession, folder: str, hits_log: str, visitors
     q2 = (visitors.writeStream.outputMode("update").foreachBatch(_log_batches(visitors_log))
           .option("checkpointLocation", f"{checkpoint}/visitors").trigger(**trigger).start())
     if run_until_caught_up:
-        _run(q1)
-        _run(q2)
+        run_until_done(q1)
+        run_until_done(q2)
     return [q1, q2]
 
 
