@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+#: Spark's conditions for a table without data files; the second is that of tables written by a stream.
+NO_FILES = ("UNABLE_TO_INFER_SCHEMA", "_LEGACY_ERROR_TEMP_1134")
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder the session checkpoints to, where jobs keep their tables.
 
@@ -124,7 +128,7 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     try:
         df = spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+        if error.getCondition() not in NO_FILES:
             raise
         return spark.createDataFrame([], schema)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
