@@ -198,3 +198,39 @@ def separation(links: DataFrame, member: str, context: str, start) -> DataFrame:
         latest = links.join(shared, context).select(member).distinct().join(reached, member, "left_anti")
         distance += 1
     return members.join(stored.parquet(table), member, "left")
+
+
+def importance(links: DataFrame, member: str, context: str, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """Weight of each member in the network of shared contexts: members who often meet important ones are important.
+
+    Two members are linked as often as they share a context. Each passes its
+    weight on in proportion to its links, and a rest is spread over all. Weight
+    travels through the contexts, not over pairs of members, so a step costs as
+    much as there are rows in ``links``. Steps end when no weight changes by
+    more than ``tolerance`` of itself; each is stored before the next.
+    """
+    spark, base = links.sparkSession, new_warehouse(links.sparkSession, "importance")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    links = stored(links.select(member, context).distinct(), "links")
+    sizes = links.groupBy(context).agg((F.count(F.lit(1)) - 1).alias("_others"))
+    members = stored(links.join(sizes, context).groupBy(member).agg(F.sum("_others").alias("_links"), F.count(F.lit(1)).alias("_contexts")), "members")
+    count = members.count()
+    weights, change, step = members.withColumn("importance", F.lit(1.0 / max(count, 1))), 1.0, 0
+    while count and change > tolerance:
+        alone = weights.where("_links = 0").agg(F.coalesce(F.sum("importance"), F.lit(0.0))).first()[0]
+        share = weights.where("_links > 0").select(member, (F.col("importance") / F.col("_links")).alias("_share"))
+        passed = links.join(share, member).groupBy(context).agg(F.sum("_share").alias("_passed"))
+        received = links.join(passed, context).groupBy(member).agg(F.sum("_passed").alias("_received"))
+        own = F.when(F.col("_links") > 0, F.col("_contexts") * F.col("importance") / F.col("_links"))  # what came back from the member itself
+        new = (1 - damping) / count + damping * (F.coalesce(F.col("_received") - own, F.lit(0.0)) + alone / count)
+        step += 1
+        weights = stored(
+            weights.join(received, member, "left").select(member, "_links", "_contexts", new.alias("importance"), F.abs(new / F.col("importance") - 1).alias("_change")),
+            f"step{step}",
+        )
+        change = weights.agg(F.max("_change")).first()[0]
+    return weights.select(member, "importance")

@@ -27,6 +27,7 @@ from tablecraft.operators.cumulative import (
     unnest_history,
 )
 from tablecraft.operators.dedup import deduplicate
+from tablecraft.operators.revisions import believed_runs, load_reports
 from tablecraft.operators.scd import change_streaks, scd2_as_of, scd2_backfill, scd2_changes, scd2_expand, scd2_step
 from tablecraft.sources.sinks import (
     new_warehouse,
@@ -78,6 +79,7 @@ PLAYERS_SCD = table_schema(
 )
 
 SCD_KEYS = ["player_name"]
+KNOWN_RUNS = table_schema("player_name string, level int, start int, end int, known_from int")
 SCD_TRACKED = ["scoring_class", "is_active"]
 SCD_BOUNDS = {"start": "start_season", "end": "end_season", "current": "current_season"}
 
@@ -291,8 +293,43 @@ def players_scd_yearly_load(spark: SparkSession, root: str) -> DataFrame:
     return read_partition(spark, scd_table, "current_season", LAST_SEASON, PLAYERS_SCD)
 
 
+def players_history_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of each player's scoring class, with the years in which they were believed to hold.
+
+    A season row counts as reported up to two years late, by its number of games.
+    """
+    rows = read_table(spark, root, "player_seasons")
+    level = sum((F.coalesce(F.col("pts") > cutoff, F.lit(False)).cast("int") for cutoff, _ in SCORING_CUTOFFS), F.lit(0))
+    known = (F.col("season") + F.coalesce(F.col("gp") % 3, F.lit(0))).cast("int")
+    reports = rows.select("player_name", F.col("season").alias("period"), level.alias("level"), known.alias("known"))
+    base = new_warehouse(spark, "players_as_known")
+    reports = rows_by_period(reports.groupBy("player_name", "period", "known").agg(F.max("level").alias("level")), f"{base}/reports", "known")
+    first, last = reports.agg(F.min("known"), F.max("known")).first()
+    years = range(first, last + 1) if first is not None else []
+    table = f"{base}/runs"
+    run_periods(spark, table, "as_of", years, lambda y: load_reports(spark, table, KNOWN_RUNS, reports.where(F.col("known") == y), y))
+    names = F.array(F.lit("bad"), *[F.lit(name) for _, name in reversed(SCORING_CUTOFFS)])
+    return believed_runs(spark, table, KNOWN_RUNS, last or 0).select(
+        "player_name", F.get(names, F.col("level")).alias("scoring_class"),
+        F.col("start").alias("start_season"), F.col("end").alias("end_season"), "known_from", "known_to",
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+AS_KNOWN_SQL = """
+with reports as (select player_name, season, coalesce(pts, 0) as pts, season + coalesce(gp % 3, 0) as known from player_seasons),
+     years as (select unnest(range((select min(known) from reports), (select max(known) + 1 from reports))) as k),
+     classes as (select player_name, k, season, case when max(pts) > 20 then 'star' when max(pts) > 15 then 'good' when max(pts) > 10 then 'average' else 'bad' end as scoring_class
+                 from reports join years on known <= k group by all),
+     numbered as (select *, season - row_number() over (partition by player_name, k, scoring_class order by season) as n from classes),
+     runs as (select player_name, scoring_class, min(season) as start_season, max(season) as end_season, k from numbered group by player_name, scoring_class, k, n),
+     spans as (select *, k - row_number() over (partition by player_name, scoring_class, start_season, end_season order by k) as n from runs)
+select player_name, scoring_class, start_season, end_season, min(k)::int as known_from,
+       case when max(k) < (select max(k) from years) then max(k) end::int as known_to
+from spans group by player_name, scoring_class, start_season, end_season, n
+"""
+
 FIRST_SEASON_SQL = """
 select player_name, min(season) as first_season from player_seasons group by player_name
 """
