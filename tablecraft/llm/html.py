@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -60,6 +60,8 @@ STOP_WORDS = frozenset(
     "al como con del el ella lo los las más no o para pero por se son su una y".split()
 )
 SHORT, LONG = 70, 200
+#: Scripts that say in one character what others need about three for.
+DENSE = re.compile("[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")
 
 
 @lru_cache(maxsize=4096)
@@ -97,6 +99,8 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
     page = UNSEEN.sub(" ", COMMENT.sub("", page))
     blocks: list[tuple[str, int, str, int]] = []
     stack: list[tuple[str, str, bool, int]] = []
+    opened: defaultdict[str, list[int]] = defaultdict(list)  # places in the stack of the elements of each name
+    holders = [-1]  # and of those that others cannot reach across
     kinds = [""]  # of each aside, by its number; 0 is the rest of the page
     parts: list[str] = []
     linked: list[str] = []
@@ -114,6 +118,13 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
             if stack and stack[-1][2]:
                 linked.append(text)
 
+    def end(i: int) -> None:
+        for name, *_ in stack[i:]:
+            opened[name].pop()
+            if name in HOLDERS:
+                holders.pop()
+        del stack[i:]
+
     at = 0
     for tag in TAG.finditer(page):
         add(page[at:tag.start()])
@@ -126,27 +137,20 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
         if name == "br":
             add(" ")
         if tag[1]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
-                    if name not in BLOCK and stack[i][3] != (stack[i - 1][3] if i else 0):
-                        close()
-                    del stack[i:]
-                    break
-                if name not in BLOCK and stack[i][0] in HOLDERS:
-                    break
+            i = opened[name][-1] if opened[name] else -1
+            if i > (-1 if name in BLOCK else holders[-1]):
+                if name not in BLOCK and stack[i][3] != (stack[i - 1][3] if i else 0):
+                    close()
+                end(i)
             continue
         if name in VOID:
             continue
         if name in BLOCK:
-            ends = ENDS_ITSELF.get(name, "p").split()
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in ends:
-                    del stack[i:]
-                    break
-                if stack[i][0] in HOLDERS:
-                    break
+            i = max((opened[n][-1] for n in ENDS_ITSELF.get(name, "p").split() if opened[n]), default=-1)
+            if i >= max(holders[-1], 0):
+                end(i)
         if name == "body":
-            stack.clear()
+            end(0)
         _, place, link, aside = stack[-1] if stack else ("", "open", False, 0)
         if place != "hidden" and name not in ("html", "body"):
             kind = _aside_kind(name, attributes, place != "open")
@@ -165,6 +169,9 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
                     aside = len(kinds) - 1
             elif place == "in" and name in HEADINGS:
                 place = "heading"
+        opened[name].append(len(stack))
+        if name in HOLDERS:
+            holders.append(len(stack))
         stack.append((name, place, link or name == "a", aside))
     add(page[at:])
     close()
@@ -180,33 +187,44 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
     return [(text, linked, place if not aside or aside in misnamed else "aside") for text, linked, place, aside in blocks]
 
 
+def _stop_words(text: str) -> tuple[int, int]:
+    """Number of stop words and of all words."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words), len(words)
+
+
 def label_blocks(blocks: list[tuple[str, int, str]]) -> list[bool]:
     """Whether each block belongs to the main text.
 
     Standing in an article or main element is one sign among others: such a
     block may hold more links and fewer stop words, and its short neighbours
-    count as one text with it.
+    count as one text with it. Blocks of middle length need as many stop words
+    as text usually has; where the page's language has few or none of the list,
+    they need half of what the page has on average.
     """
     inside = [place in ("in", "heading") for _, _, place in blocks]
+    sizes = [len(text) + 2 * len(DENSE.findall(text)) for text, _, _ in blocks]
+    counts = [_stop_words(text) for (text, linked, place), size in zip(blocks, sizes) if size >= SHORT and place != "aside" and linked <= len(text) / 3]
+    usual = sum(n for n, _ in counts) / max(1, sum(n for _, n in counts))
+    needed = 0.3 if usual >= 0.25 else usual / 2
     labels: list[bool | None] = []
-    for (text, linked, place), marked in zip(blocks, inside):
+    for (text, linked, place), marked, size in zip(blocks, inside, sizes):
         if place == "aside":
             labels.append(False)
         elif linked > len(text) / (2 if marked else 3):
             labels.append(None if place == "heading" else False)
-        elif len(text) < SHORT or len(text) >= LONG:
-            labels.append(len(text) >= LONG or None)
+        elif size < SHORT or size >= LONG:
+            labels.append(size >= LONG or None)
         else:
-            words = text.lower().split()
-            stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-            labels.append(stops >= (0.15 if marked else 0.3) or None)
+            stops, words = _stop_words(text)
+            labels.append(stops / words >= (min(0.15, needed) if marked else needed) or None)
     decided = [i for i, label in enumerate(labels) if label is not None]
     # adverts and the like interrupt an article, but say nothing about the text around them
     judged = [i for i in decided if blocks[i][2] != "aside"]
     runs: Counter[int] = Counter()
     for i, label in enumerate(labels):
         if label is None and inside[i]:
-            runs[bisect(judged, i)] += len(blocks[i][0])
+            runs[bisect(judged, i)] += sizes[i]
     any_good = any(labels)
     out = []
     for i, label in enumerate(labels):

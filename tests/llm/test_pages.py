@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 from tablecraft.llm import warc
 from tablecraft.llm.html import extract_text, main_text
@@ -99,3 +100,30 @@ def test_main_text_of_odd_pages(spark):
     assert [found[i] for i in (0, 1, 4)] == ["", "", ""]
     assert found[5] == "deep" and found[6] == ("word " * 50_000).strip()
     assert rows.limit(0).select(main_text("html")).count() == 0
+
+
+def test_short_paragraphs_in_any_language_without_an_article():
+    # made-up stories of six short paragraphs between two bars of links
+    sentences = {
+        "ru": "Вчера вечером жители посёлка собрались у реки и долго спорили о новом мосте",
+        "zh": "昨天晚上村民们聚集在河边长时间讨论新桥的位置以及明年春天开工的计划",
+        "ar": "اجتمع سكان القرية مساء أمس قرب النهر وناقشوا طويلا مكان الجسر الجديد قبل الشتاء",
+        "it": "Ieri sera gli abitanti si sono riuniti vicino al fiume per discutere il nuovo ponte",
+        "en": "Last night the people of the village met at the river and talked about the bridge",
+    }
+    for text in sentences.values():
+        story = [f"{text} {n}." for n in range(6)]
+        bar = "<div>" + "".join(f"<a href='/{n}'>{text[:12]} {n}</a> " for n in range(8)) + "</div>"
+        page = f"<html><body>{bar}<div>" + "".join(f"<p>{p}</p>" for p in story) + f"</div>{bar}</body></html>"
+        assert extract_text(page) == " ".join(story)
+
+
+def test_time_grows_with_the_number_of_unmatched_tags():
+    def seconds(count: int) -> float:
+        page = "<b><div>" + "<i>" * count + "text</b><h2></u>" * count
+        start = time.perf_counter()
+        extract_text(page)
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 40 * seconds(4000)
