@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.columns import parse_event_time, row_digest, valid_event_time
 from tablecraft.operators.visits import merge_visits, visit_slots
 from tablecraft.sources.schemas import RAW_HIT_COLUMNS, STORED_HITS
-from tablecraft.sources.sinks import new_warehouse, partition_path, read_stored
+from tablecraft.sources.sinks import new_warehouse, partition_path, read_stored, write_partitions
 from tablecraft.streaming.hits import hit_stream, run_until_done
 
 #: Ranges of time that stored hits are looked up in, at most, for one batch.
@@ -51,8 +51,7 @@ def store_new(table: str, then: Callable[[DataFrame, int], None] | None = None)
         stored = read_stored(spark, table, STORED_HITS)
         earlier = stored.where(_near(batch) & (F.col("batch") < batch_id)).select("event_date", "row")
         new = batch.join(earlier, ["event_date", "row"], "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date", "batch").parquet(table))
+        write_partitions(new, table, ["event_date", "batch"], rebalance=True)
         batch.unpersist()
         if then:
             then(read_stored(spark, table, STORED_HITS).where(F.col("batch") == batch_id), batch_id)
