@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,7 @@ from tablecraft.operators.reduced import (
 from tablecraft.sources.schemas import ACTIVITY_HITS, DEVICES as DEVICE_REGISTER, HITS, WEB_EVENTS, table_schema
 from tablecraft.sources.sinks import (
     new_warehouse,
+    partition_path,
     path_exists,
     read_partition,
     read_stored,
@@ -59,8 +61,10 @@ from tablecraft.sources.sinks import (
     write_partitions,
     write_period,
     write_table,
+    written_partitions,
 )
 from tablecraft.sources.tables import read_table
+from tablecraft.streaming.intake import take_new_files
 
 MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
@@ -81,7 +85,7 @@ HOST_ACTIVITY_REDUCED = table_schema(
     hit_array=ArrayType(IntegerType()), unique_visitors=ArrayType(IntegerType()), days=ArrayType(IntegerType()),
 )
 LOADS = table_schema("rows bigint, day date")
-DAYS_LOADED = table_schema("digest string, day date")
+REFRESHES = table_schema("since date, through date, hits_delivery bigint, devices_delivery bigint, run bigint")
 
 SITE_HITS = "site_hits"
 UNKNOWN_BROWSER = "NA"
@@ -239,13 +243,13 @@ def _month_hits(spark: SparkSession, root: str, base: str, through: dt.date = MO
     return hits_table
 
 
-def stage_register(spark: SparkSession, root: str, base: str, renew: bool = False) -> DataFrame:
+def stage_register(spark: SparkSession, root: str, base: str) -> DataFrame:
     """Reduce the device register to one row per device once, for every daily load to join.
 
-    A register whose write was stopped is written again; ``renew`` takes in new devices.
+    A register whose write was stopped is written again.
     """
     path = f"{base}/devices_register"
-    if renew or not path_exists(spark, f"{path}/_SUCCESS"):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         write_table(dedup_devices(read_table(spark, root, "devices")), path)
     return spark.read.schema(read_table(spark, root, "devices").schema).parquet(path)
 
@@ -580,73 +584,106 @@ def host_daily_unique_visitors_approx(spark: SparkSession, root: str, size: int
     )
 
 
-def day_digests(hits: DataFrame, register: DataFrame, days: list[dt.date]) -> dict[dt.date, str]:
-    """For each day, a digest of all hits up to it and of their devices' browsers.
+def take_hits(spark: SparkSession, root: str, base: str) -> str:
+    """Store the valid hits of new files by day and delivery; return their table."""
+    table = f"{base}/hits"
 
-    It changes from the first day on that gains a hit or whose device got a browser.
-    """
-    seen = hits.join(register.select("device_id", "browser_type"), "device_id", "left")
-    row = F.xxhash64("user_id", "host", "event_time", "browser_type").cast("decimal(20,0)")
-    found = {d: (n, total) for d, n, total in seen.groupBy("event_date").agg(F.count(F.lit(1)), F.sum(row)).collect()}  # a row per day
-    digests, count, total = {}, 0, 0
-    for day in days:
-        n, more = found.get(day, (0, 0))
-        count, total = count + n, total + int(more)
-        digests[day] = f"{count}:{total}"
-    return digests
+    def store(raw: DataFrame, delivery: int) -> None:
+        hits = parsed_hits(raw).select(*ACTIVITY_HITS.fieldNames(), F.lit(delivery).alias("delivery"))
+        write_partitions(hits, table, ["event_date", "delivery"], rebalance=True)
+
+    take_new_files(spark, root, "web_events", f"{base}/intake/hits", store)
+    if not path_exists(spark, table):
+        write_partitions(spark.createDataFrame([], ACTIVITY_HITS), table, ["event_date"])
+    return table
+
+
+def register_as_of(spark: SparkSession, base: str, delivery: int) -> DataFrame:
+    """The device register, one row per device, as it was after a delivery; empty before the first."""
+    if delivery < 0:
+        return spark.createDataFrame([], DEVICE_REGISTER)
+    return spark.read.schema(DEVICE_REGISTER).parquet(partition_path(f"{base}/registers", "delivery", delivery))
+
+
+def take_devices(spark: SparkSession, root: str, base: str) -> int:
+    """Add the devices of new files to the register; return the number of its last delivery, or -1."""
+
+    def store(devices: DataFrame, delivery: int) -> None:
+        known = register_as_of(devices.sparkSession, base, delivery - 1)
+        write_table(dedup_devices(known.unionByName(devices)), partition_path(f"{base}/registers", "delivery", delivery))
+
+    take_new_files(spark, root, "devices", f"{base}/intake/devices", store)
+    return max(map(int, written_partitions(spark, f"{base}/registers", "delivery")), default=-1)
+
+
+def last_deliveries(spark: SparkSession, hits_table: str, start: dt.date, end: dt.date) -> dict[dt.date, int]:
+    """For each stored day of a range, the last delivery with hits of it, read from folder names alone."""
+    days = [d for d in map(dt.date.fromisoformat, written_partitions(spark, hits_table, "event_date")) if start <= d <= end]
+    return {d: max(map(int, written_partitions(spark, partition_path(hits_table, "event_date", d), "delivery"))) for d in days}
+
+
+def first_renamed_day(hits: DataFrame, before: DataFrame, after: DataFrame) -> dt.date | None:
+    """First day with a hit of a device whose browser differs between two registers."""
+    same = (F.col("n.device_id") == F.col("o.device_id")) & F.col("n.browser_type").eqNullSafe(F.col("o.browser_type"))
+    renamed = after.alias("n").join(before.alias("o"), same, "left_anti").select("device_id")
+    return hits.where("user_id is not null").join(renamed, "device_id", "left_semi").agg(F.min("event_date")).first()[0]
 
 
 def refresh_day(spark: SparkSession, root: str, base: str, day: dt.date) -> DataFrame:
     """Run every daily activity load through ``day`` and report what each table holds.
 
-    A day is loaded when its stored digest equals that of the raw tables. The
-    loads start at the first day for which it doesn't: a new day, one that
-    gained late hits, or one whose hits' devices were registered since, in
-    whatever month. They extend the stored state of the day before; several days
-    are built in one pass over their hits. Without changes nothing is loaded. The five tables are
-    loaded as concurrent Spark jobs from a pool of driver threads. Digests are
-    stored last, so a run that stopped is done again.
+    Only files that came since the last call are read from the source. The
+    loads start at the first day that is new or gained hits, in whatever month;
+    those by browser also at the first day with hits of a device registered
+    since. They extend the stored state of the day before; several days are
+    built in one pass over their stored hits. Without new files or days nothing
+    is read or loaded. The tables are loaded as concurrent Spark jobs from a
+    pool of driver threads. What was loaded is noted last, so a run that stopped
+    is done again. Hits from before the month of the first call are left out.
     """
-    hits_table, loaded = f"{base}/hits", f"{base}/days_loaded"
-    start = day.replace(day=1)
-    stored = {r["day"]: r["digest"] for r in read_stored(spark, loaded, DAYS_LOADED).collect()}  # a row per day
-    first = min([start, *stored])
-    days = days_between(first, day)
-    hits = activity_hits(read_table(spark, root, "web_events"), first, day)
-    register = stage_register(spark, root, base, renew=True)
-    digests = day_digests(hits, register, days)
-    todo = next((days[i:] for i, d in enumerate(days) if stored.get(d) != digests[d]), [])
-    if todo:
-        write_partitions(hits.where(F.col("event_date") >= todo[0]), hits_table, ["event_date"], rebalance=True)
-    if len(todo) == 1:
-        loads = [
-            lambda: USERS.load_day(spark, hits_table, None, f"{base}/users_cumulated", day),
-            lambda: DEVICES.load_day(spark, hits_table, register, f"{base}/user_devices_cumulated", day),
-            lambda: HOSTS.load_day(spark, hits_table, None, f"{base}/hosts_cumulated", day),
-            lambda: load_array_metrics_day(spark, hits_table, f"{base}/array_metrics", day),
-            lambda: load_host_reduced_day(spark, hits_table, f"{base}/host_activity_reduced", day),
-        ]
-    elif todo:
-        fresh = hits_between(spark, hits_table, todo[0], day)
-        loads = [
-            lambda: USERS.load_days(spark, fresh, None, f"{base}/users_cumulated", todo),
-            lambda: DEVICES.load_days(spark, fresh, register, f"{base}/user_devices_cumulated", todo),
-            lambda: HOSTS.load_days(spark, fresh, None, f"{base}/hosts_cumulated", todo),
-        ]
-        last_days = {d.replace(day=1): d for d in todo}
-        for month, last in last_days.items():
-            whole = hits_between(spark, hits_table, month, last)
-            loads += [
-                lambda m=month, d=last, h=whole: write_period(array_metrics_backfill(h, m, d), f"{base}/array_metrics", "month_start", m),
-                lambda m=month, d=last, h=whole: write_period(host_reduced_backfill(h, m, d), f"{base}/host_activity_reduced", "month", m),
-            ]
-    if todo:
-        with ThreadPoolExecutor(max_workers=5) as pool:
-            running = [pool.submit(load) for load in loads]
-            wait(running)
-        for done in running:
-            done.result()
-        write_partitions(spark.createDataFrame([(digests[d], d) for d in todo], DAYS_LOADED), loaded, ["day"])
+    hits_table, register = take_hits(spark, root, base), take_devices(spark, root, base)
+    notes, start = f"{base}/refreshes", day.replace(day=1)
+    last = read_stored(spark, notes, REFRESHES).orderBy(F.desc("run")).first()
+    since, end = (min(start, last.since), max(day, last.through)) if last else (start, day)
+    delivered = last_deliveries(spark, hits_table, since, end)
+    if last and since == last.since:
+        late = [d for d, delivery in delivered.items() if delivery > last.hits_delivery]
+        first = min([last.through + dt.timedelta(days=1), *late])
+    else:
+        first = since
+    first_by_browser = first
+    if last and register != last.devices_delivery:
+        registers = (register_as_of(spark, base, n) for n in (last.devices_delivery, register))
+        first_by_browser = min(first, first_renamed_day(hits_between(spark, hits_table, since, end), *registers) or first)
+
+    loads = []
+    for model, name, begin in (
+        (USERS, "users_cumulated", first), (HOSTS, "hosts_cumulated", first), (DEVICES, "user_devices_cumulated", first_by_browser),
+    ):
+        devices = register_as_of(spark, base, register) if model is DEVICES else None
+        if begin == end:
+            loads.append(partial(model.load_day, spark, hits_table, devices, f"{base}/{name}", end))
+        elif begin < end:
+            hits = hits_between(spark, hits_table, begin, end)
+            loads.append(partial(model.load_days, spark, hits, devices, f"{base}/{name}", days_between(begin, end)))
+    if first == end:
+        loads.append(partial(load_array_metrics_day, spark, hits_table, f"{base}/array_metrics", end))
+        loads.append(partial(load_host_reduced_day, spark, hits_table, f"{base}/host_activity_reduced", end))
+    else:
+        for month, until in {d.replace(day=1): d for d in days_between(first, end)}.items():
+            hits = hits_between(spark, hits_table, month, until)
+            arrays, hosts = array_metrics_backfill(hits, month, until), host_reduced_backfill(hits, month, until)
+            loads.append(partial(write_period, arrays, f"{base}/array_metrics", "month_start", month))
+            loads.append(partial(write_period, hosts, f"{base}/host_activity_reduced", "month", month))
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        running = [pool.submit(load) for load in loads]
+        wait(running)
+    for done in running:
+        done.result()
+    if loads or register != last.devices_delivery:
+        newest = max([last.hits_delivery if last else -1, *delivered.values()])
+        note = (since, end, newest, register, last.run + 1 if last else 0)
+        write_partitions(spark.createDataFrame([note], REFRESHES), notes, ["run"])
     reports = [
         read_partition(spark, f"{base}/users_cumulated", "date", day, USERS_CUMULATED).select(F.lit("users_cumulated").alias("table_name")),
         read_partition(spark, f"{base}/user_devices_cumulated", "date", day, USER_DEVICES_CUMULATED).select(F.lit("user_devices_cumulated").alias("table_name")),

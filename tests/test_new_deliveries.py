@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import clock_minutes, valid_event_time
@@ -35,8 +36,9 @@ def test_refresh_takes_in_new_hits_late_hits_and_new_devices(spark, sf0001):
     web.refresh_day(spark, root, base, day).collect()
     for model, name in ((web.USERS, "users_cumulated"), (web.DEVICES, "user_devices_cumulated"), (web.HOSTS, "hosts_cumulated")):
         assert _rows(read_partition(spark, f"{base}/{name}", "date", day, model.schema)) == _rows(web.month_state(spark, sf0001, model, day))
-    again = {r["day"]: r["digest"] for r in read_stored(spark, f"{base}/days_loaded", web.DAYS_LOADED).collect()}
-    assert again == web.day_digests(web.parsed_hits(hits), web.dedup_devices(devices), sorted(again))
+    last = read_stored(spark, f"{base}/refreshes", web.REFRESHES).orderBy("run").tail(1)[0]
+    assert (last.since, last.through) == (web.MONTH_START, day)
+    assert _rows(web.register_as_of(spark, base, last.devices_delivery)) == _rows(web.dedup_devices(devices))
     clean = web.parsed_hits(hits)
     totals = web.reconcile_days(spark, base, day).collect()
     assert len(totals) == 3 and all(r.active_users == r.device_users and r.site_hits == r.host_hits > 0 for r in totals)
@@ -44,6 +46,39 @@ def test_refresh_takes_in_new_hits_late_hits_and_new_devices(spark, sf0001):
     assert _rows(read_stored(spark, f"{base}/host_activity_reduced", web.HOST_ACTIVITY_REDUCED)) == _rows(web.host_reduced_backfill(clean, web.MONTH_START, day))
 
 
+def test_refresh_reads_new_files_only(spark, sf0001, monkeypatch):
+    root, base, day = new_warehouse(spark, "source"), new_warehouse(spark, "refresh"), dt.date(2023, 1, 4)
+    hits = read_table(spark, sf0001, "web_events").where("event_time < '2023-01-05'")
+    late = F.pmod(F.xxhash64(*hits.columns), F.lit(4)) == 0
+    known = F.crc32(F.col("device_id").cast("string").cast("binary")) % 2 == 0
+    devices = read_table(spark, sf0001, "devices")
+    hits.where(~late).write.parquet(table_path(root, "web_events"))
+    devices.where(known).write.parquet(table_path(root, "devices"))
+    report = _rows(web.refresh_day(spark, root, base, day))
+
+    raw_rows, parse = [], web.parsed_hits
+    with monkeypatch.context() as patch:
+        for name in ("parsed_hits", "hits_between", "hits_of_day", "dedup_devices"):
+            patch.setattr(web, name, lambda *_: pytest.fail("read hits or devices again"))
+        assert _rows(web.refresh_day(spark, root, base, day)) == report
+
+    monkeypatch.setattr(web, "parsed_hits", lambda raw: raw_rows.append(raw.count()) or parse(raw))
+    hits.where(late).write.mode("append").parquet(table_path(root, "web_events"))
+    web.refresh_day(spark, root, base, day)
+    assert sum(raw_rows) == hits.where(late).count()
+    monkeypatch.undo()
+
+    # devices registered later change the lists by browser alone
+    with monkeypatch.context() as patch:
+        patch.setattr(web, "user_activity", lambda *_: pytest.fail("loaded users again"))
+        devices.where(~known).write.mode("append").parquet(table_path(root, "devices"))
+        web.refresh_day(spark, root, base, day)
+    for model, name in ((web.USERS, "users_cumulated"), (web.DEVICES, "user_devices_cumulated"), (web.HOSTS, "hosts_cumulated")):
+        for each in (web.MONTH_START, day):
+            assert _rows(read_partition(spark, f"{base}/{name}", "date", each, model.schema)) == _rows(web.month_state(spark, sf0001, model, each))
+    assert _rows(read_stored(spark, f"{base}/array_metrics", web.ARRAY_METRICS)) == _rows(web.array_metrics_backfill(parse(hits), web.MONTH_START, day))
+
+
 def test_refresh_takes_in_late_hits_of_the_month_before(spark, sf0001):
     root, base = new_warehouse(spark, "source"), new_warehouse(spark, "refresh")
     path = table_path(root, "web_events")
