@@ -2,9 +2,10 @@
 
 Texts reach Python in Arrow batches. A batch is cut at single spaces, which a
 byte-level BPE never merges across, and each different word is encoded once by
-the tokenizer library. What is already encoded stays in a bounded cache of the
-Python worker, so repeated words cost a lookup. Only token counts leave
-:func:`token_count`.
+the tokenizer library. What is already encoded stays in a cache of the Python
+worker, bounded in words and characters, so repeated words cost a lookup. Texts
+with very long words, such as those in scripts without spaces, are cut at safe
+places and encoded without the cache. Only token counts leave :func:`token_count`.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from tablecraft.sources.tables import table_path
 #: Bytes of text that one library call or one round of word lookups takes.
 BATCH_BYTES = 4 << 20
 PIECE_CHARS = 1 << 16
-#: Words a worker remembers before it drops all but the latest.
-CACHE_WORDS = 700_000
+#: Words, and characters in them, that a worker remembers before it drops all but the latest.
+CACHE_WORDS, CACHE_CHARS = 700_000, 32 << 20
+#: Bytes of the longest word worth remembering.
+WORD_BYTES = 256
 #: Stands between words that are encoded together.
 MARK = "\x01"
 
@@ -35,6 +38,8 @@ MARK = "\x01"
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 #: White space after another character: a byte-level BPE starts a new token there.
 SAFE_CUT = re.compile(r"(?<=\S)\s")
+#: Punctuation that ends a run of letters or digits, where such a tokenizer starts a new token too.
+STOPS = ",.;:!?،؛؟।、。，！？；："
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -42,11 +47,11 @@ def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def split_long(text: str, size: int = PIECE_CHARS) -> list[str]:
+def split_long(text: str, size: int = PIECE_CHARS, safe_cut: re.Pattern = SAFE_CUT) -> list[str]:
     """Cut a text into pieces of about ``size`` characters whose tokens add up to those of the whole text."""
     pieces, start = [], 0
     while len(text) - start > size:
-        cut = SAFE_CUT.search(text, start + size)
+        cut = safe_cut.search(text, start + size)
         if not cut:
             break
         pieces.append(text[start:cut.start()])
@@ -70,11 +75,15 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         before = repr(self.tokenizer.pre_tokenizer)
+        added = self.tokenizer.get_added_tokens_decoder().values()
         self.by_word = (
             self.tokenizer.normalizer is None
             and before.startswith("ByteLevel(") and "add_prefix_space=False" in before and "use_regex=True" in before
-            and not any(re.search(r"\s", t.content) or t.lstrip or t.rstrip for t in self.tokenizer.get_added_tokens_decoder().values())
+            and not any(re.search(r"\s", t.content) or t.lstrip or t.rstrip for t in added)
         )
+        # no cut may fall inside a special string
+        stops = "".join(c for c in STOPS if not any(c in t.content for t in added))
+        self.safe_cut = re.compile(rf"{SAFE_CUT.pattern}|(?<=[^\W_\U00010000-\U0010FFFF])[{re.escape(stops)}]") if stops else SAFE_CUT
         self.mark = self.tokenizer.encode(f" {MARK}", add_special_tokens=False).ids
         self.forget()
 
@@ -83,7 +92,7 @@ class WordEncoder:
         self.recent: list[list[str]] = [[], []]
         self.ids = np.zeros(1 << 20, np.uint32)
         self.starts = np.zeros(1 << 16, np.int64)
-        self.words = 0
+        self.words = self.chars = 0
 
     def _store(self, ids: np.ndarray, lengths: np.ndarray) -> range:
         """Append the ids of some words and return their numbers."""
@@ -110,6 +119,7 @@ class WordEncoder:
         self.forget()
         for known, words, stored in zip(self.known, recent, found):
             known.update(zip(words, self._store(*stored)))
+            self.chars += sum(map(len, words))
 
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and lengths of texts that are encoded as they are."""
@@ -127,6 +137,7 @@ class WordEncoder:
         numbers = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
         unseen = np.flatnonzero(numbers < 0)
         new = [words[i] for i in unseen]
+        self.chars += sum(map(len, new))
         joined = [w for w in new if MARK not in w] if spaced else []
         for i in range(0, len(joined), 4096):
             part = joined[i:i + 4096]
@@ -143,7 +154,7 @@ class WordEncoder:
         return numbers
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self.words > self.cache_words:
+        if self.words > self.cache_words or self.chars > CACHE_CHARS:
             self._keep_recent()
         parts = pc.split_pattern(texts, " ")
         edges = parts.offsets.to_numpy() - parts.offsets[0].as_py()
@@ -160,6 +171,21 @@ class WordEncoder:
         ids, lengths = self._look_up(np.where(first, number[0][code], number[1][code]))
         return ids, np.diff(np.concatenate([[0], np.cumsum(lengths)])[edges])
 
+    def _in_pieces(self, text: str) -> np.ndarray:
+        """Ids of one text, a few pieces at a time, as the library needs far more room for a token than its id."""
+        pieces = split_long(text, safe_cut=self.safe_cut) if self.by_word else [text]
+        step = max(1, BATCH_BYTES // PIECE_CHARS // 4)
+        return np.concatenate([self._whole(pieces[i:i + step])[0] for i in range(0, len(pieces), step)])
+
+    def _without_cache(self, texts: pa.Array) -> np.ndarray:
+        """Which texts are not encoded word by word: those with inner spaces or with a word too long to remember."""
+        if not self.by_word:
+            return np.ones(len(texts), bool)
+        parts = pc.split_pattern(texts, " ")
+        starts = parts.offsets.to_numpy()[:-1] - parts.offsets[0].as_py()
+        longest = np.maximum.reduceat(pc.binary_length(parts.flatten()).to_numpy(), starts)
+        return (longest > WORD_BYTES) | np.fromiter((bool(INNER_SPACE.search(t)) for t in texts.to_pylist()), bool, len(texts))
+
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield the joined ids and the number of ids per text, in order, for runs of texts of bounded bytes.
 
@@ -172,17 +198,14 @@ class WordEncoder:
             stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + self.batch_bytes)))
             run = texts.slice(start, stop - start)
             start = stop
-            odd = np.fromiter((not self.by_word or bool(INNER_SPACE.search(t)) for t in run.to_pylist()), bool, len(run))
-            if not odd.any():
-                yield self._by_word(run)
-                continue
-            for i, whole in enumerate(odd):
-                if whole:
-                    text = run[i].as_py()
-                    ids, lengths = self._whole(split_long(text) if self.by_word else [text])
-                    yield ids, np.array([lengths.sum()])
+            odd = self._without_cache(run)
+            edges = [0, *(np.flatnonzero(odd[1:] | odd[:-1]) + 1), len(run)]
+            for first, end in zip(edges, edges[1:]):
+                if odd[first]:
+                    ids = self._in_pieces(run[first].as_py())
+                    yield ids, np.array([len(ids)])
                 else:
-                    yield self._by_word(run.slice(i, 1))
+                    yield self._by_word(run.slice(first, end - first))
 
 
 @lru_cache(maxsize=2)

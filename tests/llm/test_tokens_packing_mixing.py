@@ -56,6 +56,37 @@ def test_long_texts_split_where_tokens_part(encoder):
     assert sum(map(count, pieces)) == count(text)
 
 
+@settings(max_examples=300, deadline=None)
+@given(text=st.text(alphabet="ab1'_.,!?。，語é\u0301<|>𠀀 \n", max_size=60))
+def test_texts_without_spaces_split_where_tokens_part(encoder, text):
+    text += "<|endoftext|>語語。a.b,don't!"
+    pieces = tokens.split_long(text, 3, encoder.safe_cut)
+    count = lambda t: len(encoder.tokenizer.encode(t, add_special_tokens=False))
+    assert "".join(pieces) == text and len(pieces) > 1 and sum(map(count, pieces)) == count(text)
+
+
+def test_texts_without_spaces_leave_memory_level():
+    """200 MB of made-up text in a script without spaces, every text different, after a warm-up."""
+    encoder = tokens.WordEncoder(tokens.default_tokenizer())
+    letters = np.array([chr(c) for c in range(0x4E00, 0x4E00 + 3000)])
+    random = np.random.default_rng(1)
+    resident = lambda: int(re.search(r"VmRSS:\s+(\d+)", open("/proc/self/status").read())[1]) / 1024
+    sample = "".join(random.choice(letters, 1 << 20))
+    pieces = [sample[i:i + 40] for i in range(0, len(sample), 40)]
+    before = 0
+    for turn in range(60):
+        random.shuffle(pieces)
+        joined = "。".join(pieces)
+        texts = [joined] if turn % 2 else [joined[i:i + 1500] for i in range(0, len(joined), 1500)]
+        counts = np.concatenate([n for _, n in encoder.encode(pa.array(texts))])
+        assert len(counts) == len(texts)
+        if turn == 10:
+            before = resident()
+        if turn in (0, 1):
+            assert counts[0] == len(encoder.tokenizer.encode(texts[0], add_special_tokens=False))
+    assert encoder.chars == 0 and resident() - before < 100
+
+
 def test_token_counts_of_odd_texts(docs, encoder):
     counted = docs.select("doc_id", tokens.token_count("text", tokens.default_tokenizer()).alias("n")).collect()
     expected = {i: len(encoder.tokenizer.encode(t or "", add_special_tokens=False)) for i, t in enumerate(TEXTS)}
