@@ -21,7 +21,8 @@ def _hang_on_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
         pairs = pairs.union(links.select("b", "a"))  # a: node, b: neighbour
     else:
         pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = pairs.groupBy("a").agg(F.min(F.least("a", "b")).alias("least")).withColumnRenamed("a", "node")
+    # stored, so that the join has two sides of its own and Spark can split a node with many links
+    least = stored(pairs.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("least")), "least")
     moved = pairs.join(least, F.col("a") == F.col("node"))
     if larger_only:
         out = moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
