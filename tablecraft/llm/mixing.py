@@ -71,6 +71,7 @@ def mix_sources(
     most_epochs: int = 2,
     quality: Column | None = None,
     seed: int = 17,
+    row: Column | None = None,
 ) -> DataFrame:
     """How often each document enters the mix, and how many words that gives.
 
@@ -78,20 +79,26 @@ def mix_sources(
     doc_id, size, source_size, target, copies and taken (= size * copies).
     The document at which a source's budget ends enters if over half of it is
     still within the budget. Runs agree: keys come from a hash of doc_id.
+    ``row``, a value that tells rows apart, is returned in a column of that
+    name; use it where ids repeat or are missing, to find the rows again. Such
+    rows then get keys of their own from their texts.
     A null text has size 0, documents with a null source form a source of
     their own, and repeated rows are mixed as separate documents. An empty
     table gives an empty result.
     """
-    chance = (F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 52)) + 1) / F.lit(float((1 << 52) + 1))
+    named = [] if row is None else [row.alias("row")]
+    seeds = [F.col("doc_id"), F.lit(seed), *([] if row is None else [F.col("text")])]
+    chance = (F.pmod(F.xxhash64(*seeds), F.lit(1 << 52)) + 1) / F.lit(float((1 << 52) + 1))
     sized = stored(docs.select(
         "doc_id",
         "source",
         word_count(F.col("text")).alias("size"),
         (-F.log(chance) / (plain_share(F.col("text")) if quality is None else quality)).alias("key"),
+        *named,
     ), "mix-sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sources, weights, volume, most_epochs), "mix-targets").withColumnRenamed("source", "of")
-    placed = running_total(sized, [F.col("source").asc_nulls_last(), "key", "doc_id", "size"], F.col("size"))
+    placed = running_total(sized, [F.col("source").asc_nulls_last(), "key", "doc_id", "size", *(["row"] if named else [])], F.col("size"))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     reached = F.col("before") - F.col("source_start") + F.col("size") / 2
     part = (reached < F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")
@@ -99,7 +106,7 @@ def mix_sources(
         placed.join(targets, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("epochs", epochs)
         .withColumn("copies", F.col("epochs") + part)
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"), *(["row"] if named else []))
     )
 
 
