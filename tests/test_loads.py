@@ -79,3 +79,14 @@ def test_host_reduced_rerun_replaces_day(spark, sf0001):
     hits = web.parsed_hits(read_table(spark, sf0001, "web_events"))
     want = web.host_reduced_backfill(hits, dt.date(2023, 1, 1), dt.date(2023, 1, 3))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_daily_lists_join_the_device_register_once(spark, sf0001, monkeypatch):
+    enriched, enrich = [], web.enrich_hits
+    monkeypatch.setattr(web, "enrich_hits", lambda *a, **k: enriched.append(1) or enrich(*a, **k))
+    hits = web.activity_hits(read_table(spark, sf0001, "web_events"), web.MONTH_START, dt.date(2023, 1, 3))
+    register, table = web.dedup_devices(read_table(spark, sf0001, "devices")), new_warehouse(spark, "lists") + "/daily"
+    assert len(web.DEVICES.run(spark, hits, register, table, web.MONTH_START, dt.date(2023, 1, 3))) == 3
+    assert len(enriched) == 1
+    got = read_stored(spark, table, web.DEVICES.schema).where("date = '2023-01-03'")
+    assert sorted(map(str, got.collect())) == sorted(map(str, web.DEVICES.backfill(hits, register, dt.date(2023, 1, 3)).collect()))
