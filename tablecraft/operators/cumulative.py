@@ -21,7 +21,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
 from tablecraft.functions.columns import tier
+from tablecraft.sources.sinks import every_period
 
 
 @dataclass(frozen=True)
@@ -183,12 +185,17 @@ def _snapshot_columns(spec: CumulativeSpec, at: Column) -> list[Column]:
     ]
 
 
-def cumulative_backfill(rows: DataFrame, spec: CumulativeSpec, end: int) -> DataFrame:
-    """Every snapshot from each entity's first period to ``end``, in one pass."""
+def cumulative_backfill(rows: DataFrame, spec: CumulativeSpec, end: int, by_period: bool = False) -> DataFrame:
+    """Every snapshot from each entity's first period to ``end``, in one pass.
+
+    With ``by_period`` the histories are stored first and the rows come period
+    by period, ready to be written to a table partitioned by period.
+    """
     hist = _histories(rows.where(F.col(spec.period) <= F.lit(end)), spec)
-    spine = hist.where(F.col("_first") <= F.lit(end)).withColumn(
-        "_at", F.explode(F.sequence(F.col("_first"), F.lit(end)))
-    )
+    if by_period:
+        spine = every_period(hist, "_first", end, "_at")
+    else:
+        spine = hist.withColumn("_at", F.explode(F.sequence(F.col("_first"), F.lit(end))))
     return spine.select(*_snapshot_columns(spec, F.col("_at")))
 
 

@@ -86,8 +86,13 @@ def actor_films(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "actor_films")
 
 
-def actors_backfill(credits: DataFrame, end: int = LAST_YEAR) -> DataFrame:
-    return _typed(cumulative_backfill(credits, ACTOR_SPEC, end), ACTORS)
+def actors_backfill(credits: DataFrame, end: int = LAST_YEAR, by_period: bool = False) -> DataFrame:
+    return _typed(cumulative_backfill(credits, ACTOR_SPEC, end, by_period), ACTORS)
+
+
+def rebuild_actors(credits: DataFrame, table: str, end: int = LAST_YEAR) -> None:
+    """Drop and rewrite the actors table from the credits, one partition per year."""
+    write_partitions(actors_backfill(credits, end, by_period=True), table, ["current_year"], rebuild=True)
 
 
 def actors_snapshot(credits: DataFrame, year: int) -> DataFrame:
@@ -139,7 +144,7 @@ def actors_snapshot_step(spark: SparkSession, root: str) -> DataFrame:
 def actors_snapshot_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the actors table, 1970 to 2021, in one pass."""
     table = new_warehouse(spark, "actors") + "/actors"
-    write_partitions(actors_backfill(actor_films(spark, root)), table, ["current_year"], rebuild=True, rebalance=True)
+    rebuild_actors(actor_films(spark, root), table)
     return read_stored(spark, table, ACTORS)
 
 
@@ -192,7 +197,7 @@ def actors_scd_yearly_load(spark: SparkSession, root: str) -> DataFrame:
     credits = actor_films(spark, root)
     base = new_warehouse(spark, "actors_history_scd")
     actors_table, scd_table = f"{base}/actors", f"{base}/actors_history_scd"
-    write_partitions(actors_backfill(credits), actors_table, ["current_year"], rebuild=True, rebalance=True)
+    rebuild_actors(credits, actors_table)
     if not read_partition(spark, scd_table, "current_year", FIRST_YEAR, ACTORS_SCD).take(1):
         first = read_partition(spark, actors_table, "current_year", FIRST_YEAR, ACTORS)
         write_partitions(actors_scd_history(first, FIRST_YEAR), scd_table, ["current_year"])

@@ -92,9 +92,9 @@ def player_seasons(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "player_seasons")
 
 
-def players_backfill(seasons: DataFrame, end: int = LAST_SEASON) -> DataFrame:
+def players_backfill(seasons: DataFrame, end: int = LAST_SEASON, by_period: bool = False) -> DataFrame:
     """Every players snapshot from each player's first season through ``end``."""
-    return _typed(cumulative_backfill(seasons, PLAYER_SPEC, end), PLAYERS)
+    return _typed(cumulative_backfill(seasons, PLAYER_SPEC, end, by_period), PLAYERS)
 
 
 def players_snapshot(seasons: DataFrame, season: int) -> DataFrame:
@@ -112,7 +112,7 @@ def load_players_season(spark: SparkSession, seasons: DataFrame, table: str, sea
 
 def rebuild_players(seasons: DataFrame, table: str, end: int = LAST_SEASON) -> None:
     """Drop and rewrite the players table from the season rows, one partition per season."""
-    write_partitions(players_backfill(seasons, end), table, ["current_season"], rebuild=True, rebalance=True)
+    write_partitions(players_backfill(seasons, end, by_period=True), table, ["current_season"], rebuild=True)
 
 
 def snapshot_to_scd_input(snapshots: DataFrame) -> DataFrame:
