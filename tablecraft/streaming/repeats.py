@@ -15,13 +15,17 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablecraft.functions.columns import parse_event_time, row_digest, valid_event_time
 from tablecraft.operators.visits import merge_visits, visit_slots
 from tablecraft.sources.schemas import RAW_HIT_COLUMNS, STORED_HITS
-from tablecraft.sources.sinks import new_warehouse, partition_path, read_stored, write_partitions
+from tablecraft.sources.sinks import new_warehouse, partition_path, read_stored, write_partitions, write_table
 from tablecraft.streaming.hits import hit_stream, run_until_done
 
+#: What visits need of a stored hit.
+VISIT_HITS = StructType([f for f in STORED_HITS.fields if f.name not in ("url", "referrer", "device_id")])
+
 #: Ranges of time that stored hits are looked up in, at most, for one batch.
 RANGES = 64
 
@@ -42,19 +46,21 @@ def _near(batch: DataFrame) -> Column:
     return reduce(or_, within, F.lit(False))
 
 
-def store_new(table: str, then: Callable[[DataFrame, int], None] | None = None) -> Callable[[DataFrame, int], None]:
+def store_new(
+    table: str, then: Callable[[DataFrame, int], None] | None = None, schema: StructType = STORED_HITS
+) -> Callable[[DataFrame, int], None]:
     """Batch writer that stores the hits not stored before; ``then`` gets those hits and the batch's number."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.select(*[c for c in STORED_HITS.fieldNames() if c != "batch"]).persist()
-        stored = read_stored(spark, table, STORED_HITS)
+        batch = batch.select(*[c for c in schema.fieldNames() if c != "batch"]).persist()
+        stored = read_stored(spark, table, schema)
         earlier = stored.where(_near(batch) & (F.col("batch") < batch_id)).select("event_date", "row")
         new = batch.join(earlier, ["event_date", "row"], "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
         write_partitions(new, table, ["event_date", "batch"], rebalance=True)
         batch.unpersist()
         if then:
-            then(read_stored(spark, table, STORED_HITS).where(F.col("batch") == batch_id), batch_id)
+            then(read_stored(spark, table, schema).where(F.col("batch") == batch_id), batch_id)
 
     return write
 
@@ -70,15 +76,21 @@ def count_delivered(log: str) -> Callable[[DataFrame, int], None]:
 
 
 def distinct_hit_stream(
-    spark: SparkSession, folder: str, base: str, remember: str = "1 day", then: Callable[[DataFrame, int], None] | None = None
+    spark: SparkSession,
+    folder: str,
+    base: str,
+    remember: str = "1 day",
+    then: Callable[[DataFrame, int], None] | None = None,
+    schema: StructType = STORED_HITS,
 ) -> list[dict]:
     """Store every new hit in ``folder`` once, by day, in ``base``/hits; return the stream's progress reports.
 
     ``remember`` is how long a hit stays in the stream's state after it arrived.
+    ``schema`` names the columns to store. Hits are told apart by all their raw columns in any case.
     """
-    hits = identified_hits(hit_stream(spark, folder)).withColumn("arrived", F.current_timestamp())
+    hits = identified_hits(hit_stream(spark, folder)).select(*[c for c in schema.fieldNames() if c != "batch"], F.current_timestamp().alias("arrived"))
     recent = hits.withWatermark("arrived", remember).dropDuplicatesWithinWatermark(["row"])
-    query = recent.writeStream.foreachBatch(store_new(f"{base}/hits", then)).option("checkpointLocation", f"{base}/_checkpoints/hits")
+    query = recent.writeStream.foreachBatch(store_new(f"{base}/hits", then, schema)).option("checkpointLocation", f"{base}/_checkpoints/hits")
     return run_until_done(query.trigger(availableNow=True).start())
 
 
@@ -92,7 +104,7 @@ def delivery_count_stream(spark: SparkSession, folder: str, base: str) -> None:
 def repeat_audit(spark: SparkSession, base: str) -> DataFrame:
     """Hits delivered, kept and repeated per day, from the tables that the streams keep in ``base``."""
     delivered = spark.read.parquet(f"{base}/delivered").groupBy("event_date").agg(F.sum("delivered").alias("delivered"))
-    hits = read_stored(spark, f"{base}/hits", STORED_HITS).groupBy("event_date").agg(F.count(F.lit(1)).alias("hits"))
+    hits = read_stored(spark, f"{base}/hits", StructType([STORED_HITS["event_date"]])).groupBy("event_date").agg(F.count(F.lit(1)).alias("hits"))
     return delivered.join(hits, "event_date").select(
         F.col("event_date").alias("activity_date"), "delivered", "hits", (F.col("delivered") - F.col("hits")).alias("repeats")
     )
@@ -102,7 +114,7 @@ def visit_stream(spark: SparkSession, folder: str, base: str, remember: str = "1
     """Bring the stored visit slots up to date with ``folder`` and return all visits; late hits merge earlier ones."""
     slots = f"{base}/visit_slots"
     distinct_hit_stream(
-        spark, folder, base, remember, lambda new, batch: visit_slots(new).write.mode("overwrite").parquet(partition_path(slots, "batch", batch))
+        spark, folder, base, remember, lambda new, batch: write_table(visit_slots(new), partition_path(slots, "batch", batch)), VISIT_HITS
     )
     return merge_visits(spark.read.parquet(slots))
 
