@@ -55,7 +55,7 @@ def dense_array_step(
     positions are kept. One full outer join of the month's rows with today's values.
     """
     keys = list(keys)
-    j = prev.select(*keys, array_col).join(today.select(*keys, value_col), on=keys, how="full")
+    j = prev.select(*keys, array_col).join(today.select(*keys, value_col).hint("shuffle_hash"), on=keys, how="full")
     length = F.greatest(_len(F.col(array_col)), F.lit(day), F.lit(min_length))
     zero = F.lit(0).cast(element_type)
     arr = F.transform(

@@ -28,3 +28,13 @@ def test_visits_store_no_addresses(spark, sf0001):
     base = new_warehouse(spark, "visits")
     assert visit_stream(spark, sf0001, base).count() > 0
     assert not {"url", "referrer", "device_id"} & set(spark.read.parquet(f"{base}/hits").columns)
+
+
+def test_array_upsert_writes_no_checkpoint(spark, sf0001, monkeypatch):
+    base = new_warehouse(spark, "arrays")
+    web.stage_hits(read_table(spark, sf0001, "web_events"), f"{base}/hits")
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda *_, **__: pytest.fail("wrote the arrays twice"))
+    for day in (1, 2):
+        web.load_array_metrics_day(spark, f"{base}/hits", f"{base}/arrays", dt.date(2023, 1, day))
+    want = web.array_metrics_backfill(web.parsed_hits(read_table(spark, sf0001, "web_events")), web.MONTH_START, dt.date(2023, 1, 2))
+    assert _rows(read_stored(spark, f"{base}/arrays", web.ARRAY_METRICS)) == _rows(want)
