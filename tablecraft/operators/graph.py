@@ -19,6 +19,8 @@ VERTEX_COLUMNS = ["identifier", "type", "properties"]
 EDGE_COLUMNS = [
     "subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type", "properties",
 ]
+#: A task that counts so many different pairs needs about 200 MB.
+PAIRS_PER_TASK = 1_000_000
 EDGE_KEY = EDGE_COLUMNS[:-1]
 
 
@@ -69,6 +71,13 @@ def hot_contexts(members: DataFrame, context: str, cell_rows: int) -> DataFrame:
     )
 
 
+def pair_tasks(members: DataFrame, context: str) -> int:
+    """Number of tasks that leaves each about ``PAIRS_PER_TASK`` pairs of members of one context."""
+    sizes = members.groupBy(context).agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    pairs = sizes.agg(F.sum(F.col("_n") * F.col("_n") / 2)).first()[0] or 0
+    return 1 + int(pairs / PAIRS_PER_TASK)
+
+
 def pair_edges(
     members: DataFrame,
     member: str,
@@ -98,6 +107,8 @@ def pair_edges(
     becomes (context, left bucket, right bucket). Each pair then meets in
     exactly one of the ``k * k`` cells, which hash to different tasks, so no
     task holds more than about ``cell_rows`` squared pairs.
+    The number of tasks follows from the number of pairs, as the few rows that
+    make them say little about the memory that counting them takes.
     ``sizes_from`` may name a cheaper frame to count context sizes on, such as
     the raw rows before ``members`` was deduplicated; its counts must be at
     least the true ones, which only ever splits a context more finely. The
@@ -105,9 +116,10 @@ def pair_edges(
     """
     cols = [member, context, side, value] + ([name] if name else [])
     m = members.select(*cols)
-    hot = hot_contexts((m if sizes_from is None else sizes_from).select(context), context, cell_rows)
+    counted = (m if sizes_from is None else sizes_from).select(context)
+    hot, tasks = hot_contexts(counted, context, cell_rows), pair_tasks(counted, context)
     if hot.isEmpty():
-        keyed = m.repartition(context)
+        keyed = m.repartition(tasks, context)
         a = keyed.select(*[F.col(c).alias(f"a_{c}") for c in cols])
         b = keyed.select(*[F.col(c).alias(f"b_{c}") for c in cols])
         cond = F.col(f"a_{context}") == F.col(f"b_{context}")
@@ -117,10 +129,10 @@ def pair_edges(
         every_bucket = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
         a = keyed.select(
             *[F.col(c).alias(f"a_{c}") for c in cols], F.col("_bucket").alias("a_i"), every_bucket.alias("a_j"),
-        )
+        ).repartition(tasks, f"a_{context}", "a_i", "a_j")
         b = keyed.select(
             *[F.col(c).alias(f"b_{c}") for c in cols], every_bucket.alias("b_i"), F.col("_bucket").alias("b_j"),
-        )
+        ).repartition(tasks, f"b_{context}", "b_i", "b_j")
         cond = (
             (F.col(f"a_{context}") == F.col(f"b_{context}"))
             & (F.col("a_i") == F.col("b_i"))

@@ -38,3 +38,11 @@ def test_array_upsert_writes_no_checkpoint(spark, sf0001, monkeypatch):
         web.load_array_metrics_day(spark, f"{base}/hits", f"{base}/arrays", dt.date(2023, 1, day))
     want = web.array_metrics_backfill(web.parsed_hits(read_table(spark, sf0001, "web_events")), web.MONTH_START, dt.date(2023, 1, 2))
     assert _rows(read_stored(spark, f"{base}/arrays", web.ARRAY_METRICS)) == _rows(want)
+
+
+def test_pairs_are_counted_in_enough_tasks(spark, sf0001, monkeypatch):
+    details = read_table(spark, sf0001, "game_details")
+    want = _rows(graph.player_pair_edges(details))
+    monkeypatch.setattr(graph_operators, "PAIRS_PER_TASK", 500, raising=False)
+    found = graph.player_pair_edges(details)
+    assert "REPARTITION_BY_NUM" in _plan(found) and _rows(found) == want
