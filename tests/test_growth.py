@@ -46,3 +46,15 @@ def test_pairs_are_counted_in_enough_tasks(spark, sf0001, monkeypatch):
     monkeypatch.setattr(graph_operators, "PAIRS_PER_TASK", 500, raising=False)
     found = graph.player_pair_edges(details)
     assert "REPARTITION_BY_NUM" in _plan(found) and _rows(found) == want
+
+
+def test_lists_of_several_days_are_not_shuffled_by_day(spark, sf0001, monkeypatch):
+    written, write = [], web.write_partitions
+    monkeypatch.setattr(web, "write_partitions", lambda df, *a, **k: written.append((_plan(df), k)) or write(df, *a, **k))
+    hits = web.activity_hits(read_table(spark, sf0001, "web_events"), web.MONTH_START, dt.date(2023, 1, 4))
+    table = new_warehouse(spark, "lists") + "/users"
+    web.USERS.load_days(spark, hits, None, table, web.days_between(web.MONTH_START, dt.date(2023, 1, 4)))
+    assert [("Exchange" in plan, k.get("rebalance", False)) for plan, k in written] == [(False, False)]
+    for day in (1, 4):
+        day = dt.date(2023, 1, day)
+        assert _rows(read_partition(spark, table, "date", day, web.USERS_CUMULATED)) == _rows(web.USERS.backfill(hits, None, day))
