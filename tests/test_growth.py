@@ -58,3 +58,7 @@ def test_lists_of_several_days_are_not_shuffled_by_day(spark, sf0001, monkeypatc
     for day in (1, 4):
         day = dt.date(2023, 1, day)
         assert _rows(read_partition(spark, table, "date", day, web.USERS_CUMULATED)) == _rows(web.USERS.backfill(hits, None, day))
+
+
+def test_edge_load_counts_pairs_in_enough_tasks(spark, sf0001):
+    assert "REPARTITION_BY_NUM" in _plan(graph.all_edges(spark, sf0001))
