@@ -62,3 +62,11 @@ def test_lists_of_several_days_are_not_shuffled_by_day(spark, sf0001, monkeypatc
 
 def test_edge_load_counts_pairs_in_enough_tasks(spark, sf0001):
     assert "REPARTITION_BY_NUM" in _plan(graph.all_edges(spark, sf0001))
+
+
+def test_rebuilt_snapshots_are_not_shuffled_by_year(spark, sf0001, monkeypatch):
+    written, write = [], actors.write_partitions
+    monkeypatch.setattr(actors, "write_partitions", lambda df, *a, **k: written.append((_plan(df), k)) or write(df, *a, **k))
+    stored = actors.actors_snapshot_backfill(spark, sf0001)
+    assert [("Exchange" in plan, k.get("rebalance", False)) for plan, k in written] == [(False, False)]
+    assert _rows(stored) == _rows(actors.actors_backfill(actors.actor_films(spark, sf0001)))
