@@ -21,12 +21,21 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "row_co
     )
 
 
+def together(df: DataFrame) -> DataFrame:
+    """The rows shuffled so that equal ones meet in one task.
+
+    For whole rows, most of which occur once: counting them before the shuffle
+    would save little and hold all rows of a large file in one task's memory.
+    """
+    return df.repartition(*df.columns)
+
+
 def duplicate_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Whole rows that occur more than once, with their number of copies.
 
     Grouping on every column treats NULL as equal to NULL and compares text exactly.
     """
-    return duplicate_keys(df, df.columns, count_name)
+    return duplicate_keys(together(df), df.columns, count_name)
 
 
 def first_rows_sql(table: str, keys: Sequence[str], columns: Sequence[str]) -> str:

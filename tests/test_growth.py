@@ -70,3 +70,8 @@ def test_rebuilt_snapshots_are_not_shuffled_by_year(spark, sf0001, monkeypatch):
     stored = actors.actors_snapshot_backfill(spark, sf0001)
     assert [("Exchange" in plan, k.get("rebalance", False)) for plan, k in written] == [(False, False)]
     assert _rows(stored) == _rows(actors.actors_backfill(actors.actor_films(spark, sf0001)))
+
+
+def test_equal_rows_meet_before_they_are_counted(spark, sf0001):
+    plan = _plan(duplicate_rows(read_table(spark, sf0001, "web_events")))
+    assert "REPARTITION_BY_COL" in plan and plan.count("Exchange") == 1
