@@ -218,7 +218,7 @@ def cumulative_step(prev: DataFrame, rows: DataFrame, spec: CumulativeSpec, peri
     today = _period_records(rows.where(F.col(spec.period) == F.lit(period)), spec)
     hist_type = prev.schema[spec.history].dataType
     empty = F.array().cast(hist_type)
-    t = today.alias("t")
+    t = today.alias("t").hint("shuffle_hash")  # one period's rows: the histories need no sorting
     p = prev.alias("p")
     joined = p.join(t, on=keys, how="full")
     present = F.col("t._p").isNotNull()
