@@ -81,3 +81,8 @@ def test_yearly_step_does_not_sort_histories(spark, sf0001):
     credits, empty = actors.actor_films(spark, sf0001), spark.createDataFrame([], actors.ACTORS)
     plan = _plan(cumulative_step(empty, credits, actors.ACTOR_SPEC, 1970))
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" in plan
+
+
+def test_repeated_hits_meet_before_they_are_dropped(spark, sf0001):
+    plan = _plan(web.clean_hits(read_table(spark, sf0001, "web_events")))
+    assert "REPARTITION_BY_COL" in plan and plan.count("Exchange") == 1
