@@ -33,7 +33,7 @@ def load_reports(spark: SparkSession, table: str, schema: StructType, reports: D
     """
     key, *run = schema.fieldNames()[:4]
     believed = read_partition(spark, table, "as_of", year - 1, _stored_as(schema)).where("known_to is null").drop("as_of")
-    touched = reports.select(key).distinct()
+    touched = reports.select(key).distinct().hint("merge")  # not broadcast every year
     before = believed.join(touched, key, "left_semi")
     levels = before.select(key, F.explode(F.sequence("start", "end")).alias("period"), "level").unionByName(reports.select(key, "period", "level"))
     after = runs_of_levels(levels.groupBy(key, "period").agg(F.max("level").alias("level")), key)

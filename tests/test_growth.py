@@ -86,3 +86,12 @@ def test_yearly_step_does_not_sort_histories(spark, sf0001):
 def test_repeated_hits_meet_before_they_are_dropped(spark, sf0001):
     plan = _plan(web.clean_hits(read_table(spark, sf0001, "web_events")))
     assert "REPARTITION_BY_COL" in plan and plan.count("Exchange") == 1
+
+
+def test_yearly_reports_are_not_broadcast(spark, monkeypatch):
+    plans, write, base = [], revisions.write_period, new_warehouse(spark, "known")
+    monkeypatch.setattr(revisions, "write_period", lambda df, *a: plans.append(_plan(df)) or write(df, *a))
+    spark.createDataFrame([("Made Up", 2001, 2), ("No One", 2001, 0)], "player_name string, period int, level int").write.parquet(f"{base}/reports")
+    for year in (2001, 2002):
+        revisions.load_reports(spark, f"{base}/runs", players.KNOWN_RUNS, spark.read.parquet(f"{base}/reports"), year)
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
