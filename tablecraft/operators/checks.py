@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.operators.dedup import spread
+
 
 class LoadRejected(ValueError):
     """A load would break its table's declared key or domain."""
@@ -55,9 +57,10 @@ def require_valid(
 ) -> None:
     """Raise ``LoadRejected`` when the key repeats or is NULL, or a domain is broken.
 
-    Each check is one aggregation that stops at the first offending row.
+    Each check is one aggregation that stops at the first offending row. As
+    keys should not repeat, rows are shuffled before they are counted.
     """
-    bad_keys = key_violations(df, keys).limit(1).collect()
+    bad_keys = key_violations(spread(df, keys), keys).limit(1).collect()
     if bad_keys:
         raise LoadRejected(f"key {list(keys)} violated: {bad_keys[0].asDict()}")
     for column, allowed in (domains or {}).items():

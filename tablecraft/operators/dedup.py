@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: A task that sorts or counts so many rows needs about 200 MB.
+ROWS_PER_TASK = 500_000
+
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "row_count") -> DataFrame:
     """Keys that occur in more than one row, with their number of rows.
@@ -30,6 +33,21 @@ def together(df: DataFrame) -> DataFrame:
     return df.repartition(*df.columns)
 
 
+def tasks_for(df: DataFrame, rows: float, rows_per_task: int) -> int:
+    """Number of tasks that leaves each about ``rows_per_task`` rows, with work for every core."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, 1 + int(rows / rows_per_task))
+
+
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows shuffled by key into as many tasks as their number asks for.
+
+    For tables whose keys seldom repeat: the memory of a task then depends
+    neither on the size of the files nor on the session's number of shuffle
+    partitions. The rows are counted first, so ``df`` should be a stored table.
+    """
+    return df.repartition(tasks_for(df, df.count(), ROWS_PER_TASK), *keys)
+
+
 def duplicate_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Whole rows that occur more than once, with their number of copies.
 

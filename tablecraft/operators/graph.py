@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import json_object
+from tablecraft.operators.dedup import tasks_for
 from tablecraft.sources.sinks import new_warehouse, write_period
 
 VERTEX_COLUMNS = ["identifier", "type", "properties"]
@@ -75,7 +76,7 @@ def pair_tasks(members: DataFrame, context: str) -> int:
     """Number of tasks that leaves each about ``PAIRS_PER_TASK`` pairs of members of one context."""
     sizes = members.groupBy(context).agg(F.count(F.lit(1)).cast("double").alias("_n"))
     pairs = sizes.agg(F.sum(F.col("_n") * F.col("_n") / 2)).first()[0] or 0
-    return 1 + int(pairs / PAIRS_PER_TASK)
+    return tasks_for(members, pairs, PAIRS_PER_TASK)
 
 
 def pair_edges(
@@ -111,8 +112,9 @@ def pair_edges(
     make them say little about the memory that counting them takes.
     ``sizes_from`` may name a cheaper frame to count context sizes on, such as
     the raw rows before ``members`` was deduplicated; its counts must be at
-    least the true ones, which only ever splits a context more finely. The
-    aggregation is combined map-side before it shuffles on the pair.
+    least the true ones, which only ever splits a context more finely. Members
+    of one context seldom meet in the others of its task, so pairs are shuffled
+    before they are counted, into that number of tasks too.
     """
     cols = [member, context, side, value] + ([name] if name else [])
     m = members.select(*cols)
@@ -149,7 +151,7 @@ def pair_edges(
         F.col(f"a_{value}").alias("_sv"),
         F.col(f"b_{value}").alias("_ov"),
     )
-    agg = pairs.groupBy("_s", "_o", "_rel").agg(
+    agg = pairs.repartition(tasks, "_s", "_o").groupBy("_s", "_o", "_rel").agg(
         F.count(F.lit(1)).alias("num_games"),
         F.sum("_sv").alias("subject_points"),
         F.sum("_ov").alias("object_points"),

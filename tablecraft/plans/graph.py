@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.operators.checks import require_valid
-from tablecraft.operators.dedup import deduplicate, first_rows_sql
+from tablecraft.operators.dedup import deduplicate, first_rows_sql, spread
 from tablecraft.operators.graph import (
     EDGE_COLUMNS,
     EDGE_KEY,
@@ -67,9 +67,11 @@ def player_game_lines(details: DataFrame) -> DataFrame:
     Only the columns the edges carry are kept, so the scan reads those alone;
     lines that agree on them give the same edges whichever one is kept. The
     deduplication shuffles on the (player, game) key, so a game with very many
-    lines still spreads over many tasks.
+    lines still spreads over many tasks. Few lines are repeated, so they are
+    shuffled before they are sorted.
     """
-    return deduplicate(details.select(*LINE_COLUMNS), ["player_id", "game_id"])
+    key = ["player_id", "game_id"]
+    return deduplicate(spread(details.select(*LINE_COLUMNS), key), key)
 
 
 def plays_in_edges(details: DataFrame) -> DataFrame:

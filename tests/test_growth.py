@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tablecraft.operators import graph as graph_operators, revisions
+from tablecraft.operators import checks, dedup, graph as graph_operators, revisions
 from tablecraft.operators.cumulative import cumulative_step
 from tablecraft.operators.dedup import duplicate_rows
 from tablecraft.plans import actors, graph, players, web
@@ -64,6 +64,16 @@ def test_edge_load_counts_pairs_in_enough_tasks(spark, sf0001):
     assert "REPARTITION_BY_NUM" in _plan(graph.all_edges(spark, sf0001))
 
 
+def test_edge_load_sizes_every_shuffle_by_rows(spark, sf0001, monkeypatch):
+    want = _rows(graph.graph_edges_load(spark, sf0001))
+    plans, violations = [], checks.key_violations
+    monkeypatch.setattr(checks, "key_violations", lambda df, keys: plans.append(_plan(violations(df, keys))) or violations(df, keys))
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 50, raising=False)
+    assert _rows(graph.graph_edges_load(spark, sf0001)) == want
+    for plan in [*plans, _plan(graph.all_edges(spark, sf0001))]:
+        assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_rebuilt_snapshots_are_not_shuffled_by_year(spark, sf0001, monkeypatch):
     written, write = [], actors.write_partitions
     monkeypatch.setattr(actors, "write_partitions", lambda df, *a, **k: written.append((_plan(df), k)) or write(df, *a, **k))
