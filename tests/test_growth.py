@@ -60,6 +60,14 @@ def test_lists_of_several_days_are_not_shuffled_by_day(spark, sf0001, monkeypatc
         assert _rows(read_partition(spark, table, "date", day, web.USERS_CUMULATED)) == _rows(web.USERS.backfill(hits, None, day))
 
 
+def test_refresh_stores_and_joins_days_instead_of_times(spark, sf0001):
+    base = new_warehouse(spark, "refresh")
+    web.refresh_day(spark, sf0001, base, dt.date(2023, 1, 2)).collect()
+    assert set(spark.read.parquet(f"{base}/hits").columns) == {"user_id", "device_id", "host", "event_date", "delivery"}
+    want = web.month_state(spark, sf0001, web.DEVICES, dt.date(2023, 1, 2))
+    assert _rows(read_partition(spark, f"{base}/user_devices_cumulated", "date", dt.date(2023, 1, 2), web.USER_DEVICES_CUMULATED)) == _rows(want)
+
+
 def test_edge_load_counts_pairs_in_enough_tasks(spark, sf0001):
     assert "REPARTITION_BY_NUM" in _plan(graph.all_edges(spark, sf0001))
 
