@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tablecraft.operators import checks, dedup, graph as graph_operators, revisi
 from tablecraft.operators.cumulative import cumulative_step
 from tablecraft.operators.dedup import duplicate_rows
 from tablecraft.plans import actors, graph, players, web
+from tablecraft.sources.schemas import SOURCES
 from tablecraft.sources.sinks import new_warehouse, read_partition, read_stored
 from tablecraft.sources.tables import read_table
 from tablecraft.streaming.repeats import visit_stream
@@ -60,25 +62,39 @@ def test_lists_of_several_days_are_not_shuffled_by_day(spark, sf0001, monkeypatc
         assert _rows(read_partition(spark, table, "date", day, web.USERS_CUMULATED)) == _rows(web.USERS.backfill(hits, None, day))
 
 
-def test_refresh_stores_and_joins_days_instead_of_times(spark, sf0001):
-    base = new_warehouse(spark, "refresh")
-    web.refresh_day(spark, sf0001, base, dt.date(2023, 1, 2)).collect()
+def _stored(spark, root, **tables):
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SOURCES[name]).write.parquet(f"{root}/{name}.parquet")
+    return str(root)
+
+
+def test_refresh_stores_and_joins_days_instead_of_times(spark, tmp_path):
+    # made-up hits: a user returns on one device within a day
+    seen = [(1, 7, "2023-01-01 10:00:00"), (1, 7, "2023-01-01 11:30:00"), (1, 7, "2023-01-02 09:00:00"), (2, None, "2023-01-02 23:59:59.5"), (None, 7, "2023-01-02 08:00:00")]
+    hits = [{"user_id": user and Decimal(user), "device_id": device and Decimal(device), "host": "a.test", "event_time": time} for user, device, time in seen]
+    root = _stored(spark, tmp_path, web_events=hits, devices=[{"device_id": Decimal(7), "browser_type": "Made"}])
+    base, first, second = new_warehouse(spark, "refresh"), dt.date(2023, 1, 1), dt.date(2023, 1, 2)
+    web.refresh_day(spark, root, base, second).collect()
     assert set(spark.read.parquet(f"{base}/hits").columns) == {"user_id", "device_id", "host", "event_date", "delivery"}
-    want = web.month_state(spark, sf0001, web.DEVICES, dt.date(2023, 1, 2))
-    assert _rows(read_partition(spark, f"{base}/user_devices_cumulated", "date", dt.date(2023, 1, 2), web.USER_DEVICES_CUMULATED)) == _rows(want)
+    lists = read_partition(spark, f"{base}/user_devices_cumulated", "date", second, web.USER_DEVICES_CUMULATED)
+    assert sorted(map(tuple, lists.collect())) == [("1", second, "Made", [first, second]), ("2", second, "NA", [second])]
 
 
 def test_edge_load_counts_pairs_in_enough_tasks(spark, sf0001):
     assert "REPARTITION_BY_NUM" in _plan(graph.all_edges(spark, sf0001))
 
 
-def test_edge_load_sizes_every_shuffle_by_rows(spark, sf0001, monkeypatch):
-    want = _rows(graph.graph_edges_load(spark, sf0001))
+def test_edge_load_sizes_every_shuffle_by_rows(spark, tmp_path, monkeypatch):
+    # made-up box scores: six players meet in each of twenty games, and every line comes twice
+    lines = [{"game_id": g, "player_id": p, "player_name": f"P{p}", "team_abbreviation": "AB"[p % 2], "pts": p} for g in range(20) for p in range(6)]
+    root = _stored(spark, tmp_path, game_details=lines * 2)
     plans, violations = [], checks.key_violations
     monkeypatch.setattr(checks, "key_violations", lambda df, keys: plans.append(_plan(violations(df, keys))) or violations(df, keys))
     monkeypatch.setattr(dedup, "ROWS_PER_TASK", 50, raising=False)
-    assert _rows(graph.graph_edges_load(spark, sf0001)) == want
-    for plan in [*plans, _plan(graph.all_edges(spark, sf0001))]:
+    edges = graph.graph_edges_load(spark, root)
+    assert {r[0]: r[1] for r in edges.groupBy("edge_type").count().collect()} == {"plays_in": 120, "shares_team": 6, "plays_against": 9}
+    assert {r[0] for r in edges.where("edge_type <> 'plays_in'").select(F.get_json_object("properties", "$.num_games")).collect()} == {"20"}
+    for plan in [*plans, _plan(graph.all_edges(spark, root))]:
         assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
 
 
