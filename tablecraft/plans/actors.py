@@ -217,13 +217,14 @@ select actor, year, avg(cast(rating as double)) as avg_rating, count(*) as films
 from (select distinct * from actor_films) group by actor, year
 """
 
-# Idle years follow a year with credits, up to the next one; films keep year, then film id order.
+# Idle years follow a year with credits, up to the next one; films keep year, then film id order, then that of the other columns.
 LAPSED_SQL = """
 with credits as (select distinct * from actor_films),
      years as (select actor, year, lead(year) over (partition by actor order by year) as next_year
                from (select distinct actor, year from credits))
 select y.actor, 'bad' as quality_class, cast(later.year - y.year as integer) as years_since_last_film,
-       coalesce((select list({'film': film, 'votes': votes, 'rating': rating, 'filmid': filmid} order by c.year, filmid)
+       coalesce((select list({'film': film, 'votes': votes, 'rating': rating, 'filmid': filmid}
+                               order by c.year, filmid nulls first, film nulls first, votes nulls first, rating nulls first)
                  from credits c where c.actor = y.actor and c.year <= y.year and film is not null), []) as films,
        cast(later.year as integer) as current_year
 from years y join generate_series(1900, 2021) as later(year) on later.year > y.year + 4 and later.year < coalesce(y.next_year, 2022)
